@@ -3,23 +3,25 @@
 from geopulse.functions.labels import status_label
 from geopulse.functions.numeric import ratio_round_half_away
 from geopulse.functions.time import (
-    EPOCH_NTZ,
+    epoch_ntz,
     epoch_micros,
     epoch_seconds_floor,
     lag_seconds,
     ntz_from_epoch_micros,
     ntz_from_epoch_millis,
     ntz_from_instant_utc,
+    ntz_literal,
 )
 
 __all__ = [
-    "EPOCH_NTZ",
+    "epoch_ntz",
     "epoch_micros",
     "epoch_seconds_floor",
     "lag_seconds",
     "ntz_from_epoch_micros",
     "ntz_from_epoch_millis",
     "ntz_from_instant_utc",
+    "ntz_literal",
     "ratio_round_half_away",
     "status_label",
 ]

@@ -9,27 +9,34 @@ results are the same under any ``spark.sql.session.timeZone``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def epoch_ntz() -> Column:
+    """The NTZ epoch, 1970-01-01 00:00:00 without a zone."""
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 _MICROS_PER_SECOND = 1_000_000
 
 
 def ntz_from_epoch_micros(micros: Column) -> Column:
     """Zone-less timestamp from epoch microseconds; NULL stays NULL."""
-    return F.timestamp_add("MICROSECOND", micros, EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", micros, epoch_ntz())
 
 
 def ntz_from_epoch_millis(millis: Column) -> Column:
     """Zone-less timestamp from epoch milliseconds; NULL stays NULL."""
-    return F.timestamp_add("MILLISECOND", millis, EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", millis, epoch_ntz())
 
 
 def epoch_micros(ts_ntz: Column) -> Column:
     """Epoch microseconds of a zone-less timestamp (exact, as BIGINT)."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, ts_ntz)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts_ntz)
 
 
 def ntz_from_instant_utc(ts: Column) -> Column:
@@ -47,7 +54,7 @@ def epoch_seconds_floor(ts_ntz: Column) -> Column:
     on; before 1970 a fractional second moves the floor one further down.
     Integer arithmetic only, so it is exact over the whole timestamp range.
     """
-    truncated = F.timestamp_diff("SECOND", EPOCH_NTZ, ts_ntz)
+    truncated = F.timestamp_diff("SECOND", epoch_ntz(), ts_ntz)
     us = epoch_micros(ts_ntz)
     below = (us < 0) & (F.pmod(us, F.lit(_MICROS_PER_SECOND)) != 0)
     return truncated - F.when(below, F.lit(1)).otherwise(F.lit(0))
@@ -62,3 +69,14 @@ def lag_seconds(start_ntz: Column, end_ntz: Column) -> Column:
     negative when ``end`` is earlier.
     """
     return (epoch_seconds_floor(end_ntz) - epoch_seconds_floor(start_ntz)).cast("long")
+
+
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal.
+
+    ``F.lit(datetime)`` would go through the session time zone; the text form
+    cast to TIMESTAMP_NTZ does not.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

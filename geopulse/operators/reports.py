@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.labels import status_label
 from geopulse.functions.numeric import ratio_round_half_away
+from geopulse.functions.time import ntz_literal
 from geopulse.operators.selection import ALL, Selection, filter_devices, select_gold, select_silver
 
 LIVE_WINDOW_MINUTES = 5
@@ -94,7 +95,7 @@ def live_count(
         as_of = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     since = as_of - dt.timedelta(minutes=minutes)
     rows = filter_devices(silver, devices)
-    rows = rows.where(F.col("ingested_at") >= F.lit(since).cast("timestamp_ntz"))
+    rows = rows.where(F.col("ingested_at") >= ntz_literal(since))
     return rows.agg(F.count(F.lit(1)).alias("live_count"))
 
 

@@ -16,6 +16,8 @@ from typing import Union
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geopulse.functions.time import ntz_literal
+
 # A device list small enough to broadcast to every task in a semi join.
 BROADCAST_MAX_DEVICES = 1_000_000
 
@@ -75,7 +77,7 @@ def filter_devices(df: DataFrame, devices: DeviceFilter, col: str = "device_id")
 
 
 def _day_start(d: dt.date) -> Column:
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return ntz_literal(d)
 
 
 def filter_dates(df: DataFrame, selection: Selection, col: str = "event_date", is_timestamp: bool = False) -> DataFrame:
