@@ -18,6 +18,9 @@ from geopulse.sources.warehouse import (
 )
 
 BRONZE_SOURCE = "raw_iot_events"
+LOAD_COLUMN = "load_id"
+FULL_LOAD = "full"
+SILVER_PARTITIONS = ("event_date", LOAD_COLUMN)
 REPORT_LAYER = "quality"
 REPORT_TABLE = "data_test_results"
 REJECTS_TABLE = "silver_rejects"
@@ -45,15 +48,23 @@ def gold_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- storing the layers ----------------------------------------------------
 
 
-def store_silver(wh: Warehouse, silver_rows: DataFrame) -> DataFrame:
-    """Replace Silver whole, partitioned by event date; return the stored rows.
+def store_silver(wh: Warehouse, silver_rows: DataFrame, load_id: str = FULL_LOAD, replace: bool = True) -> DataFrame:
+    """Write Silver rows partitioned by event date and load; return the rows of this load.
 
-    Writing is a pure map stage: each task writes the days its Bronze split
-    holds, with no shuffle of the readings.
+    ``replace=True`` replaces the whole table (a full rebuild). Otherwise only
+    the ``(event_date, load_id)`` partitions of this load are replaced, so
+    writing the same load again (a replayed micro-batch) changes nothing
+    and other loads stay as they are. Writing is a pure map stage: each task
+    writes the days its Bronze split holds, with no shuffle of the readings.
     """
-    dated = silver_rows.withColumn("event_date", gold.event_date(F.col("event_timestamp")))
-    stored = wh.overwrite(dated, SILVER, SILVER_TABLE, partition_by=("event_date",))
-    return stored.select(*silver.SILVER_COLUMNS)
+    dated = silver_rows.withColumn("event_date", gold.event_date(F.col("event_timestamp"))).withColumn(
+        LOAD_COLUMN, F.lit(load_id)
+    )
+    if replace:
+        wh.overwrite(dated, SILVER, SILVER_TABLE, partition_by=SILVER_PARTITIONS)
+    else:
+        wh.overwrite_partitions(dated, SILVER, SILVER_TABLE, SILVER_PARTITIONS)
+    return wh.read(SILVER, SILVER_TABLE).where(F.col(LOAD_COLUMN) == F.lit(load_id))
 
 
 def stored_silver(wh: Warehouse) -> DataFrame:
@@ -126,7 +137,7 @@ def severity_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_build(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild the Silver table from Bronze and return the stored rows."""
     wh = warehouse or Warehouse.fresh(spark, "silver")
-    return store_silver(wh, silver.silver_events(bronze(spark, tables_dir)))
+    return store_silver(wh, silver.silver_events(bronze(spark, tables_dir))).select(*silver.SILVER_COLUMNS)
 
 
 def silver_rejects(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -193,19 +204,15 @@ def gold_backfill_dates(
     return backfill_gold(wh, start, end)
 
 
-def merge_new_bronze(wh: Warehouse, new_bronze: DataFrame) -> DataFrame:
+def merge_new_bronze(wh: Warehouse, new_bronze: DataFrame, load_id: str) -> DataFrame:
     """Merge newly landed Bronze rows into stored Silver and Gold.
 
-    The new rows' Silver is appended, then every Gold day they touch is
-    recomputed from all of its Silver rows, late readings included. Returns
-    the recomputed Gold rows of the (device, day) keys the new rows touch.
+    The new rows' Silver is written as its own load, then every Gold day it
+    touches is recomputed from all Silver rows of that day, late readings
+    included. Returns the stored Gold rows of the (device, day) keys the new
+    rows touch. Rerunning the same load gives the same tables.
     """
-    new_silver = silver.silver_events(new_bronze).withColumn(
-        "event_date", gold.event_date(F.col("event_timestamp"))
-    )
-    # Materialize once: the same rows feed the Silver append and the key list.
-    staged = wh.overwrite(new_silver, SILVER, "_staged_" + SILVER_TABLE)
-    wh.append(staged, SILVER, SILVER_TABLE, partition_by=("event_date",))
-    touched = staged.select("device_id", "event_date").distinct()
+    written = store_silver(wh, silver.silver_events(new_bronze), load_id=load_id, replace=False)
+    touched = written.select("device_id", "event_date").distinct()
     refresh_gold_dates(wh, touched.select("event_date"))
     return stored_gold(wh).join(touched, ["device_id", "event_date"], "left_semi")
