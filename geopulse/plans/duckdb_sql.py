@@ -86,8 +86,10 @@ r AS (
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
-GOLD_DAILY_DEVICE_METRICS = f"""
-WITH silver AS ({SILVER_EVENTS}),
+def gold_from(silver_sql: str) -> str:
+    """Gold (17 columns per device and day) over the rows of a Silver statement."""
+    return f"""
+WITH silver AS ({silver_sql}),
 agg AS (
   SELECT device_id, CAST(event_timestamp AS DATE) AS event_date,
     count(*) AS reading_count,
@@ -113,6 +115,9 @@ FROM agg
 """
 
 
+GOLD_DAILY_DEVICE_METRICS = gold_from(SILVER_EVENTS)
+
+
 def _watch(list_name: str | None) -> str:
     cond = f" WHERE list_name = '{list_name}'" if list_name else ""
     return f"device_id IN (SELECT device_id FROM device_watchlist{cond})"
@@ -248,3 +253,82 @@ WHERE data_quality_severity IS NOT NULL AND data_quality_severity NOT IN ('on_ti
 GROUP BY data_quality_severity"""
 
 GOLD_BACKFILL_DATES = f"SELECT * FROM ({GOLD_DAILY_DEVICE_METRICS}) g WHERE {_WEEK}"
+
+BRONZE_INGEST = """
+SELECT topic, kafka_partition, kafka_offset, kafka_ts AS create_time, msg_key AS record_key, msg_value AS record_content
+FROM cdc_topic
+"""
+
+CDC_SILVER_EVENTS = SILVER_EVENTS.replace(
+    "FROM raw_iot_events", "FROM (SELECT kafka_partition, kafka_offset, msg_value AS record_content FROM cdc_topic)"
+)
+
+_MESSAGE_TEXT = """SELECT kafka_partition, kafka_offset, kafka_ts, decode(msg_value) AS t FROM iot_messages"""
+
+
+def _typed_double(field: str) -> str:
+    k = f"json_type(t, '$.{field}')"
+    v = f"json_extract_string(t, '$.{field}')"
+    return (
+        f"CASE WHEN {k} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST({v} AS DOUBLE) "
+        f"WHEN {k} = 'VARCHAR' AND regexp_full_match({v}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST({v} AS DOUBLE) END"
+    )
+
+
+_TS_TEXT = "json_extract_string(t, '$.timestamp')"
+
+READINGS = f"""
+WITH m AS ({_MESSAGE_TEXT}),
+ok AS (SELECT * FROM m WHERE coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false))
+SELECT kafka_partition, kafka_offset,
+  CASE WHEN json_type(t, '$.deviceId') = 'VARCHAR' THEN json_extract_string(t, '$.deviceId') END AS device_id,
+  {_typed_double('latitude')} AS latitude,
+  {_typed_double('longitude')} AS longitude,
+  CASE WHEN json_type(t, '$.timestamp') = 'VARCHAR'
+        AND regexp_full_match({_TS_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?')
+       THEN TRY_CAST(replace({_TS_TEXT}, 'T', ' ') AS TIMESTAMP) END AS event_timestamp,
+  kafka_ts
+FROM ok
+"""
+
+READ_TELEMETRY = f"SELECT kafka_partition, kafka_offset, device_id, latitude, longitude, event_timestamp FROM ({READINGS}) r"
+
+TELEMETRY_REJECTS = f"""
+WITH m AS ({_MESSAGE_TEXT})
+SELECT kafka_partition, kafka_offset, t AS raw_value, kafka_ts FROM m
+WHERE NOT coalesce(CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' END, false)
+"""
+
+MESSAGES_SILVER = f"""
+WITH r AS ({READINGS}),
+l AS (SELECT *, timezone('UTC', kafka_ts) AS ingested_at,
+        epoch_us(event_timestamp) AS evt_us, epoch_us(timezone('UTC', kafka_ts)) AS ing_us FROM r
+      WHERE device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT device_id, latitude, longitude, event_timestamp, ingested_at,
+  CAST({_LAG} AS BIGINT) AS ingestion_lag_seconds,
+  CASE WHEN {_LAG} > 30 THEN 'delayed' ELSE 'on_time' END AS data_quality_severity
+FROM l
+"""
+
+MESSAGES_TO_GOLD = gold_from(MESSAGES_SILVER)
+
+REPLICA_APPLY_CHANGES = """
+WITH r AS (
+  SELECT CAST(json_extract_string(msg_key, '$.id') AS BIGINT) AS id, CAST(msg_value AS JSON) AS j
+  FROM cdc_topic WHERE msg_value IS NOT NULL),
+f AS (
+  SELECT id,
+    CAST(json_extract_string(j, '$.payload.source.ts_ms') AS BIGINT) AS s_ms,
+    CAST(json_extract_string(j, '$.payload.ts_ms') AS BIGINT) AS p_ms,
+    json_extract_string(j, '$.payload.op') AS op,
+    json_extract_string(j, '$.payload.after.device_id') AS device_id,
+    CAST(json_extract_string(j, '$.payload.after.latitude') AS DOUBLE) AS latitude,
+    CAST(json_extract_string(j, '$.payload.after.longitude') AS DOUBLE) AS longitude,
+    CAST(json_extract_string(j, '$.payload.after.event_timestamp') AS BIGINT) AS evt_us,
+    CAST(json_extract_string(j, '$.payload.after.ingested_at') AS BIGINT) AS ing_us
+  FROM r WHERE id IS NOT NULL),
+w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY s_ms DESC, p_ms DESC) AS rn FROM f)
+SELECT id, device_id, latitude, longitude, make_timestamp(evt_us) AS event_timestamp, make_timestamp(ing_us) AS ingested_at,
+  op AS last_op, make_timestamp(s_ms * 1000) AS changed_at
+FROM w WHERE rn = 1 AND op <> 'd'
+"""

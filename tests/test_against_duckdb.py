@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from geopulse.plans import duckdb_sql as sql
-from geopulse.plans import fleet, layers
+from geopulse.plans import fleet, ingest, layers
+from geopulse.streaming import jobs as streams
 from tests.compare import duck, same_rows
 
 # job, reference statement, whether row order is part of the result
@@ -44,6 +45,15 @@ CASES = {
     "latest_events": (fleet.latest_events, sql.LATEST_EVENTS, False),
     "watchlist_latest_events": (fleet.watchlist_latest_events, sql.WATCHLIST_LATEST_EVENTS, False),
     "watchlist_events": (fleet.watchlist_events, sql.WATCHLIST_EVENTS, False),
+    "date_bounds": (fleet.date_bounds, sql.DATE_BOUNDS, False),
+    "bronze_ingest": (ingest.bronze_ingest, sql.BRONZE_INGEST, False),
+    "read_telemetry": (ingest.read_telemetry, sql.READ_TELEMETRY, False),
+    "telemetry_rejects": (ingest.telemetry_rejects, sql.TELEMETRY_REJECTS, False),
+    "replica_apply_changes": (ingest.replica_apply_changes, sql.REPLICA_APPLY_CHANGES, False),
+    "messages_to_gold": (ingest.messages_to_gold, sql.MESSAGES_TO_GOLD, False),
+    "bronze_ingest_stream": (streams.bronze_ingest_stream, sql.BRONZE_INGEST, False),
+    "cdc_stream_to_silver": (streams.cdc_stream_to_silver, sql.CDC_SILVER_EVENTS, False),
+    "layers_stream_refresh": (streams.layers_stream_refresh, sql.GOLD_DAILY_DEVICE_METRICS, False),
 }
 
 
