@@ -20,12 +20,28 @@ T_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 
 def plain_decimal(c: Column) -> Column:
-    """A double as plain decimal text (no exponent) that reads back as the same double."""
-    # Spark's shortest round-trip text is kept unless it uses an exponent;
-    # then the same digits go through DECIMAL(38, 20), trailing zeros dropped.
+    """A double as plain decimal text (no exponent) that reads back as the same double.
+
+    Spark's shortest round-trip text is kept unless it uses an exponent
+    (``1.234E-5``); then its digits are written out with the decimal point
+    moved by the exponent (``0.00001234``), which works for any magnitude.
+    """
     text = c.cast("string")
-    fixed = F.regexp_replace(c.cast("decimal(38,20)").cast("string"), r"\.?0+$", "")
-    return F.when(F.instr(F.upper(text), "E") > 0, fixed).otherwise(text)
+    sci = F.regexp_extract(text, r"^(-?)([0-9]+)\.?([0-9]*)[eE]([+-]?[0-9]+)$", 0) != F.lit("")
+    sign = F.regexp_extract(text, r"^(-?)", 1)
+    whole = F.regexp_extract(text, r"^-?([0-9]+)", 1)
+    frac = F.regexp_extract(text, r"^-?[0-9]+\.([0-9]*)[eE]", 1)
+    exp = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).cast("int")
+    digits = F.concat(whole, frac)
+    point = F.length(whole) + exp
+    body = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits))))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + F.lit(1))))
+    )
+    # Drop zeros after the last significant fractional digit, then a bare point.
+    trimmed = F.regexp_replace(F.regexp_replace(body, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.when(sci, F.concat(sign, trimmed)).otherwise(text)
 
 
 def as_text(df: DataFrame, ts_format: str) -> DataFrame:
@@ -61,14 +77,26 @@ def export_csv(df: DataFrame, path: str, ts_format: str = SPACE_MILLIS, header:
     )
 
 
+# Read-side stand-in for a quoted empty field, so that "" stays an empty
+# string while an unquoted empty field reads as NULL.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported CSV data set back as text columns under its header."""
-    return (
+    """Read an exported CSV data set back as text columns under its header.
+
+    An unquoted empty field is NULL; a quoted empty field is the empty string.
+    """
+    raw = (
         spark.read.option("header", "true")
         .option("encoding", "UTF-8")
         .option("escape", '"')
         .option("multiLine", "true")
         .option("nullValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("inferSchema", "false")
         .csv(path)
     )
+    return raw.select(
+        *[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
+    )
