@@ -21,7 +21,6 @@ def epoch_ntz() -> Column:
     """The NTZ epoch, 1970-01-01 00:00:00 without a zone."""
     return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
-_MICROS_PER_SECOND = 1_000_000
 
 
 def ntz_from_epoch_micros(micros: Column) -> Column:
@@ -34,9 +33,20 @@ def ntz_from_epoch_millis(millis: Column) -> Column:
     return F.timestamp_add("MILLISECOND", millis, epoch_ntz())
 
 
+def epoch_seconds_exact(ts_ntz: Column) -> Column:
+    """Epoch seconds of a zone-less timestamp as DECIMAL(20, 6), exactly.
+
+    NTZ minus NTZ is a day-time interval computed without any zone; cast to
+    ``INTERVAL SECOND`` and then to a decimal it gives whole and fractional
+    seconds. (``timestamp_diff`` on NTZ values goes through the session zone
+    and is off by an hour for wall times inside a daylight-saving gap.)
+    """
+    return (ts_ntz - epoch_ntz()).cast("interval second").cast("decimal(20,6)")
+
+
 def epoch_micros(ts_ntz: Column) -> Column:
     """Epoch microseconds of a zone-less timestamp (exact, as BIGINT)."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), ts_ntz)
+    return (epoch_seconds_exact(ts_ntz) * F.lit(1_000_000)).cast("long")
 
 
 def ntz_from_instant_utc(ts: Column) -> Column:
@@ -48,16 +58,8 @@ def ntz_from_instant_utc(ts: Column) -> Column:
 
 
 def epoch_seconds_floor(ts_ntz: Column) -> Column:
-    """floor(epoch seconds) of a zone-less timestamp, as BIGINT.
-
-    ``timestamp_diff`` truncates toward zero, which equals the floor from 1970
-    on; before 1970 a fractional second moves the floor one further down.
-    Integer arithmetic only, so it is exact over the whole timestamp range.
-    """
-    truncated = F.timestamp_diff("SECOND", epoch_ntz(), ts_ntz)
-    us = epoch_micros(ts_ntz)
-    below = (us < 0) & (F.pmod(us, F.lit(_MICROS_PER_SECOND)) != 0)
-    return truncated - F.when(below, F.lit(1)).otherwise(F.lit(0))
+    """floor(epoch seconds) of a zone-less timestamp, as BIGINT (also before 1970)."""
+    return F.floor(epoch_seconds_exact(ts_ntz)).cast("long")
 
 
 def lag_seconds(start_ntz: Column, end_ntz: Column) -> Column:

@@ -43,7 +43,6 @@ FLAT_COLUMNS = (
 )
 SILVER_COLUMNS = FLAT_COLUMNS + ("ingestion_lag_seconds", "data_quality_severity")
 
-_ENVELOPE = "_envelope"
 
 
 def _parsed(content: Column) -> Column:
@@ -82,14 +81,33 @@ def flat_fields(envelope: Column, root: str = DEFAULT_ROOT) -> list[Column]:
     ]
 
 
+def _rows_where(df: DataFrame, keep: Column, row: Column) -> DataFrame:
+    """Zero or one output rows per input row: ``row`` (a struct) where ``keep`` holds.
+
+    The flag and the row are computed side by side in one projection, where
+    Spark evaluates the JSON parse they share once per envelope; ``inline``
+    then emits the row or nothing. A ``where`` on parsed fields would instead
+    be pushed below the parse by the optimizer and re-parse the text once per
+    predicate.
+    """
+    both = df.select(keep.alias("_keep"), row.alias("_row"))
+    return both.select(F.inline(F.when(F.col("_keep"), F.array(F.col("_row")))))
+
+
+def _all_present(cols: Sequence[Column]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & c.isNotNull()
+    return cond
+
+
 def flatten_changes(bronze: DataFrame, root: str = DEFAULT_ROOT, content_col: str = "record_content") -> DataFrame:
     """Extract and type the nine Silver source fields from every Bronze row.
 
     No row is dropped: deletes, NULL or empty content and duplicates all give
     a row (with NULLs where a path is missing).
     """
-    parsed = bronze.select(_parsed(F.col(content_col)).alias(_ENVELOPE))
-    return parsed.select(*flat_fields(F.col(_ENVELOPE), root))
+    return bronze.select(*flat_fields(_parsed(F.col(content_col)), root))
 
 
 def drop_deletes(bronze: DataFrame, root: str = DEFAULT_ROOT, content_col: str = "record_content") -> DataFrame:
@@ -98,15 +116,14 @@ def drop_deletes(bronze: DataFrame, root: str = DEFAULT_ROOT, content_col: str =
     Deletes (after is JSON null), NULL content, ``{}`` and envelopes without a
     root are dropped. The decision never looks at ``op``.
     """
-    return bronze.where(has_after_image(_parsed(F.col(content_col)), root))
+    keep = has_after_image(_parsed(F.col(content_col)), root)
+    row = F.struct(*[F.col(c) for c in bronze.columns])
+    return _rows_where(bronze, keep, row)
 
 
 def require_fields(df: DataFrame, cols: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Drop rows where any of ``cols`` is NULL (NaN is kept, unlike ``dropna``)."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return df.where(_all_present([F.col(c) for c in cols]))
 
 
 def with_ingestion_lag(df: DataFrame) -> DataFrame:
@@ -134,10 +151,22 @@ def with_severity(df: DataFrame, threshold: int = DELAY_THRESHOLD_SECONDS) -> Da
     )
 
 
-def _kept_and_flat(bronze: DataFrame, root: str, content_col: str, extra: Sequence[str] = ()) -> DataFrame:
-    parsed = bronze.select(*extra, _parsed(F.col(content_col)).alias(_ENVELOPE))
-    kept = parsed.where(has_after_image(F.col(_ENVELOPE), root))
-    return kept.select(*extra, *flat_fields(F.col(_ENVELOPE), root))
+def _classified(bronze: DataFrame, root: str, content_col: str, threshold: int, require: bool) -> DataFrame:
+    """Flattened, lag-tagged and classified rows of the envelopes that pass the filters.
+
+    One projection parses each envelope once and builds the whole output row;
+    ``inline`` then emits it or not.
+    """
+    env = _parsed(F.col(content_col))
+    fields = flat_fields(env, root)
+    by_name = {name: c for name, c in zip(FLAT_COLUMNS, fields)}
+    keep = has_after_image(env, root)
+    if require:
+        keep = keep & _all_present([by_name[c] for c in REQUIRED_FIELDS])
+    lag = lag_seconds(by_name["event_timestamp"], by_name["ingested_at"])
+    sev = severity(lag, by_name["latitude"], by_name["longitude"], threshold)
+    row = F.struct(*fields, lag.alias("ingestion_lag_seconds"), sev.alias("data_quality_severity"))
+    return _rows_where(bronze, keep, row)
 
 
 def severity_classes(
@@ -150,8 +179,7 @@ def severity_classes(
 
     Unlike Silver, rows with NULL coordinates stay, so all three classes occur.
     """
-    flat = _kept_and_flat(bronze, root, content_col)
-    return with_severity(with_ingestion_lag(flat), threshold).select(*SILVER_COLUMNS)
+    return _classified(bronze, root, content_col, threshold, require=False)
 
 
 def silver_events(
@@ -165,9 +193,7 @@ def silver_events(
     Because rows with a NULL coordinate are removed before classification,
     ``invalid_location`` never occurs in Silver; ``severity_classes`` shows it.
     """
-    flat = _kept_and_flat(bronze, root, content_col)
-    valid = require_fields(flat)
-    return with_severity(with_ingestion_lag(valid), threshold).select(*SILVER_COLUMNS)
+    return _classified(bronze, root, content_col, threshold, require=True)
 
 
 def silver_rejects(bronze: DataFrame, root: str = DEFAULT_ROOT, content_col: str = "record_content") -> DataFrame:
@@ -177,19 +203,17 @@ def silver_rejects(bronze: DataFrame, root: str = DEFAULT_ROOT, content_col: str
     null). ``missing_field``: an after image lacking a required field.
     Silver rows plus these rows equal the Bronze rows.
     """
-    parsed = bronze.select("kafka_partition", "kafka_offset", _parsed(F.col(content_col)).alias(_ENVELOPE))
-    env = F.col(_ENVELOPE)
+    env = _parsed(F.col(content_col))
     after = f"{root}.after"
-    missing = F.lit(False)
-    for name, typ in (("device_id", "string"), ("latitude", "double"), ("longitude", "double"), ("event_timestamp", "bigint")):
-        missing = missing | F.variant_get(env, f"{after}.{name}", typ).isNull()
-    reason = F.when(~has_after_image(env, root), F.lit("no_after")).when(missing, F.lit("missing_field"))
-    return (
-        parsed.select(
-            "kafka_partition",
-            "kafka_offset",
-            F.variant_get(env, f"{root}.op", "string").alias("cdc_operation"),
-            reason.alias("reason"),
-        )
-        .where(F.col("reason").isNotNull())
+    required = [
+        F.variant_get(env, f"{after}.{name}", typ)
+        for name, typ in (("device_id", "string"), ("latitude", "double"), ("longitude", "double"), ("event_timestamp", "bigint"))
+    ]
+    reason = F.when(~has_after_image(env, root), F.lit("no_after")).when(~_all_present(required), F.lit("missing_field"))
+    row = F.struct(
+        F.col("kafka_partition"),
+        F.col("kafka_offset"),
+        F.variant_get(env, f"{root}.op", "string").alias("cdc_operation"),
+        reason.alias("reason"),
     )
+    return _rows_where(bronze, reason.isNotNull(), row)

@@ -125,3 +125,13 @@ def test_gold_all_null_lags(spark):
     s = silver.silver_events(bronze(spark, [envelope(ing=None), envelope(ing=None, id_=2)]))
     (g,) = gold.daily_device_metrics(s).collect()
     assert g.avg_ingestion_lag_seconds is None and g.max_ingestion_lag_seconds is None and g.reading_count == 2
+
+
+def test_lag_inside_daylight_saving_gap(spark):
+    # 2026-03-08 02:30 does not exist in America/New_York; zone-less values
+    # must not be shifted by the session zone.
+    evt = dt.datetime(2026, 3, 8, 1, 59, 59)
+    ing = dt.datetime(2026, 3, 8, 2, 30, 0)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    (row,) = _one(spark, envelope(evt=evt, ing=ing))
+    assert row.ingestion_lag_seconds == 1801 and row.ingested_at == ing
