@@ -86,3 +86,42 @@ def data_tests(silver: DataFrame, gold: DataFrame, values: Sequence[str] = SEVER
         F.col("failures").cast("long").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
+
+
+def redelivery_report(bronze: DataFrame, content_col: str = "record_content") -> DataFrame:
+    """Change records whose exact content arrived at more than one broker position.
+
+    Silver counts every copy, so this shows how much of it is redelivery.
+    Content is compared through its SHA-256 digest; rows repeated at the same
+    (topic, partition, offset) are one delivery. Both aggregations are
+    partial-then-final, so even a content repeated millions of times (an
+    empty ``{}`` record) adds one partial row per map task.
+    """
+    deliveries = (
+        bronze.where(F.col(content_col).isNotNull())
+        .select(
+            F.sha2(F.col(content_col), 256).alias("content_sha256"),
+            "topic",
+            "kafka_partition",
+            "kafka_offset",
+            "create_time",
+            F.col(content_col),
+        )
+        .groupBy("content_sha256", "topic", "kafka_partition", "kafka_offset")
+        .agg(F.min("create_time").alias("create_time"), F.first(content_col).alias("_content"))
+    )
+    per_content = deliveries.groupBy("content_sha256").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("create_time").alias("first_seen"),
+        F.max("create_time").alias("last_seen"),
+        F.first("_content").alias("_content"),
+    )
+    env = F.try_parse_json(F.col("_content"))
+    return per_content.where(F.col("copies") > 1).select(
+        "content_sha256",
+        F.variant_get(env, "$.payload.after.id", "bigint").alias("event_id"),
+        F.variant_get(env, "$.payload.op", "string").alias("cdc_operation"),
+        F.col("copies").cast("long").alias("copies"),
+        "first_seen",
+        "last_seen",
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.functions.numeric import ratio_round_half_away
+from geopulse.operators import silver
 from geopulse.operators.silver import DELAYED, INVALID_LOCATION, ON_TIME
 
 GOLD_KEY = ("device_id", "event_date")
@@ -97,3 +98,18 @@ def gold_for_dates(silver: DataFrame, dates: DataFrame) -> DataFrame:
         "left_semi",
     )
     return daily_device_metrics(day_rows)
+
+
+def readings_as_silver(readings: DataFrame, threshold: int | None = None) -> DataFrame:
+    """Typed readings (``device_id``, coordinates, ``event_timestamp``, ``ingested_at``) as Silver rows.
+
+    The same validation and tagging as Silver from envelopes: incomplete
+    readings are dropped, lag counts second boundaries, ``delayed`` above the
+    threshold. Used for readings that do not come as envelopes, such as the
+    current-state replica.
+    """
+    kept = silver.require_fields(readings)
+    lagged = silver.with_ingestion_lag(kept)
+    if threshold is None:
+        return silver.with_severity(lagged)
+    return silver.with_severity(lagged, threshold)

@@ -253,3 +253,34 @@ def with_status_label(df: DataFrame, col: str = "data_quality_severity") -> Data
     """Replace the severity column with its display label, in place, named ``status``."""
     cols = [status_label(F.col(c)).alias("status") if c == col else F.col(c) for c in df.columns]
     return df.select(*cols)
+
+
+# Lag bands of the lateness profile, in seconds (upper bounds inclusive).
+LAG_BANDS = (
+    ("negative_lag", None, -1),
+    ("on_time_lag", 0, 30),
+    ("late_under_15m", 31, 900),
+    ("late_under_1h", 901, 3600),
+    ("late_over_1h", 3601, None),
+)
+
+
+def lag_profile(silver: DataFrame, selection: Selection = ALL) -> DataFrame:
+    """Readings per event day in ingestion-lag bands, to watch how late data arrives.
+
+    One row per event day: ``readings`` and the count in each band of
+    ``LAG_BANDS``, plus ``unknown_lag`` for readings without a landing time.
+    The bands add up to ``readings``. One aggregate pass with partial counts.
+    """
+    lag = F.col("ingestion_lag_seconds")
+    counts = [F.count(F.lit(1)).alias("readings")]
+    for name, low, high in LAG_BANDS:
+        cond = lag.isNotNull()
+        if low is not None:
+            cond = cond & (lag >= F.lit(low))
+        if high is not None:
+            cond = cond & (lag <= F.lit(high))
+        counts.append(F.count_if(cond).alias(name))
+    counts.append(F.count_if(lag.isNull()).alias("unknown_lag"))
+    rows = select_silver(silver, selection)
+    return rows.groupBy(F.col("event_timestamp").cast("date").alias("event_date")).agg(*counts).orderBy("event_date")

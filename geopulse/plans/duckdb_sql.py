@@ -332,3 +332,39 @@ SELECT id, device_id, latitude, longitude, make_timestamp(evt_us) AS event_times
   op AS last_op, make_timestamp(s_ms * 1000) AS changed_at
 FROM w WHERE rn = 1 AND op <> 'd'
 """
+
+LAG_PROFILE = f"""WITH silver AS ({SILVER_EVENTS})
+SELECT CAST(event_timestamp AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS readings,
+  CAST(count(*) FILTER (WHERE ingestion_lag_seconds < 0) AS BIGINT) AS negative_lag,
+  CAST(count(*) FILTER (WHERE ingestion_lag_seconds BETWEEN 0 AND 30) AS BIGINT) AS on_time_lag,
+  CAST(count(*) FILTER (WHERE ingestion_lag_seconds BETWEEN 31 AND 900) AS BIGINT) AS late_under_15m,
+  CAST(count(*) FILTER (WHERE ingestion_lag_seconds BETWEEN 901 AND 3600) AS BIGINT) AS late_under_1h,
+  CAST(count(*) FILTER (WHERE ingestion_lag_seconds > 3600) AS BIGINT) AS late_over_1h,
+  CAST(count(*) FILTER (WHERE ingestion_lag_seconds IS NULL) AS BIGINT) AS unknown_lag
+FROM silver GROUP BY CAST(event_timestamp AS DATE) ORDER BY event_date"""
+
+REDELIVERY_REPORT = """
+WITH d AS (
+  SELECT sha256(record_content) AS h, topic, kafka_partition, kafka_offset,
+         min(create_time) AS create_time, any_value(record_content) AS c
+  FROM raw_iot_events WHERE record_content IS NOT NULL
+  GROUP BY sha256(record_content), topic, kafka_partition, kafka_offset),
+p AS (SELECT h, count(*) AS copies, min(create_time) AS first_seen, max(create_time) AS last_seen, any_value(c) AS c
+      FROM d GROUP BY h HAVING count(*) > 1)
+SELECT h AS content_sha256,
+  CASE WHEN json_valid(c) THEN TRY_CAST(json_extract_string(c, '$.payload.after.id') AS BIGINT) END AS event_id,
+  CASE WHEN json_valid(c) THEN json_extract_string(c, '$.payload.op') END AS cdc_operation,
+  CAST(copies AS BIGINT) AS copies, first_seen, last_seen
+FROM p"""
+
+_REPLICA_SILVER = f"""
+WITH r AS ({REPLICA_APPLY_CHANGES}),
+l AS (SELECT *, epoch_us(event_timestamp) AS evt_us, epoch_us(ingested_at) AS ing_us FROM r
+      WHERE device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT device_id, latitude, longitude, event_timestamp, ingested_at,
+  CAST({_LAG} AS BIGINT) AS ingestion_lag_seconds,
+  CASE WHEN {_LAG} > 30 THEN 'delayed' ELSE 'on_time' END AS data_quality_severity
+FROM l
+"""
+
+REPLICA_GOLD = gold_from(_REPLICA_SILVER)

@@ -136,3 +136,8 @@ def range_quality_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watchlist_live_count(spark: SparkSession, tables_dir: str, as_of: dt.datetime = LIVE_AS_OF) -> DataFrame:
     return reports.live_count(silver_of(spark, tables_dir), as_of, devices=watchlist(spark, tables_dir, NOISY_UNITS))
+
+
+def lag_profile(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Readings per event day in ingestion-lag bands."""
+    return reports.lag_profile(silver_of(spark, tables_dir), selection)

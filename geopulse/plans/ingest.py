@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopulse.functions.time import epoch_micros, ntz_literal
-from geopulse.operators import cdc
+from geopulse.operators import cdc, gold
 from geopulse.plans.layers import refresh_all
 from geopulse.sources import bronze as bronze_io
 from geopulse.sources import telemetry
@@ -207,3 +207,14 @@ def messages_to_gold(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     )
     landed = bronze_io.ingest_bronze(wh, insert_records(rows))
     return refresh_all(wh, landed)
+
+
+def replica_gold(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Gold over the current-state replica: corrected readings replace their first image.
+
+    The change log counts an insert and its later correction as two readings;
+    the replica keeps only the latest image of each row and drops deleted
+    rows, so this Gold counts each operational row once, where it is now.
+    """
+    current = replica_apply_changes(spark, tables_dir, warehouse)
+    return gold.daily_device_metrics(gold.readings_as_silver(current))

@@ -216,3 +216,8 @@ def merge_new_bronze(wh: Warehouse, new_bronze: DataFrame, load_id: str) -> Data
     touched = written.select("device_id", "event_date").distinct()
     refresh_gold_dates(wh, touched.select("event_date"))
     return stored_gold(wh).join(touched, ["device_id", "event_date"], "left_semi")
+
+
+def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze change records delivered more than once, with their copy counts."""
+    return checks.redelivery_report(bronze(spark, tables_dir))

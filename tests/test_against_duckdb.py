@@ -54,6 +54,9 @@ CASES = {
     "bronze_ingest_stream": (streams.bronze_ingest_stream, sql.BRONZE_INGEST, False),
     "cdc_stream_to_silver": (streams.cdc_stream_to_silver, sql.CDC_SILVER_EVENTS, False),
     "layers_stream_refresh": (streams.layers_stream_refresh, sql.GOLD_DAILY_DEVICE_METRICS, False),
+    "lag_profile": (fleet.lag_profile, sql.LAG_PROFILE, True),
+    "redelivery_report": (layers.redelivery_report, sql.REDELIVERY_REPORT, False),
+    "replica_gold": (ingest.replica_gold, sql.REPLICA_GOLD, False),
 }
 
 
