@@ -44,40 +44,87 @@ def event_date(ts: Column) -> Column:
     return ts.cast("date")
 
 
-def daily_device_metrics(silver: DataFrame) -> DataFrame:
-    """Aggregate Silver rows into the Gold table (17 columns, keyed by device and day)."""
+PARTIAL_COLUMNS = (
+    "device_id",
+    "event_date",
+    "reading_count",
+    "lat_sum",
+    "lat_n",
+    "lon_sum",
+    "lon_n",
+    "min_latitude",
+    "max_latitude",
+    "min_longitude",
+    "max_longitude",
+    "first_reading_at",
+    "last_reading_at",
+    "lag_sum",
+    "lag_n",
+    "max_ingestion_lag_seconds",
+    "on_time_readings",
+    "delayed_readings",
+    "invalid_location_readings",
+)
+
+
+def daily_partials(silver: DataFrame) -> DataFrame:
+    """Unrounded, mergeable aggregates per device and day: counts, sums, extremes.
+
+    Merging two sets of partials (``merge_partials``) and finalizing gives the
+    same Gold as aggregating all their readings at once, up to the order of
+    floating-point additions in the coordinate sums.
+    """
     sev = F.col("data_quality_severity")
     lag = F.col("ingestion_lag_seconds")
-    agg = silver.groupBy(F.col("device_id"), event_date(F.col("event_timestamp")).alias("event_date")).agg(
+    return silver.groupBy(F.col("device_id"), event_date(F.col("event_timestamp")).alias("event_date")).agg(
         F.count(F.lit(1)).alias("reading_count"),
-        F.avg("latitude").alias("_mean_lat"),
-        F.avg("longitude").alias("_mean_lon"),
+        F.sum("latitude").alias("lat_sum"),
+        F.count("latitude").alias("lat_n"),
+        F.sum("longitude").alias("lon_sum"),
+        F.count("longitude").alias("lon_n"),
         F.min("latitude").alias("min_latitude"),
         F.max("latitude").alias("max_latitude"),
         F.min("longitude").alias("min_longitude"),
         F.max("longitude").alias("max_longitude"),
         F.min("event_timestamp").alias("first_reading_at"),
         F.max("event_timestamp").alias("last_reading_at"),
-        F.sum(lag).alias("_lag_sum"),
-        F.count(lag).alias("_lag_n"),
+        F.sum(lag).alias("lag_sum"),
+        F.count(lag).alias("lag_n"),
         F.max(lag).alias("max_ingestion_lag_seconds"),
         F.count_if(sev == F.lit(ON_TIME)).alias("on_time_readings"),
         F.count_if(sev == F.lit(DELAYED)).alias("delayed_readings"),
         F.count_if(sev == F.lit(INVALID_LOCATION)).alias("invalid_location_readings"),
     )
-    return agg.select(
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine several partial rows of the same device and day into one."""
+    summed = ("reading_count", "lat_sum", "lat_n", "lon_sum", "lon_n", "lag_sum", "lag_n",
+              "on_time_readings", "delayed_readings", "invalid_location_readings")
+    lows = ("min_latitude", "min_longitude", "first_reading_at")
+    highs = ("max_latitude", "max_longitude", "last_reading_at", "max_ingestion_lag_seconds")
+    aggs = {c: F.sum(c) for c in summed} | {c: F.min(c) for c in lows} | {c: F.max(c) for c in highs}
+    merged = partials.groupBy("device_id", "event_date").agg(*[aggs[c].alias(c) for c in PARTIAL_COLUMNS[2:]])
+    return merged.select(
+        *[F.col(c).cast("long").alias(c) if c in summed and not c.endswith("_sum") else F.col(c) for c in PARTIAL_COLUMNS]
+    )
+
+
+def finalize_partials(partials: DataFrame) -> DataFrame:
+    """Gold rows from (merged) partials: means and shares are computed and rounded here, once."""
+    return partials.select(
         "device_id",
         "event_date",
         "reading_count",
-        F.round("_mean_lat", 6).alias("avg_latitude"),
-        F.round("_mean_lon", 6).alias("avg_longitude"),
+        F.round(F.col("lat_sum") / F.col("lat_n"), 6).alias("avg_latitude"),
+        F.round(F.col("lon_sum") / F.col("lon_n"), 6).alias("avg_longitude"),
         "min_latitude",
         "max_latitude",
         "min_longitude",
         "max_longitude",
         "first_reading_at",
         "last_reading_at",
-        ratio_round_half_away(F.col("_lag_sum"), F.col("_lag_n"), 2).alias("avg_ingestion_lag_seconds"),
+        ratio_round_half_away(F.col("lag_sum"), F.col("lag_n"), 2).alias("avg_ingestion_lag_seconds"),
         F.col("max_ingestion_lag_seconds").cast("long").alias("max_ingestion_lag_seconds"),
         "on_time_readings",
         "delayed_readings",
@@ -86,6 +133,11 @@ def daily_device_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def daily_device_metrics(silver: DataFrame) -> DataFrame:
+    """Aggregate Silver rows into the Gold table (17 columns, keyed by device and day)."""
+    return finalize_partials(daily_partials(silver))
+
+
 def gold_for_dates(silver: DataFrame, dates: DataFrame) -> DataFrame:
     """Gold rows of the event dates listed in ``dates`` (one ``event_date`` column).
 

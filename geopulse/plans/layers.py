@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geopulse.operators import checks, gold, silver
 from geopulse.sources.warehouse import (
+    ensure_checkpoint_dir,
     GOLD,
     GOLD_TABLE,
     SILVER,
@@ -21,6 +22,8 @@ BRONZE_SOURCE = "raw_iot_events"
 LOAD_COLUMN = "load_id"
 FULL_LOAD = "full"
 SILVER_PARTITIONS = ("event_date", LOAD_COLUMN)
+GOLD_STATE_TABLE = "gold_daily_device_partials"
+APPLIED_COLUMN = "applied_through"
 REPORT_LAYER = "quality"
 REPORT_TABLE = "data_test_results"
 REJECTS_TABLE = "silver_rejects"
@@ -98,6 +101,40 @@ def refresh_gold_dates(wh: Warehouse, dates: DataFrame) -> None:
     wh.overwrite_partitions(_gold_for_write(fresh).select(*gold.GOLD_COLUMNS), GOLD, GOLD_TABLE, ("event_date",))
 
 
+def advance_gold(wh: Warehouse, new_silver: DataFrame, batch: int) -> None:
+    """Fold one micro-batch of Silver rows into Gold through a partial-aggregate state.
+
+    The state keeps, per device and day, unrounded counts, sums and extremes
+    (``gold.daily_partials``). A batch aggregates only its own rows, merges
+    them with the stored state of the days it touches, and rewrites those
+    days of the state and of Gold; rounding happens when Gold is finalized.
+    The work per batch grows with the batch and the touched device-days, not
+    with the readings already stored.
+
+    Each state day records the last batch merged into it (``applied_through``),
+    so replaying a batch after a failure does not add its rows twice.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    fresh = gold.daily_partials(new_silver)
+    days = fresh.select("event_date").distinct()
+    if wh.exists(SILVER, GOLD_STATE_TABLE):
+        old = wh.read(SILVER, GOLD_STATE_TABLE).join(days, "event_date", "left_semi")
+        applied = old.groupBy("event_date").agg(F.max(APPLIED_COLUMN).alias("_applied"))
+        fresh = (
+            fresh.join(applied, "event_date", "left")
+            .where(F.col("_applied").isNull() | (F.col("_applied") < F.lit(batch)))
+            .drop("_applied")
+        )
+        parts = old.select(*gold.PARTIAL_COLUMNS).unionByName(fresh.select(*gold.PARTIAL_COLUMNS))
+    else:
+        parts = fresh
+    # Checkpoint: the state days are rewritten from rows read out of them.
+    merged = gold.merge_partials(parts).withColumn(APPLIED_COLUMN, F.lit(batch).cast("long")).checkpoint()
+    wh.overwrite_partitions(merged.repartition("event_date"), SILVER, GOLD_STATE_TABLE, ("event_date",))
+    finalized = gold.finalize_partials(merged).select(*gold.GOLD_COLUMNS)
+    wh.overwrite_partitions(_gold_for_write(finalized), GOLD, GOLD_TABLE, ("event_date",))
+
+
 def run_data_tests(wh: Warehouse) -> DataFrame:
     """Run the eight data tests on the stored layers and write the report."""
     report = checks.data_tests(stored_silver(wh), stored_gold(wh))

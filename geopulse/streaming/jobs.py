@@ -58,15 +58,16 @@ def start_silver_stream(
     """Keep Silver (and optionally Gold) current from a stream of Bronze rows.
 
     Each micro-batch writes its Silver rows as one load (replacing only that
-    load's partitions); with ``refresh_gold`` every event date the batch
-    touches is then recomputed from all Silver rows of that date. After each
-    batch both tables equal a full rebuild over the Bronze rows consumed.
+    load's partitions); with ``refresh_gold`` the batch's rows are then folded
+    into Gold through the partial-aggregate state, rewriting only the days
+    the batch touches. After each batch both tables equal a full rebuild
+    over the Bronze rows consumed, late readings included.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         written = layers.store_silver(wh, silver.silver_events(batch), _load_id(stream_name, batch_id), replace=False)
         if refresh_gold:
-            layers.refresh_gold_dates(wh, written.select("event_date").distinct())
+            layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), batch_id)
 
     writer = bronze_rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path(wh, stream_name))
     if available_now:

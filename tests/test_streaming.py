@@ -97,3 +97,25 @@ def test_telemetry_stream_lands_every_accepted_message(spark, scratch_dir):
     assert table.where(F.col("ingested_at").isNull()).count() == 0
     assert _same(table.select(*[c for c in ("device_id", "latitude", "longitude", "event_timestamp")]),
                  accepted.select("device_id", "latitude", "longitude", "event_timestamp"))
+
+
+def test_gold_state_replay_adds_nothing(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    b = spark.read.parquet(os.path.join(data_dir("sf0.01"), "raw_iot_events.parquet"))
+    first, second = b.randomSplit([0.5, 0.5], seed=7)
+    for i, part in enumerate((first, second)):
+        written = layers.store_silver(wh, silver.silver_events(part), f"stream-{i:012d}", replace=False)
+        layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), i)
+    # The second batch again, as after a failure before its commit.
+    written = layers.store_silver(wh, silver.silver_events(second), "stream-000000000001", replace=False)
+    layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), 1)
+    expected = gold.daily_device_metrics(silver.silver_events(b))
+    got = layers.stored_gold(wh)
+    key = ["device_id", "event_date"]
+    exact = [c for c in gold.GOLD_COLUMNS if c not in ("avg_latitude", "avg_longitude")]
+    assert _same(got.select(*exact), expected.select(*exact))
+    diff = got.alias("g").join(expected.alias("e"), key).where(
+        (F.abs(F.col("g.avg_latitude") - F.col("e.avg_latitude")) > 1.01e-6)
+        | (F.abs(F.col("g.avg_longitude") - F.col("e.avg_longitude")) > 1.01e-6)
+    )
+    assert diff.count() == 0
