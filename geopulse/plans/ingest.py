@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.time import epoch_micros, ntz_literal
 from geopulse.operators import cdc, gold
+from geopulse.operators.selection import checked_broadcast
 from geopulse.plans.layers import refresh_all
 from geopulse.sources import bronze as bronze_io
 from geopulse.sources import telemetry
@@ -33,6 +34,11 @@ MESSAGE_REJECTS_TABLE = "iot_messages_rejects"
 REPLICA = "replica"
 REPLICA_TABLE = "iot_events"
 CHANGE_FOLDER = "topics"
+ID_BLOCK = "id_block"
+# Ids per replica block: 2**20. Blocks touched by one merge are broadcast
+# to prune the state scan when there are at most this many of them.
+ID_BLOCK_BITS = 20
+MAX_BROADCAST_BLOCKS = 100_000
 
 OPERATIONAL_COLUMNS = ("id", "device_id", "latitude", "longitude", "event_timestamp", "ingested_at")
 
@@ -81,6 +87,10 @@ def load_operational(wh: Warehouse, msgs: DataFrame, load_id: str, landed_at: dt
     return rows_path, rej_path
 
 
+def _id_block(id_col):
+    return F.shiftright(id_col, ID_BLOCK_BITS)
+
+
 def read_operational(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(wh.path(OPERATIONAL, OPERATIONAL_TABLE)).select(*OPERATIONAL_COLUMNS)
 
@@ -137,14 +147,22 @@ def initial_snapshot_capture(spark: SparkSession, tables_dir: str, warehouse: Wa
 def apply_to_replica(wh: Warehouse, records: DataFrame) -> DataFrame:
     """Merge change records into the stored replica state; return the visible replica.
 
-    The merged state is checkpointed before it replaces the stored one, so the
-    write never reads the folder it overwrites.
+    The state is partitioned by id block (ids >> ``ID_BLOCK_BITS``). A merge
+    reads and rewrites only the blocks its changes touch, so new inserts, which
+    carry the newest ids, rewrite the newest blocks and leave the rest of the
+    table alone. The merged blocks are checkpointed before they replace the
+    stored ones, so the write never reads the folder it overwrites.
     """
-    changes = cdc.decode_changes(records)
-    state = wh.read(REPLICA, REPLICA_TABLE) if wh.exists(REPLICA, REPLICA_TABLE) else None
-    merged = cdc.apply_changes(state, changes).checkpoint()
-    stored = wh.overwrite(merged, REPLICA, REPLICA_TABLE)
-    return cdc.visible_replica(stored)
+    changes = cdc.latest_per_id(cdc.decode_changes(records)).withColumn(ID_BLOCK, _id_block(F.col("id")))
+    if wh.exists(REPLICA, REPLICA_TABLE):
+        blocks = checked_broadcast(changes.select(ID_BLOCK).distinct(), MAX_BROADCAST_BLOCKS)
+        old = wh.read(REPLICA, REPLICA_TABLE).join(blocks, ID_BLOCK, "left_semi")
+        merged = cdc.apply_changes(old, changes).withColumn(ID_BLOCK, _id_block(F.col("id")))
+    else:
+        merged = changes
+    merged = merged.checkpoint()
+    wh.overwrite_partitions(merged.repartition(ID_BLOCK), REPLICA, REPLICA_TABLE, (ID_BLOCK,))
+    return cdc.visible_replica(wh.read(REPLICA, REPLICA_TABLE))
 
 
 def replica_apply_changes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
