@@ -32,14 +32,19 @@ LATEST_N = 300
 QUALITY_STATUSES = (("On-Time", "on_time"), ("Delayed", "delayed"), ("Invalid Location", "invalid_location"))
 
 
+def _units(c: Column, scale: int) -> Column:
+    """A ``scale``-decimal value as an exact integer number of 10^-scale units (DECIMAL(38, 0))."""
+    return (c.cast(f"decimal(38,{scale})") * F.lit(10**scale)).cast("decimal(38,0)")
+
+
 def _hundredths(c: Column) -> Column:
     """A 2-decimal value as an exact integer count of hundredths."""
-    return F.round(c * F.lit(100)).cast("long")
+    return _units(c, 2)
 
 
 def _mean_of_rounded(c: Column, scale: int) -> tuple[Column, Column]:
     """Exact integer sum and count of a column of ``scale``-decimal values."""
-    return F.sum(F.round(c * F.lit(10**scale)).cast("long")), F.count(c)
+    return F.sum(_units(c, scale)), F.count(c)
 
 
 def device_list(gold: DataFrame) -> DataFrame:
