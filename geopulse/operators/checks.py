@@ -7,9 +7,10 @@ counts are unpivoted into rows, so the eight tests cost two scans in total.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geopulse.operators.silver import SEVERITIES
@@ -20,31 +21,72 @@ SILVER_NOT_NULL = ("event_id", "device_id", "latitude", "longitude")
 GOLD_NOT_NULL = ("device_id", "event_date", "reading_count")
 SEVERITY_COLUMN = "data_quality_severity"
 
+NOT_NULL = "not_null"
+ACCEPTED_VALUES = "accepted_values"
 
-def _null_counts_row(df: DataFrame, table: str, cols: Sequence[str], extra: dict | None = None) -> DataFrame:
-    """One aggregate pass: NULL count per column, unpivoted to (table, column, check, failures)."""
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
-    extra = extra or {}
-    for name, cond in extra.items():
-        aggs.append(F.count_if(cond).alias(name))
-    wide = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit("not_null").alias("check_name"), F.col(f"n{i}").alias("failures"))
-        for i, c in enumerate(cols)
-    ]
-    for name in extra:
-        column, check = name.split("__")
-        entries.append(
-            F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), F.col(name).alias("failures"))
+
+@dataclass(frozen=True)
+class Check:
+    """One declared data test: a table, a column and a rule (with its accepted values)."""
+
+    table: str
+    column: str
+    check_name: str
+    values: tuple[str, ...] = ()
+
+    def failing(self) -> Column:
+        """True for a row that fails the test."""
+        c = F.col(self.column)
+        if self.check_name == NOT_NULL:
+            return c.isNull()
+        if self.check_name == ACCEPTED_VALUES:
+            # NULL is not a failure of an accepted-values test.
+            return c.isNotNull() & ~c.isin(list(self.values))
+        raise ValueError(f"unknown check {self.check_name}")
+
+
+# The eight tests declared for the Silver and Gold tables.
+DECLARED_SUITE = (
+    *(Check(SILVER_TABLE, c, NOT_NULL) for c in SILVER_NOT_NULL),
+    Check(SILVER_TABLE, SEVERITY_COLUMN, ACCEPTED_VALUES, SEVERITIES),
+    *(Check(GOLD_TABLE, c, NOT_NULL) for c in GOLD_NOT_NULL),
+)
+
+
+def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Check] = DECLARED_SUITE) -> DataFrame:
+    """Run a suite of checks: ``table_name``, ``column_name``, ``check_name``, ``failures``, ``passed``.
+
+    Each table is scanned once: one aggregate counts the failing rows of all
+    its checks, and the counts are unpivoted into one row per check.
+    """
+    parts = []
+    for table, df in tables.items():
+        checks = [c for c in suite if c.table == table]
+        if not checks:
+            continue
+        wide = df.agg(*[F.count_if(c.failing()).alias(f"_f{i}") for i, c in enumerate(checks)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(c.table).alias("table_name"),
+                    F.lit(c.column).alias("column_name"),
+                    F.lit(c.check_name).alias("check_name"),
+                    F.col(f"_f{i}").cast("long").alias("failures"),
+                )
+                for i, c in enumerate(checks)
+            ]
         )
-    return wide.select(F.explode(F.array(*entries)).alias("t")).select("t.*")
+        parts.append(wide.select(F.inline(rows)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("passed", F.col("failures") == 0)
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
     """NULL count per column: ``table_name``, ``column_name``, ``null_count``."""
-    return _null_counts_row(df, table, cols).select(
-        "table_name", "column_name", F.col("failures").cast("long").alias("null_count")
-    )
+    report = run_checks({table: df}, [Check(table, c, NOT_NULL) for c in cols])
+    return report.select("table_name", "column_name", F.col("failures").alias("null_count"))
 
 
 def not_null_counts(silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -56,12 +98,8 @@ def not_null_counts(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
     """Distinct values outside ``values`` with their row counts; NULL is not a failure."""
-    c = F.col(col)
-    return (
-        df.where(c.isNotNull() & ~c.isin(list(values)))
-        .groupBy(c.alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
+    check = Check("", col, ACCEPTED_VALUES, tuple(values))
+    return df.where(check.failing()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def accepted_values_failures(silver: DataFrame, values: Sequence[str] = SEVERITIES) -> DataFrame:
@@ -69,23 +107,9 @@ def accepted_values_failures(silver: DataFrame, values: Sequence[str] = SEVERITI
     return check_accepted_values(silver, SEVERITY_COLUMN, values)
 
 
-def data_tests(silver: DataFrame, gold: DataFrame, values: Sequence[str] = SEVERITIES) -> DataFrame:
-    """The eight declared tests: failures per test and whether it passed."""
-    sev = F.col(SEVERITY_COLUMN)
-    silver_part = _null_counts_row(
-        silver,
-        SILVER_TABLE,
-        SILVER_NOT_NULL,
-        {f"{SEVERITY_COLUMN}__accepted_values": sev.isNotNull() & ~sev.isin(list(values))},
-    )
-    gold_part = _null_counts_row(gold, GOLD_TABLE, GOLD_NOT_NULL)
-    return silver_part.unionByName(gold_part).select(
-        "table_name",
-        "column_name",
-        "check_name",
-        F.col("failures").cast("long").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+def data_tests(silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """The eight declared tests on Silver and Gold: failures per test and whether it passed."""
+    return run_checks({SILVER_TABLE: silver, GOLD_TABLE: gold}, DECLARED_SUITE)
 
 
 def redelivery_report(bronze: DataFrame, content_col: str = "record_content") -> DataFrame:

@@ -95,12 +95,20 @@ def read_operational(wh: Warehouse) -> DataFrame:
     return wh.spark.read.parquet(wh.path(OPERATIONAL, OPERATIONAL_TABLE)).select(*OPERATIONAL_COLUMNS)
 
 
-def write_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Append operational rows to a database table over JDBC.
-
-    Without an ``id`` column the database's default assigns it. JDBC appends
-    are at-least-once under task retry.
+def write_jdbc(
+    rows: DataFrame, url: str, table: str, ingested_at: dt.datetime | None = None, properties: dict | None = None
+) -> None:
+    """Append readings to the operational table over JDBC, stamping their arrival time.
+
+    ``ingested_at`` defaults to the current UTC time; rows that already carry
+    one keep it. Without an ``id`` column the database's default assigns it.
+    JDBC appends are at-least-once under task retry.
     """
+    stamp = ntz_literal(ingested_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    if "ingested_at" in rows.columns:
+        rows = rows.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), stamp))
+    else:
+        rows = rows.withColumn("ingested_at", stamp)
     rows.write.mode("append").jdbc(url, table, properties=properties or {})
 
 

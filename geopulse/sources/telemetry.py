@@ -60,11 +60,16 @@ def _double_field(v: Column, name: str) -> Column:
     )
 
 
-def _timestamp_field(v: Column, name: str) -> Column:
+def _timestamp_field(v: Column, name: str, ts_format: str | None = None) -> Column:
     text = _string_field(v, name)
-    # try_cast straight to TIMESTAMP_NTZ: no session zone is involved, and an
-    # impossible date such as 2026-02-30 gives NULL.
-    return F.when(F.regexp_like(text, F.lit(_TIMESTAMP_TEXT)), text.try_cast("timestamp_ntz"))
+    if ts_format is None:
+        # try_cast straight to TIMESTAMP_NTZ: no session zone is involved, and
+        # an impossible date such as 2026-02-30 gives NULL.
+        return F.when(F.regexp_like(text, F.lit(_TIMESTAMP_TEXT)), text.try_cast("timestamp_ntz"))
+    # A custom pattern: try_to_timestamp decides whether the text matches,
+    # to_timestamp_ntz (evaluated only then) reads it without a zone.
+    fmt = F.lit(ts_format)
+    return F.when(F.try_to_timestamp(text, fmt).isNotNull(), F.to_timestamp_ntz(text, fmt))
 
 
 def _with_parsed(messages: DataFrame, value_col: str) -> DataFrame:
@@ -72,17 +77,26 @@ def _with_parsed(messages: DataFrame, value_col: str) -> DataFrame:
     return messages.withColumn(_TEXT, text).withColumn(_VALUE, F.try_parse_json(F.col(_TEXT)))
 
 
-def reading_fields(v: Column) -> list[Column]:
-    """Typed reading columns of a parsed message, under the table's names."""
+def reading_fields(v: Column, ts_format: str | None = None) -> list[Column]:
+    """Typed reading columns of a parsed message, under the table's names.
+
+    ``ts_format`` is a Spark datetime pattern for ``timestamp``; by default
+    ``yyyy-MM-dd``, ``T`` or a space, ``HH:mm:ss`` and 0 to 6 fraction digits.
+    """
     return [
         _string_field(v, "deviceId").alias("device_id"),
         _double_field(v, "latitude").alias("latitude"),
         _double_field(v, "longitude").alias("longitude"),
-        _timestamp_field(v, "timestamp").alias("event_timestamp"),
+        _timestamp_field(v, "timestamp", ts_format).alias("event_timestamp"),
     ]
 
 
-def read_telemetry(messages: DataFrame, value_col: str = "msg_value", keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
+def read_telemetry(
+    messages: DataFrame,
+    ts_format: str | None = None,
+    value_col: str = "msg_value",
+    keep: tuple[str, ...] = ("kafka_partition", "kafka_offset"),
+) -> DataFrame:
     """Accepted messages as typed readings, one row per message (repeats kept).
 
     ``timestamp`` must read ``yyyy-MM-dd``, ``T`` or a space, ``HH:mm:ss`` and
@@ -91,7 +105,7 @@ def read_telemetry(messages: DataFrame, value_col: str = "msg_value", keep: tupl
     """
     parsed = _with_parsed(messages, value_col)
     accepted = parsed.where(is_json_object(F.col(_TEXT), F.col(_VALUE)))
-    return accepted.select(*keep, *reading_fields(F.col(_VALUE)))
+    return accepted.select(*keep, *reading_fields(F.col(_VALUE), ts_format))
 
 
 def telemetry_rejects(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
@@ -101,11 +115,13 @@ def telemetry_rejects(messages: DataFrame, value_col: str = "msg_value") -> Data
     return rejected.select("kafka_partition", "kafka_offset", F.col(_TEXT).alias("raw_value"), "kafka_ts")
 
 
-def split_messages(messages: DataFrame, value_col: str = "msg_value") -> tuple[DataFrame, DataFrame]:
+def split_messages(
+    messages: DataFrame, ts_format: str | None = None, value_col: str = "msg_value"
+) -> tuple[DataFrame, DataFrame]:
     """(accepted readings with broker metadata, rejects) from one parse of the messages."""
     parsed = _with_parsed(messages, value_col)
     ok = is_json_object(F.col(_TEXT), F.col(_VALUE))
-    accepted = parsed.where(ok).select("kafka_partition", "kafka_offset", "kafka_ts", *reading_fields(F.col(_VALUE)))
+    accepted = parsed.where(ok).select("kafka_partition", "kafka_offset", "kafka_ts", *reading_fields(F.col(_VALUE), ts_format))
     rejected = parsed.where(~ok).select("kafka_partition", "kafka_offset", F.col(_TEXT).alias("raw_value"), "kafka_ts")
     return accepted, rejected
 

@@ -111,6 +111,16 @@ class Warehouse:
         )
 
 
+def read_layer(spark: SparkSession, root: str, layer: str | None, name: str) -> DataFrame:
+    """Scan a Bronze, Silver or Gold table of the warehouse at ``root`` by layer and name."""
+    return Warehouse(spark, root).read(layer, name)
+
+
+def materialize(df: DataFrame, root: str, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a whole table of the warehouse at ``root`` with ``df``; return the stored rows."""
+    return Warehouse(df.sparkSession, root).overwrite(df, layer, name, partition_by)
+
+
 def source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

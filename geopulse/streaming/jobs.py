@@ -25,12 +25,13 @@ def checkpoint_path(wh: Warehouse, stream_name: str) -> str:
     return f"{wh.root}/_checkpoints/{stream_name}"
 
 
-def start_bronze_stream(
-    wh: Warehouse,
+def stream_bronze(
     records: DataFrame,
-    stream_name: str = "bronze",
+    wh: Warehouse,
+    checkpoint: str | None = None,
     trigger: str | None = BRONZE_TRIGGER,
     available_now: bool = False,
+    stream_name: str = "bronze",
 ) -> StreamingQuery:
     """Append change records to Bronze continuously, resuming from stored offsets.
 
@@ -42,18 +43,21 @@ def start_bronze_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         bronze_io.write_load(wh, bronze_io.bronze_rows(batch), _load_id(stream_name, batch_id))
 
-    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path(wh, stream_name))
+    writer = records.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
-def start_silver_stream(
-    wh: Warehouse,
+def stream_silver(
     bronze_rows: DataFrame,
-    stream_name: str = "silver",
-    refresh_gold: bool = False,
-    available_now: bool = False,
+    wh: Warehouse,
+    checkpoint: str | None = None,
     trigger: str | None = None,
+    available_now: bool = False,
+    refresh_gold: bool = False,
+    stream_name: str = "silver",
 ) -> StreamingQuery:
     """Keep Silver (and optionally Gold) current from a stream of Bronze rows.
 
@@ -69,7 +73,9 @@ def start_silver_stream(
         if refresh_gold:
             layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), batch_id)
 
-    writer = bronze_rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path(wh, stream_name))
+    writer = bronze_rows.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:
@@ -77,12 +83,24 @@ def start_silver_stream(
     return writer.start()
 
 
-def start_operational_stream(
+def refresh_layers(
+    bronze_rows: DataFrame,
     wh: Warehouse,
-    messages: DataFrame,
-    stream_name: str = "telemetry",
+    checkpoint: str | None = None,
+    trigger: str | None = None,
     available_now: bool = False,
+) -> StreamingQuery:
+    """Keep Silver and Gold equal to a full rebuild over the Bronze rows a stream has consumed."""
+    return stream_silver(bronze_rows, wh, checkpoint, trigger, available_now, refresh_gold=True, stream_name="layers")
+
+
+def stream_operational(
+    messages: DataFrame,
+    wh: Warehouse,
+    checkpoint: str | None = None,
     trigger: str | None = None,
+    available_now: bool = False,
+    stream_name: str = "telemetry",
 ) -> StreamingQuery:
     """Land telemetry messages in the operational table; quarantine non-objects.
 
@@ -95,7 +113,9 @@ def start_operational_stream(
         landed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         ingest.load_operational(wh, batch, _load_id(stream_name, batch_id), landed_at)
 
-    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path(wh, stream_name))
+    writer = messages.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger:
@@ -120,7 +140,7 @@ def bronze_ingest_stream(spark: SparkSession, tables_dir: str, warehouse: Wareho
     """Stream the change topic into Bronze (10 s trigger) until it is consumed; return Bronze."""
     wh = warehouse or Warehouse.fresh(spark, "bronze-stream")
     records = table_stream(spark, tables_dir, ingest.CHANGES_SOURCE)
-    _run_to_end(start_bronze_stream(wh, records))
+    _run_to_end(stream_bronze(records, wh))
     return bronze_io.read_bronze(wh)
 
 
@@ -128,7 +148,7 @@ def cdc_stream_to_silver(spark: SparkSession, tables_dir: str, warehouse: Wareho
     """Stream the change topic straight into Silver; return Silver once the topic is consumed."""
     wh = warehouse or Warehouse.fresh(spark, "cdc-silver")
     records = table_stream(spark, tables_dir, ingest.CHANGES_SOURCE)
-    _run_to_end(start_silver_stream(wh, bronze_io.bronze_rows(records), "cdc-silver", available_now=True))
+    _run_to_end(stream_silver(bronze_io.bronze_rows(records), wh, available_now=True, stream_name="cdc-silver"))
     return layers.stored_silver(wh)
 
 
@@ -136,7 +156,7 @@ def layers_stream_refresh(spark: SparkSession, tables_dir: str, warehouse: Wareh
     """Stream Bronze and keep Silver and Gold current; return Gold once Bronze is consumed."""
     wh = warehouse or Warehouse.fresh(spark, "layers-stream")
     rows = table_stream(spark, tables_dir, layers.BRONZE_SOURCE)
-    _run_to_end(start_silver_stream(wh, rows, "layers", refresh_gold=True, available_now=True))
+    _run_to_end(refresh_layers(rows, wh, available_now=True))
     return layers.stored_gold(wh)
 
 
@@ -144,7 +164,7 @@ def telemetry_to_operational(spark: SparkSession, tables_dir: str, warehouse: Wa
     """Stream the telemetry topic into the operational table; return the table once consumed."""
     wh = warehouse or Warehouse.fresh(spark, "telemetry-stream")
     msgs = table_stream(spark, tables_dir, ingest.MESSAGES_SOURCE)
-    _run_to_end(start_operational_stream(wh, msgs, available_now=True))
+    _run_to_end(stream_operational(msgs, wh, available_now=True))
     return ingest.read_operational(wh)
 
 

@@ -37,7 +37,7 @@ def test_layers_stream_equals_rebuild_after_each_batch_and_restart(spark, scratc
     for i, chunk in enumerate(chunks):
         chunk.write.mode("append").parquet(src)
         if query is None:
-            query = jobs.start_silver_stream(wh, folder_stream(spark, src, schema), "layers", refresh_gold=True, trigger="1 second")
+            query = jobs.refresh_layers(folder_stream(spark, src, schema), wh, trigger="1 second")
         query.processAllAvailable()
         consumed = chunk if consumed is None else consumed.unionByName(chunk)
         expected_silver = silver.silver_events(consumed)
@@ -68,7 +68,7 @@ def test_bronze_stream_is_exactly_once_across_restarts(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     for chunk in chunks:
         chunk.write.mode("append").parquet(src)
-        q = jobs.start_bronze_stream(wh, folder_stream(spark, src, schema, max_files_per_trigger=1), available_now=True)
+        q = jobs.stream_bronze(folder_stream(spark, src, schema, max_files_per_trigger=1), wh, available_now=True)
         q.awaitTermination()
     expected = bronze_io.bronze_rows(spark.read.parquet(os.path.join(data_dir("sf0.01"), "cdc_topic.parquet")))
     assert _same(bronze_io.read_bronze(wh), expected)
@@ -89,7 +89,7 @@ def test_telemetry_stream_lands_every_accepted_message(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     for chunk in chunks:
         chunk.write.mode("append").parquet(src)
-        q = jobs.start_operational_stream(wh, folder_stream(spark, src, schema), available_now=True)
+        q = jobs.stream_operational(folder_stream(spark, src, schema), wh, available_now=True)
         q.awaitTermination()
     table = ingest.read_operational(wh)
     accepted = ingest.read_telemetry(spark, data_dir("sf0.01"))
