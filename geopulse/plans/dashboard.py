@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from geopulse.operators import reports, silver
 from geopulse.operators.selection import Selection
 from geopulse.plans import fleet, layers
-from geopulse.sources.warehouse import Warehouse
+from geopulse.sources.warehouse import GOLD, GOLD_TABLE, Warehouse
 
 
 def dashboard_reports(silver_rows: DataFrame, gold_rows: DataFrame, selection: Selection, as_of: dt.datetime) -> dict[str, DataFrame]:
@@ -55,9 +55,15 @@ def refresh_dashboard(silver_rows: DataFrame, gold_rows: DataFrame, selection: S
 
 
 def dashboard_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rebuild the layers from Bronze, then run the dashboard for the field team's review week."""
+    """Run the dashboard for the field team's review week on the warehouse's Silver and Gold.
+
+    A warehouse that has no Gold yet (such as a fresh one) is first built
+    from Bronze; one that has them (kept current by the layers stream) is
+    only read.
+    """
     wh = warehouse or Warehouse.fresh(spark, "dashboard")
-    layers.refresh_all(wh, layers.bronze(spark, tables_dir))
+    if not wh.exists(GOLD, GOLD_TABLE):
+        layers.refresh_all(wh, layers.bronze(spark, tables_dir))
     selection = Selection(fleet.watchlist(spark, tables_dir, fleet.FIELD_TEAM), *fleet.REVIEW_WEEK)
     silver_rows = layers.stored_silver(wh).select(*silver.SILVER_COLUMNS)
     return refresh_dashboard(silver_rows, layers.stored_gold(wh), selection, fleet.LIVE_AS_OF)
