@@ -9,7 +9,7 @@ from geopulse.plans import fleet, ingest, layers
 from geopulse.streaming import jobs as streams
 from tests.compare import duck, same_rows
 
-# job, reference statement, whether row order is part of the result
+# job, DuckDB statement, whether row order is part of the result
 CASES = {
     "flatten_changes": (layers.flatten_changes, sql.FLATTEN_CHANGES, False),
     "drop_deletes": (layers.drop_deletes, sql.DROP_DELETES, False),
