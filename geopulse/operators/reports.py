@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from geopulse.functions.labels import status_label
 from geopulse.functions.numeric import ratio_round_half_away
@@ -238,10 +239,32 @@ LATEST_COLUMNS = (
 )
 
 
+def newest_days_bound(rows: DataFrame, n: int, day_col: str = "event_date") -> Column:
+    """The oldest day needed to hold the ``n`` newest rows, as a scalar subquery.
+
+    Per-day row counts are summed from the newest day back; the bound is the
+    first day at which the newer days hold fewer than ``n`` rows. Rows newer
+    than any row of an older day all live in newer days, so the ``n`` newest
+    rows (ties included) lie on or after the bound. On a table partitioned by
+    day the bound prunes every older partition at run time.
+    """
+    per_day = rows.groupBy(day_col).agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.orderBy(F.col(day_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(newer), F.lit(0))
+    return per_day.withColumn("_before", before).where(F.col("_before") < F.lit(n)).agg(F.min(day_col)).scalar()
+
+
 def latest_events(silver: DataFrame, selection: Selection = ALL, n: int = LATEST_N) -> DataFrame:
-    """The ``n`` newest Silver readings, with a full tie-break so the result is deterministic."""
+    """The ``n`` newest Silver readings, with a full tie-break so the result is deterministic.
+
+    When the input carries its ``event_date`` partition column (the stored
+    Silver table), only the newest days needed are read.
+    """
+    rows = select_silver(silver, selection)
+    if "event_date" in rows.columns:
+        rows = rows.where(F.col("event_date") >= newest_days_bound(rows, n))
     return (
-        select_silver(silver, selection)
+        rows
         .orderBy(
             F.col("event_timestamp").desc(),
             F.col("device_id").asc(),

@@ -6,6 +6,9 @@ import datetime as dt
 
 from geopulse.operators import reports
 from geopulse.operators.selection import Selection
+from geopulse.plans import layers
+from geopulse.sources.warehouse import SILVER, SILVER_TABLE, Warehouse
+from tests.conftest import data_dir
 
 GOLD_SCHEMA = (
     "device_id string, event_date date, reading_count long, avg_latitude double, avg_longitude double, "
@@ -98,3 +101,14 @@ def test_status_labels(spark):
     df = spark.createDataFrame([("on_time",), ("delayed",), ("invalid_location",), ("weird",), (None,)], "data_quality_severity string")
     labels = [r.status for r in reports.with_status_label(df).collect()]
     assert labels == ["🟢 On-time", "🟡 Delayed", "🔴 Invalid", "⚪ Unknown", "⚪ Unknown"]
+
+
+def test_latest_events_on_stored_silver_reads_newest_days_only(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    computed = layers.silver_of(spark, data_dir("sf0.01"))
+    layers.store_silver(wh, computed)
+    stored = wh.read(SILVER, SILVER_TABLE)
+    for n in (1, 300, 5000, 10**6):
+        assert reports.latest_events(stored, n=n).collect() == reports.latest_events(computed, n=n).collect()
+    plan = reports.latest_events(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan and "Subquery" in plan
