@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from geopulse.plans import dashboard, exports, fleet, ingest, layers
+from geopulse.session import configured
 from geopulse.sources.warehouse import Warehouse
 from geopulse.streaming import jobs as streams
 
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job or missing tables folder: {args.job}")
-    spark = SparkSession.builder.appName(f"geopulse-{args.job}").getOrCreate()
+    spark = configured(SparkSession.builder.appName(f"geopulse-{args.job}"))
     fn = jobs[args.job]
     kwargs = {}
     if args.warehouse and "warehouse" in inspect.signature(fn).parameters:

@@ -42,3 +42,20 @@ def test_top_k_uses_take_ordered(spark):
     assert "TakeOrderedAndProject" in plan
     plan = _plan(reports.latest_events(silver.silver_events(layers.bronze(spark, data_dir("sf0.01")))))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_recommended_settings_keep_launch_values(spark):
+    from geopulse.session import RECOMMENDED, apply_recommended
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    old = {k: spark.conf.get(k, None) for k in RECOMMENDED}
+    try:
+        apply_recommended(spark)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        # Given at launch by the test session, so kept.
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    finally:
+        for k, v in old.items():
+            if v is not None:
+                spark.conf.set(k, v)
