@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from geopulse.functions.labels import status_label
 from geopulse.functions.numeric import ratio_round_half_away
-from geopulse.functions.time import ntz_literal
+from geopulse.functions.time import epoch_micros, ntz_literal
 from geopulse.operators.selection import ALL, Selection, filter_devices, select_gold, select_silver
 
 LIVE_WINDOW_MINUTES = 5
@@ -312,3 +312,23 @@ def lag_profile(silver: DataFrame, selection: Selection = ALL) -> DataFrame:
     counts.append(F.count_if(lag.isNull()).alias("unknown_lag"))
     rows = select_silver(silver, selection)
     return rows.groupBy(F.col("event_timestamp").cast("date").alias("event_date")).agg(*counts).orderBy("event_date")
+
+
+SILENCE_MINUTES = 60
+
+
+def silent_devices(gold: DataFrame, as_of: dt.datetime, minutes: int = SILENCE_MINUTES, selection: Selection = ALL) -> DataFrame:
+    """Devices whose latest reading is at least ``minutes`` whole minutes before ``as_of``.
+
+    ``last_seen`` is the device's latest ``last_reading_at``; ``silent_minutes``
+    the whole minutes from it to ``as_of`` (a device that reported after
+    ``as_of`` is never silent). Longest silent first, ties by device_id.
+    """
+    per_device = select_gold(gold, selection).groupBy("device_id").agg(F.max("last_reading_at").alias("last_seen"))
+    gap_us = epoch_micros(ntz_literal(as_of)) - epoch_micros(F.col("last_seen"))
+    silent = F.floor(gap_us / F.lit(60_000_000)).cast("long")
+    return (
+        per_device.withColumn("silent_minutes", silent)
+        .where(F.col("silent_minutes") >= F.lit(minutes))
+        .orderBy(F.col("silent_minutes").desc(), F.col("device_id").asc())
+    )

@@ -368,3 +368,9 @@ FROM l
 """
 
 REPLICA_GOLD = gold_from(_REPLICA_SILVER)
+
+SILENT_DEVICES = f"""{_gold_where()},
+d AS (SELECT device_id, max(last_reading_at) AS last_seen FROM sel GROUP BY device_id),
+m AS (SELECT device_id, last_seen,
+        CAST(floor((epoch_us(TIMESTAMP '2026-03-29 12:00:00') - epoch_us(last_seen)) / 60000000.0) AS BIGINT) AS silent_minutes FROM d)
+SELECT device_id, last_seen, silent_minutes FROM m WHERE silent_minutes >= 60 ORDER BY silent_minutes DESC, device_id"""

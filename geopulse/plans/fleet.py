@@ -141,3 +141,8 @@ def watchlist_live_count(spark: SparkSession, tables_dir: str, as_of: dt.datetim
 def lag_profile(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
     """Readings per event day in ingestion-lag bands."""
     return reports.lag_profile(silver_of(spark, tables_dir), selection)
+
+
+def silent_devices(spark: SparkSession, tables_dir: str, as_of: dt.datetime = LIVE_AS_OF) -> DataFrame:
+    """Devices silent for at least an hour before the live-check instant."""
+    return reports.silent_devices(gold_of(spark, tables_dir), as_of)

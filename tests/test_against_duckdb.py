@@ -57,6 +57,7 @@ CASES = {
     "lag_profile": (fleet.lag_profile, sql.LAG_PROFILE, True),
     "redelivery_report": (layers.redelivery_report, sql.REDELIVERY_REPORT, False),
     "replica_gold": (ingest.replica_gold, sql.REPLICA_GOLD, False),
+    "silent_devices": (fleet.silent_devices, sql.SILENT_DEVICES, True),
 }
 
 
