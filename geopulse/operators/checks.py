@@ -112,15 +112,19 @@ def data_tests(silver: DataFrame, gold: DataFrame) -> DataFrame:
     return run_checks({SILVER_TABLE: silver, GOLD_TABLE: gold}, DECLARED_SUITE)
 
 
-def redelivery_report(bronze: DataFrame, content_col: str = "record_content") -> DataFrame:
+def redelivery_report(bronze: DataFrame, content_col: str = "record_content", root: str = "$.payload") -> DataFrame:
     """Change records whose exact content arrived at more than one broker position.
 
     Silver counts every copy, so this shows how much of it is redelivery.
     Content is compared through its SHA-256 digest; rows repeated at the same
-    (topic, partition, offset) are one delivery. Both aggregations are
-    partial-then-final, so even a content repeated millions of times (an
-    empty ``{}`` record) adds one partial row per map task.
+    (topic, partition, offset) are one delivery. The map stage reduces each
+    row to its digest, position, arrival time and the envelope's id and
+    operation, so the shuffles carry those few columns, never the envelope
+    text. Both aggregations are partial-then-final, so even a content
+    repeated millions of times (an empty ``{}`` record) adds one partial row
+    per map task.
     """
+    env = F.try_parse_json(F.col(content_col))
     deliveries = (
         bronze.where(F.col(content_col).isNotNull())
         .select(
@@ -129,22 +133,27 @@ def redelivery_report(bronze: DataFrame, content_col: str = "record_content") ->
             "kafka_partition",
             "kafka_offset",
             "create_time",
-            F.col(content_col),
+            F.variant_get(env, f"{root}.after.id", "bigint").alias("event_id"),
+            F.variant_get(env, f"{root}.op", "string").alias("cdc_operation"),
         )
         .groupBy("content_sha256", "topic", "kafka_partition", "kafka_offset")
-        .agg(F.min("create_time").alias("create_time"), F.first(content_col).alias("_content"))
+        .agg(
+            F.min("create_time").alias("create_time"),
+            F.first("event_id").alias("event_id"),
+            F.first("cdc_operation").alias("cdc_operation"),
+        )
     )
     per_content = deliveries.groupBy("content_sha256").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("create_time").alias("first_seen"),
         F.max("create_time").alias("last_seen"),
-        F.first("_content").alias("_content"),
+        F.first("event_id").alias("event_id"),
+        F.first("cdc_operation").alias("cdc_operation"),
     )
-    env = F.try_parse_json(F.col("_content"))
     return per_content.where(F.col("copies") > 1).select(
         "content_sha256",
-        F.variant_get(env, "$.payload.after.id", "bigint").alias("event_id"),
-        F.variant_get(env, "$.payload.op", "string").alias("cdc_operation"),
+        "event_id",
+        "cdc_operation",
         F.col("copies").cast("long").alias("copies"),
         "first_seen",
         "last_seen",
