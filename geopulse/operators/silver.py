@@ -44,7 +44,6 @@ FLAT_COLUMNS = (
 SILVER_COLUMNS = FLAT_COLUMNS + ("ingestion_lag_seconds", "data_quality_severity")
 
 
-
 def _parsed(content: Column) -> Column:
     # try_parse_json: text that is not JSON at all has no after image and is
     # dropped like an empty record instead of failing the whole run.
