@@ -73,6 +73,9 @@ def export_csv(df: DataFrame, path: str, ts_format: str = SPACE_MILLIS, header:
         .option("emptyValue", '""')
         .option("quoteAll", "false")
         .option("escape", '"')
+        # The writer trims surrounding spaces by default; ids must keep them.
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -94,6 +97,8 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", "true")
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
         .csv(path)
     )

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from geopulse.plans import exports
+from geopulse.plans.layers import gold_of
 from geopulse.sources import export
 from geopulse.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -20,6 +23,8 @@ def test_round_trip_of_awkward_values(spark, scratch_dir):
             ("line\nbreak", None, None, dt.datetime(2026, 3, 5), dt.date(2026, 3, 6)),
             ("", 3, -1.0, None, None),
             (None, 4, 1e20, None, None),
+            (" padded ", 5, 1.5, None, None),
+            ("tab\tend\t", 6, 2.5, None, None),
         ],
         "device_id string, n long, x double, ts timestamp_ntz, d date",
     )
@@ -31,16 +36,16 @@ def test_round_trip_of_awkward_values(spark, scratch_dir):
     assert back["2"].DEVICE_ID == 'say "hi"' and float(back["2"].X) == 12345678.5
     assert back["3"].DEVICE_ID == "" and back["4"].DEVICE_ID is None
     assert float(back["4"].X) == 1e20 and "E" not in back["4"].X.upper()
+    assert back["5"].DEVICE_ID == " padded " and back["6"].DEVICE_ID == "tab\tend\t"
     assert [r.DEVICE_ID for r in export.read_csv_text(spark, path).where("N is null").collect()] == ["line\nbreak"]
 
 
-def test_gold_export_matches_gold(spark, scratch_dir):
-    tables = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_gold_export_matches_gold(spark, scratch_dir, folder):
+    tables = data_dir(folder)
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     text = exports.gold_csv_export(spark, tables, wh)
     assert text.columns[0] == "DEVICE_ID" and len(text.columns) == 17
-    from geopulse.plans.layers import gold_of
-
     g = {(r.device_id, r.event_date.isoformat()): r for r in gold_of(spark, tables).collect()}
     rows = text.collect()
     assert len(rows) == len(g)
