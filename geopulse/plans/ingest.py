@@ -169,7 +169,7 @@ def apply_to_replica(wh: Warehouse, records: DataFrame) -> DataFrame:
     else:
         merged = changes
     merged = merged.checkpoint()
-    wh.overwrite_partitions(merged.repartition(ID_BLOCK), REPLICA, REPLICA_TABLE, (ID_BLOCK,))
+    wh.overwrite_partitions(merged.hint("rebalance", ID_BLOCK), REPLICA, REPLICA_TABLE, (ID_BLOCK,))
     return cdc.visible_replica(wh.read(REPLICA, REPLICA_TABLE))
 
 

@@ -75,9 +75,11 @@ def stored_silver(wh: Warehouse) -> DataFrame:
 
 
 def _gold_for_write(gold_rows: DataFrame) -> DataFrame:
-    # Gold is small next to Silver; one shuffle by day gives one file per day,
-    # sorted by device so device filters can skip row groups.
-    return gold_rows.repartition("event_date").sortWithinPartitions("device_id")
+    # Gold is small next to Silver. A rebalance by day gives few files per
+    # day; adaptive execution splits a day that is much larger than the
+    # advisory partition size, so no single task writes a hot day alone.
+    # Rows are sorted by device so device filters can skip row groups.
+    return gold_rows.hint("rebalance", "event_date").sortWithinPartitions("event_date", "device_id")
 
 
 def store_gold(wh: Warehouse, gold_rows: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def advance_gold(wh: Warehouse, new_silver: DataFrame, batch: int) -> None:
         parts = fresh
     # Checkpoint: the state days are rewritten from rows read out of them.
     merged = gold.merge_partials(parts).withColumn(APPLIED_COLUMN, F.lit(batch).cast("long")).checkpoint()
-    wh.overwrite_partitions(merged.repartition("event_date"), SILVER, GOLD_STATE_TABLE, ("event_date",))
+    wh.overwrite_partitions(merged.hint("rebalance", "event_date"), SILVER, GOLD_STATE_TABLE, ("event_date",))
     finalized = gold.finalize_partials(merged).select(*gold.GOLD_COLUMNS)
     wh.overwrite_partitions(_gold_for_write(finalized), GOLD, GOLD_TABLE, ("event_date",))
 
