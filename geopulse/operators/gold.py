@@ -50,8 +50,12 @@ PARTIAL_COLUMNS = (
     "reading_count",
     "lat_sum",
     "lat_n",
+    "lat_exact_sum",
+    "lat_exact_n",
     "lon_sum",
     "lon_n",
+    "lon_exact_sum",
+    "lon_exact_n",
     "min_latitude",
     "max_latitude",
     "min_longitude",
@@ -67,12 +71,23 @@ PARTIAL_COLUMNS = (
 )
 
 
+# Coordinates are summed exactly as decimals: each double converts through its
+# shortest decimal text (8.202111 is exactly 8.202111), so the mean, and its
+# rounding at a midpoint, does not depend on the order of additions.
+EXACT_COORDINATE = "decimal(38,18)"
+
+
+def _exact(c: Column) -> Column:
+    return c.try_cast(EXACT_COORDINATE)
+
+
 def daily_partials(silver: DataFrame) -> DataFrame:
     """Unrounded, mergeable aggregates per device and day: counts, sums, extremes.
 
     Merging two sets of partials (``merge_partials``) and finalizing gives the
-    same Gold as aggregating all their readings at once, up to the order of
-    floating-point additions in the coordinate sums.
+    same Gold as aggregating all their readings at once. Coordinate sums are
+    kept twice: exactly, as decimals, and as doubles for the rare value
+    beyond the decimal range.
     """
     sev = F.col("data_quality_severity")
     lag = F.col("ingestion_lag_seconds")
@@ -80,8 +95,12 @@ def daily_partials(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reading_count"),
         F.sum("latitude").alias("lat_sum"),
         F.count("latitude").alias("lat_n"),
+        F.sum(_exact(F.col("latitude"))).alias("lat_exact_sum"),
+        F.count(_exact(F.col("latitude"))).alias("lat_exact_n"),
         F.sum("longitude").alias("lon_sum"),
         F.count("longitude").alias("lon_n"),
+        F.sum(_exact(F.col("longitude"))).alias("lon_exact_sum"),
+        F.count(_exact(F.col("longitude"))).alias("lon_exact_n"),
         F.min("latitude").alias("min_latitude"),
         F.max("latitude").alias("max_latitude"),
         F.min("longitude").alias("min_longitude"),
@@ -99,7 +118,8 @@ def daily_partials(silver: DataFrame) -> DataFrame:
 
 def merge_partials(partials: DataFrame) -> DataFrame:
     """Combine several partial rows of the same device and day into one."""
-    summed = ("reading_count", "lat_sum", "lat_n", "lon_sum", "lon_n", "lag_sum", "lag_n",
+    summed = ("reading_count", "lat_sum", "lat_n", "lat_exact_sum", "lat_exact_n", "lon_sum", "lon_n",
+              "lon_exact_sum", "lon_exact_n", "lag_sum", "lag_n",
               "on_time_readings", "delayed_readings", "invalid_location_readings")
     lows = ("min_latitude", "min_longitude", "first_reading_at")
     highs = ("max_latitude", "max_longitude", "last_reading_at", "max_ingestion_lag_seconds")
@@ -107,17 +127,27 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     merged = partials.groupBy("device_id", "event_date").agg(*[aggs[c].alias(c) for c in PARTIAL_COLUMNS[2:]])
     return merged.select(
         *[F.col(c).cast("long").alias(c) if c in summed and not c.endswith("_sum") else F.col(c) for c in PARTIAL_COLUMNS]
+    ).withColumn("lat_exact_sum", F.col("lat_exact_sum").cast(EXACT_COORDINATE)).withColumn(
+        "lon_exact_sum", F.col("lon_exact_sum").cast(EXACT_COORDINATE)
     )
 
 
+def _mean_6dp(prefix: str) -> Column:
+    """Mean coordinate rounded to 6 decimals: exact when every value fitted the decimal sum."""
+    exact_ok = F.col(f"{prefix}_exact_n") == F.col(f"{prefix}_n")
+    exact = F.round(F.col(f"{prefix}_exact_sum") / F.col(f"{prefix}_n"), 6).cast("double")
+    approx = F.round(F.col(f"{prefix}_sum") / F.col(f"{prefix}_n"), 6)
+    return F.when(exact_ok, exact).otherwise(approx)
+
+
 def finalize_partials(partials: DataFrame) -> DataFrame:
     """Gold rows from (merged) partials: means and shares are computed and rounded here, once."""
     return partials.select(
         "device_id",
         "event_date",
         "reading_count",
-        F.round(F.col("lat_sum") / F.col("lat_n"), 6).alias("avg_latitude"),
-        F.round(F.col("lon_sum") / F.col("lon_n"), 6).alias("avg_longitude"),
+        _mean_6dp("lat").alias("avg_latitude"),
+        _mean_6dp("lon").alias("avg_longitude"),
         "min_latitude",
         "max_latitude",
         "min_longitude",

@@ -21,7 +21,7 @@ from geopulse.operators.selection import checked_broadcast
 from geopulse.plans.layers import refresh_all
 from geopulse.sources import bronze as bronze_io
 from geopulse.sources import telemetry
-from geopulse.sources.warehouse import Warehouse, ensure_checkpoint_dir, source_table
+from geopulse.sources.warehouse import Warehouse, ensure_checkpoint_dir, source_table, spread_small_scan
 
 MESSAGES_SOURCE = "iot_messages"
 CHANGES_SOURCE = "cdc_topic"
@@ -48,7 +48,13 @@ NEW_SNAPSHOT = dt.datetime(2026, 3, 29)
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return source_table(spark, tables_dir, MESSAGES_SOURCE)
+    """The telemetry topic's records, spread over all task slots if the table is small."""
+    return spread_small_scan(source_table(spark, tables_dir, MESSAGES_SOURCE))
+
+
+def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change topic's records, spread over all task slots if the table is small."""
+    return spread_small_scan(source_table(spark, tables_dir, CHANGES_SOURCE))
 
 
 def read_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +129,7 @@ def operational_batch_load(spark: SparkSession, tables_dir: str, warehouse: Ware
 def bronze_ingest(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append every change record to Bronze, untouched; return the appended rows."""
     wh = warehouse or Warehouse.fresh(spark, "bronze")
-    return bronze_io.ingest_bronze(wh, source_table(spark, tables_dir, CHANGES_SOURCE))
+    return bronze_io.ingest_bronze(wh, change_records(spark, tables_dir))
 
 
 def operational_snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -177,7 +183,7 @@ def replica_apply_changes(spark: SparkSession, tables_dir: str, warehouse: Wareh
     """Fold the whole change topic into a current-state replica of the operational table."""
     ensure_checkpoint_dir(spark)
     wh = warehouse or Warehouse.fresh(spark, "replica")
-    return apply_to_replica(wh, source_table(spark, tables_dir, CHANGES_SOURCE))
+    return apply_to_replica(wh, change_records(spark, tables_dir))
 
 
 def insert_records(rows: DataFrame) -> DataFrame:

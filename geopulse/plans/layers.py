@@ -16,6 +16,7 @@ from geopulse.sources.warehouse import (
     Warehouse,
     ensure_checkpoint_dir,
     source_table,
+    spread_small_scan,
 )
 
 BRONZE_SOURCE = "raw_iot_events"
@@ -34,8 +35,8 @@ BACKFILL_END = dt.date(2026, 3, 15)
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Bronze landing table of the change topic."""
-    return source_table(spark, tables_dir, BRONZE_SOURCE)
+    """The Bronze landing table of the change topic, spread over all task slots if it is small."""
+    return spread_small_scan(source_table(spark, tables_dir, BRONZE_SOURCE))
 
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:

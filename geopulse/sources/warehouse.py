@@ -124,3 +124,18 @@ def materialize(df: DataFrame, root: str, layer: str | None, name: str, partitio
 def source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than task slots across all slots.
+
+    Parquet splits at row groups, so a small table written as one row group is
+    read by one task however many cores there are, and the JSON parse that
+    follows would run single-threaded. Such a scan is round-robin
+    repartitioned first. A large table already has far more splits than
+    slots and is returned unchanged, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
