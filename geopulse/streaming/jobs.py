@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geopulse.operators import silver
 from geopulse.plans import ingest, layers
 from geopulse.sources import bronze as bronze_io
-from geopulse.sources.warehouse import Warehouse, spread_small_scan
+from geopulse.sources.warehouse import Warehouse
 from geopulse.streaming.sources import table_stream
 
 BRONZE_TRIGGER = "10 seconds"
@@ -61,8 +61,7 @@ def stream_silver(
 ) -> StreamingQuery:
     """Keep Silver (and optionally Gold) current from a stream of Bronze rows.
 
-    A micro-batch with fewer partitions than task slots is spread before the
-    parse. Each micro-batch writes its Silver rows as one load (replacing only that
+    Each micro-batch writes its Silver rows as one load (replacing only that
     load's partitions); with ``refresh_gold`` the batch's rows are then folded
     into Gold through the partial-aggregate state, rewriting only the days
     the batch touches. After each batch both tables equal a full rebuild
@@ -70,7 +69,7 @@ def stream_silver(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = silver.silver_events(spread_small_scan(batch))
+        rows = silver.silver_events(batch)
         written = layers.store_silver(wh, rows, _load_id(stream_name, batch_id), replace=False)
         if refresh_gold:
             layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), batch_id)
@@ -113,7 +112,7 @@ def stream_operational(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         landed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        ingest.load_operational(wh, spread_small_scan(batch), _load_id(stream_name, batch_id), landed_at)
+        ingest.load_operational(wh, batch, _load_id(stream_name, batch_id), landed_at)
 
     writer = messages.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)

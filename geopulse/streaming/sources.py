@@ -29,10 +29,19 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return reader.parquet(folder)
 
 
-def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None, **options) -> DataFrame:
+def kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    **options,
+) -> DataFrame:
     """Stream a Kafka topic as broker records (``msg_key``, ``msg_value``, partition, offset, ``kafka_ts``).
 
-    Needs the Spark Kafka connector on the classpath.
+    ``min_partitions`` splits the offset ranges of a micro-batch into at least
+    that many tasks, so the JSON parse uses every executor core even when
+    the topic has fewer partitions. Needs the Spark Kafka connector.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -42,6 +51,8 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, max_of
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     for k, v in options.items():
         reader = reader.option(k, v)
     return kafka_records(reader.load())
