@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from pyspark.sql import functions as F
 
@@ -80,3 +84,31 @@ def test_replica_is_idempotent_under_replay(spark):
     # Replaying only an older slice changes nothing either.
     part = ingest.apply_to_replica(wh, records.where("kafka_partition = 0")).collect()
     assert sorted(part) == sorted(first)
+
+
+_IDS = st.integers(min_value=1, max_value=40)
+_ROW = st.tuples(
+    st.sampled_from(["a", "b", None]),
+    st.sampled_from([Decimal("1.5"), Decimal("2.000001"), None]),
+    st.sampled_from([Decimal("-3"), None]),
+    st.sampled_from([T, None]),
+    st.sampled_from([T, T + dt.timedelta(microseconds=1), None]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.dictionaries(_IDS, _ROW, max_size=25), st.dictionaries(_IDS, _ROW, max_size=25))
+def test_ops_match_a_brute_force_diff(spark, old_rows, new_rows):
+    # Made-up snapshots: ids, devices and coordinates are random test values.
+    old = _rows(spark, [(k, *v) for k, v in old_rows.items()])
+    new = _rows(spark, [(k, *v) for k, v in new_rows.items()])
+    expected = {}
+    for k in set(old_rows) | set(new_rows):
+        if k not in old_rows:
+            expected[k] = "c"
+        elif k not in new_rows:
+            expected[k] = "d"
+        elif old_rows[k] != new_rows[k]:
+            expected[k] = "u"
+    got = {r.id: r.op for r in cdc.capture_changes(old, new, CAPTURED).collect()}
+    assert got == expected

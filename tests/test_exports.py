@@ -8,7 +8,8 @@ import os
 import pytest
 
 from geopulse.plans import exports
-from geopulse.plans.layers import gold_of
+from geopulse.operators import reports
+from geopulse.plans.layers import gold_of, silver_of
 from geopulse.sources import export
 from geopulse.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -53,3 +54,45 @@ def test_gold_export_matches_gold(spark, scratch_dir, folder):
         src = g[(r.DEVICE_ID, r.EVENT_DATE)]
         assert float(r.AVG_LATITUDE) == src.avg_latitude and int(r.READING_COUNT) == src.reading_count
         assert r.FIRST_READING_AT == src.first_reading_at.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3]
+
+
+def test_explorer_and_summary_exports_match_their_reports(spark, scratch_dir):
+    tables = data_dir("odd")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    latest = reports.latest_events(silver_of(spark, tables)).collect()
+    text = exports.explorer_csv_export(spark, tables, wh).collect()
+    labels = {"on_time": "🟢 On-time", "delayed": "🟡 Delayed", "invalid_location": "🔴 Invalid"}
+    expected = sorted(
+        (
+            r.device_id,
+            r.event_timestamp.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3],
+            r.latitude,
+            r.longitude,
+            r.ingestion_lag_seconds,
+            labels.get(r.data_quality_severity, "⚪ Unknown"),
+            r.cdc_operation,
+        )
+        for r in latest
+    )
+    got = sorted(
+        (
+            r.DEVICE_ID,
+            r.EVENT_TIMESTAMP,
+            float(r.LATITUDE),
+            float(r.LONGITUDE),
+            None if r.INGESTION_LAG_SECONDS is None else int(r.INGESTION_LAG_SECONDS),
+            r.STATUS,
+            r.CDC_OPERATION,
+        )
+        for r in text
+    )
+    assert got == expected
+
+    summary = {r.device_id: r for r in reports.device_summary(gold_of(spark, tables)).collect()}
+    rows = exports.device_summary_csv_export(spark, tables, wh).collect()
+    assert len(rows) == len(summary)
+    for r in rows:
+        src = summary[r.DEVICE_ID]
+        assert int(r.READINGS) == src.readings and float(r.ON_TIME_PCT) == src.on_time_pct
+        assert (r.AVG_LAG_S is None and src.avg_lag_s is None) or float(r.AVG_LAG_S) == src.avg_lag_s
+        assert r.LAST_SEEN == src.last_seen.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3]
