@@ -86,7 +86,7 @@ def expected_silver(contents):
     return sorted(out, key=repr)
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(st.lists(envelopes(), min_size=20, max_size=60))
 def test_silver_matches_the_rules(spark, contents):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
