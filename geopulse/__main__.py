@@ -39,6 +39,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="geopulse", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -35,62 +35,77 @@ def watchlist(spark: SparkSession, tables_dir: str, list_name: str | None = None
 
 
 def device_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device present in Gold, for the device filter."""
     return reports.device_list(gold_of(spark, tables_dir))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last event dates in Gold, for the date filter."""
     return reports.date_bounds(gold_of(spark, tables_dir))
 
 
 def fleet_kpis(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Headline figures: active devices, readings, mean daily lag, on-time share."""
     return reports.fleet_kpis(gold_of(spark, tables_dir), selection)
 
 
 def fleet_kpis_approx(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Headline figures with an approximate device count (HyperLogLog++)."""
     return reports.fleet_kpis(gold_of(spark, tables_dir), selection, approximate_devices=True)
 
 
 def empty_selection_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures for an empty device selection: one row of zeros and NULLs."""
     return reports.fleet_kpis(gold_of(spark, tables_dir), Selection(devices=[]))
 
 
 def single_day_kpis(spark: SparkSession, tables_dir: str, day: dt.date = SINGLE_DAY) -> DataFrame:
+    """Headline figures when only a start date is picked: that single day."""
     return reports.fleet_kpis(gold_of(spark, tables_dir), Selection(start=day))
 
 
 def live_count(spark: SparkSession, tables_dir: str, as_of: dt.datetime = LIVE_AS_OF) -> DataFrame:
+    """Silver readings ingested in the five minutes before the live-check instant."""
     return reports.live_count(silver_of(spark, tables_dir), as_of)
 
 
 def daily_volume(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Readings per event day, for the volume trend."""
     return reports.daily_volume(gold_of(spark, tables_dir), selection)
 
 
 def device_locations(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Mean position and readings per device, for the fleet map."""
     return reports.device_locations(gold_of(spark, tables_dir), selection)
 
 
 def device_summary(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Per-device table: readings, mean daily lag, on-time share, last reading."""
     return reports.device_summary(gold_of(spark, tables_dir), selection)
 
 
 def quality_totals(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Totals of on-time, delayed and invalid-location readings."""
     return reports.quality_totals(gold_of(spark, tables_dir), selection)
 
 
 def quality_breakdown(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Quality totals as one row per status with its share."""
     return reports.quality_breakdown(gold_of(spark, tables_dir), selection)
 
 
 def top_devices(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """The ten busiest devices."""
     return reports.top_devices(gold_of(spark, tables_dir), selection)
 
 
 def worst_devices(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """The ten devices with the most delayed readings."""
     return reports.worst_devices(gold_of(spark, tables_dir), selection)
 
 
 def latest_events(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """The 300 newest Silver readings."""
     return reports.latest_events(silver_of(spark, tables_dir), selection)
 
 
@@ -100,41 +115,50 @@ def watchlist_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_fleet_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures for the field team's list over the review week."""
     sel = Selection(watchlist(spark, tables_dir, FIELD_TEAM), *REVIEW_WEEK)
     return reports.fleet_kpis(gold_of(spark, tables_dir), sel)
 
 
 def watchlist_latest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 300 newest readings of the pilot list in the last ten days."""
     sel = Selection(watchlist(spark, tables_dir, PILOT), *LAST_TEN_DAYS)
     return reports.latest_events(silver_of(spark, tables_dir), sel)
 
 
 def range_device_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-device table for the review week."""
     return reports.device_summary(gold_of(spark, tables_dir), Selection(None, *REVIEW_WEEK))
 
 
 def range_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings per event day of the noisy-units list."""
     return reports.daily_volume(gold_of(spark, tables_dir), Selection(watchlist(spark, tables_dir, NOISY_UNITS)))
 
 
 def watchlist_top_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest devices of the noisy-units list."""
     return reports.top_devices(gold_of(spark, tables_dir), Selection(watchlist(spark, tables_dir, NOISY_UNITS)))
 
 
 def watchlist_worst_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The field team's devices with the most delayed readings in the review week."""
     sel = Selection(watchlist(spark, tables_dir, FIELD_TEAM), *REVIEW_WEEK)
     return reports.worst_devices(gold_of(spark, tables_dir), sel)
 
 
 def watchlist_device_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean positions of the pilot list's devices."""
     return reports.device_locations(gold_of(spark, tables_dir), Selection(watchlist(spark, tables_dir, PILOT)))
 
 
 def range_quality_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality shares of the last ten days of the span."""
     return reports.quality_breakdown(gold_of(spark, tables_dir), Selection(None, *LAST_TEN_DAYS))
 
 
 def watchlist_live_count(spark: SparkSession, tables_dir: str, as_of: dt.datetime = LIVE_AS_OF) -> DataFrame:
+    """Readings of the noisy-units list ingested in the five minutes before the live check."""
     return reports.live_count(silver_of(spark, tables_dir), as_of, devices=watchlist(spark, tables_dir, NOISY_UNITS))
 
 

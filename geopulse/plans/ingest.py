@@ -98,6 +98,7 @@ def _id_block(id_col):
 
 
 def read_operational(wh: Warehouse) -> DataFrame:
+    """The operational table, over every load."""
     return wh.spark.read.parquet(wh.path(OPERATIONAL, OPERATIONAL_TABLE)).select(*OPERATIONAL_COLUMNS)
 
 
@@ -133,6 +134,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str, warehouse: Warehouse | N
 
 
 def operational_snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The older and the newer snapshot of the operational-table extract."""
     rows = source_table(spark, tables_dir, ROWS_SOURCE)
     return cdc.snapshot(rows, OLD_SNAPSHOT), cdc.snapshot(rows, NEW_SNAPSHOT)
 

@@ -72,6 +72,7 @@ def store_silver(wh: Warehouse, silver_rows: DataFrame, load_id: str = FULL_LOAD
 
 
 def stored_silver(wh: Warehouse) -> DataFrame:
+    """The stored Silver table, in its eleven columns."""
     return wh.read(SILVER, SILVER_TABLE).select(*silver.SILVER_COLUMNS)
 
 
@@ -90,6 +91,7 @@ def store_gold(wh: Warehouse, gold_rows: DataFrame) -> DataFrame:
 
 
 def stored_gold(wh: Warehouse) -> DataFrame:
+    """The stored Gold table, in its seventeen columns."""
     return wh.read(GOLD, GOLD_TABLE).select(*gold.GOLD_COLUMNS)
 
 

@@ -50,6 +50,7 @@ def kafka_records(stream: DataFrame) -> DataFrame:
 
 
 def bronze_path(wh: Warehouse, topic: str = CHANGE_TOPIC) -> str:
+    """Folder of the Bronze table a topic is mapped to."""
     return wh.path(BRONZE, TOPIC_TABLES.get(topic, topic.replace(".", "_")))
 
 

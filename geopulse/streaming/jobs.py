@@ -22,6 +22,7 @@ def _load_id(stream_name: str, batch_id: int) -> str:
 
 
 def checkpoint_path(wh: Warehouse, stream_name: str) -> str:
+    """Default checkpoint folder of a stream, inside the warehouse."""
     return f"{wh.root}/_checkpoints/{stream_name}"
 
 
