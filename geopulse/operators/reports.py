@@ -332,3 +332,38 @@ def silent_devices(gold: DataFrame, as_of: dt.datetime, minutes: int = SILENCE_M
         .where(F.col("silent_minutes") >= F.lit(minutes))
         .orderBy(F.col("silent_minutes").desc(), F.col("device_id").asc())
     )
+
+
+def _rank(total: Column, percent: int) -> Column:
+    """ceil(percent/100 × total) in exact integer arithmetic: the nearest-rank position."""
+    top = total * F.lit(percent) + F.lit(99)
+    return ((top - F.pmod(top, F.lit(100))) / F.lit(100)).cast("long")
+
+
+def lag_percentiles(silver: DataFrame, selection: Selection = ALL) -> DataFrame:
+    """Per event day: exact median and 95th-percentile ingestion lag (nearest rank).
+
+    The lag is a whole number of seconds, so each day is first reduced to a
+    histogram of (lag, readings), aggregated partially before the shuffle.
+    The percentiles come from running counts over that histogram, whose size
+    is bounded by the distinct lags of a day rather than by its readings, so
+    a day holding a third of all readings is no harder than any other.
+    Readings without a landing time are left out.
+    """
+    lag = F.col("ingestion_lag_seconds")
+    rows = select_silver(silver, selection).where(lag.isNotNull())
+    hist = rows.groupBy(F.col("event_timestamp").cast("date").alias("event_date"), lag.alias("lag")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    upto = Window.partitionBy("event_date").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("event_date")
+    ranked = hist.withColumn("_cum", F.sum("n").over(upto)).withColumn("_total", F.sum("n").over(whole))
+    return (
+        ranked.groupBy("event_date")
+        .agg(
+            F.first("_total").cast("long").alias("lagged_readings"),
+            F.min(F.when(F.col("_cum") >= _rank(F.col("_total"), 50), F.col("lag"))).alias("median_lag_seconds"),
+            F.min(F.when(F.col("_cum") >= _rank(F.col("_total"), 95), F.col("lag"))).alias("p95_lag_seconds"),
+        )
+        .orderBy("event_date")
+    )

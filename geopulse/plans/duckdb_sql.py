@@ -374,3 +374,13 @@ d AS (SELECT device_id, max(last_reading_at) AS last_seen FROM sel GROUP BY devi
 m AS (SELECT device_id, last_seen,
         CAST(floor((epoch_us(TIMESTAMP '2026-03-29 12:00:00') - epoch_us(last_seen)) / 60000000.0) AS BIGINT) AS silent_minutes FROM d)
 SELECT device_id, last_seen, silent_minutes FROM m WHERE silent_minutes >= 60 ORDER BY silent_minutes DESC, device_id"""
+
+LAG_PERCENTILES = f"""WITH silver AS ({SILVER_EVENTS}),
+s AS (SELECT CAST(event_timestamp AS DATE) AS event_date, ingestion_lag_seconds AS lag FROM silver
+      WHERE ingestion_lag_seconds IS NOT NULL),
+r AS (SELECT event_date, lag, row_number() OVER (PARTITION BY event_date ORDER BY lag) AS rn,
+             count(*) OVER (PARTITION BY event_date) AS total FROM s)
+SELECT event_date, CAST(max(total) AS BIGINT) AS lagged_readings,
+  CAST(max(lag) FILTER (WHERE rn = (50 * total + 99) // 100) AS BIGINT) AS median_lag_seconds,
+  CAST(max(lag) FILTER (WHERE rn = (95 * total + 99) // 100) AS BIGINT) AS p95_lag_seconds
+FROM r GROUP BY event_date ORDER BY event_date"""

@@ -170,3 +170,8 @@ def lag_profile(spark: SparkSession, tables_dir: str, selection: Selection = ALL
 def silent_devices(spark: SparkSession, tables_dir: str, as_of: dt.datetime = LIVE_AS_OF) -> DataFrame:
     """Devices silent for at least an hour before the live-check instant."""
     return reports.silent_devices(gold_of(spark, tables_dir), as_of)
+
+
+def lag_percentiles(spark: SparkSession, tables_dir: str, selection: Selection = ALL) -> DataFrame:
+    """Per event day, the exact median and 95th-percentile ingestion lag."""
+    return reports.lag_percentiles(silver_of(spark, tables_dir), selection)

@@ -58,6 +58,7 @@ CASES = {
     "redelivery_report": (layers.redelivery_report, sql.REDELIVERY_REPORT, False),
     "replica_gold": (ingest.replica_gold, sql.REPLICA_GOLD, False),
     "silent_devices": (fleet.silent_devices, sql.SILENT_DEVICES, True),
+    "lag_percentiles": (fleet.lag_percentiles, sql.LAG_PERCENTILES, True),
 }
 
 

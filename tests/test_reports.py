@@ -112,3 +112,13 @@ def test_latest_events_on_stored_silver_reads_newest_days_only(spark, scratch_di
         assert reports.latest_events(stored, n=n).collect() == reports.latest_events(computed, n=n).collect()
     plan = reports.latest_events(stored)._jdf.queryExecution().executedPlan().toString()
     assert "event_date" in plan and "Subquery" in plan
+
+
+def test_lag_percentiles_nearest_rank(spark):
+    day = dt.datetime(2026, 3, 5, 10)
+    silver = spark.createDataFrame(
+        [("a", day, lag) for lag in (4, 1, 3, 2, None)] + [("b", day + dt.timedelta(days=1), 7)],
+        "device_id string, event_timestamp timestamp_ntz, ingestion_lag_seconds long",
+    )
+    rows = [tuple(r) for r in reports.lag_percentiles(silver).collect()]
+    assert rows == [(dt.date(2026, 3, 5), 4, 2, 4), (dt.date(2026, 3, 6), 1, 7, 7)]
