@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, exact_dedup, pieces
+from geopulse.llm import decontamination, exact_dedup, pieces, simhash
 from geopulse.sources.warehouse import source_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -44,3 +44,9 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = source_table(spark, sf_dir, "documents").select("doc_id", "text")
     done = docs.withColumn("round_trip", pieces.round_trip(docs, F.col("text"), piece_model()))
     return done.select("doc_id", "round_trip.n_tokens", "round_trip.ids_sha256", "round_trip.decoded_sha256")
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    found = simhash.near_duplicates(source_table(spark, sf_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
