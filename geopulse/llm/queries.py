@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, exact_dedup, pieces, simhash
+from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, secrets, simhash, toxicity
 from geopulse.sources.warehouse import source_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -50,3 +50,45 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     found = simhash.near_duplicates(source_table(spark, sf_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that documents consist of or name on a line."""
+    return licences.find_licences(source_table(spark, sf_dir, "documents"), licences.known_licences(spark))
+
+
+def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, with their positions."""
+    found = secrets.find_secrets(source_table(spark, sf_dir, "documents"))
+    spans = F.col("secrets")
+    base = [rule.kind for rule in secrets.RULES[:3]]
+    counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in base]
+    of_base = secrets.spans_text(F.filter(spans, lambda s: s["kind"].isin(base)))
+    return found.select("doc_id", *counts, F.sha2(of_base, 256).alias("base_sha256"), secrets.spans_text(spans).alias("spans"))
+
+
+TOXIC_FROM = 0.3
+
+
+def in_training(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label may be learnt from; one in four is held out."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 != 2, F.lit(True))
+
+
+def scored_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``docs`` with the struct ``toxicity``, learnt from the labels that are not held out."""
+    labels = source_table(spark, sf_dir, "labels").filter(in_training())
+    return toxicity.with_toxicity(docs, toxicity.train(source_table(spark, sf_dir, "documents"), labels))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    docs = scored_toxicity(spark, source_table(spark, sf_dir, "documents").select("doc_id", "text"), sf_dir)
+    score = F.col("toxicity.score")
+    return docs.select("doc_id", (~in_training()).alias("held_out"), score.alias("score"), (score >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = html_text.page_texts(source_table(spark, sf_dir, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
