@@ -62,7 +62,7 @@ def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = secrets.find_secrets(source_table(spark, sf_dir, "documents"))
     spans = F.col("secrets")
     base = [rule.kind for rule in secrets.RULES[:3]]
-    counts = [F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in base]
+    counts = [secrets.count_of_kind(spans, kind).alias(f"n_{kind}") for kind in base]
     of_base = secrets.spans_text(F.filter(spans, lambda s: s["kind"].isin(base)))
     return found.select("doc_id", *counts, F.sha2(of_base, 256).alias("base_sha256"), secrets.spans_text(spans).alias("spans"))
 

@@ -126,6 +126,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, doc_id: str =
     return spans.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list("span")).alias("secrets")).drop("row")
 
 
+def count_of_kind(secrets: Column, kind: str) -> Column:
+    return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def spans_text(secrets: Column) -> Column:
     """Spans as text: kind:start:end, comma-joined."""
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
