@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, secrets, simhash, toxicity
+from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, repeats, secrets, simhash, toxicity
 from geopulse.sources.warehouse import source_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -92,3 +92,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = html_text.page_texts(source_table(spark, sf_dir, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(source_table(spark, sf_dir, "documents")).drop("kept")
