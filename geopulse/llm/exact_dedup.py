@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from geopulse.llm.text import WHITE_SPACE, as_bytes, sha256_hex
+from geopulse.llm.text import WHITE_SPACE, as_bytes, rows_with_ids, sha256_hex
 
 #: Text bytes that a task's trie holds before its owners move on.
 TRIE_BYTES = 64 << 20
@@ -198,3 +198,8 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return digests.join(owners, "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+
+
+def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep one row of each text, with all its columns."""
+    return rows_with_ids(docs, owners_of_texts(docs, doc_id, text).select("keep_id"), doc_id)

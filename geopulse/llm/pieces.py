@@ -113,24 +113,25 @@ def decoded_text(docs: DataFrame, ids: Column, model_file: str) -> Column:
     return decode(ids)
 
 
-def round_trip(docs: DataFrame, text: Column, model_file: str, table_bytes: int = TABLE_BYTES) -> Column:
-    """Encode and decode in one step, keeping only digests of both results.
+def round_trip(docs: DataFrame, text: Column, model_file: str, table_bytes: int = TABLE_BYTES, keep_ids: bool = False) -> Column:
+    """Encode and decode in one step, with digests of both results.
 
     A struct of ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by a
-    space) and ``decoded_sha256``; the ids themselves never leave the task.
+    space), ``decoded_sha256`` and ``ids``, which are null unless ``keep_ids``
+    asks for them; otherwise they never leave the task.
     """
     get = _encoder(model_file, table_bytes, docs)
-    fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
+    fields = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()), ("ids", pa.list_(pa.int32()))]
 
-    def digests(encoder: ChunkEncoder, content: str) -> tuple[int, str, str]:
+    def both_ways(encoder: ChunkEncoder, content: str) -> tuple[int, str, str, list[int] | None]:
         ids = [*encoder.encode(content), encoder.model.eos_id()]
         decoded = encoder.model.decode(ids)
-        return len(ids), sha256_hex(" ".join(map(str, ids)).encode()), sha256_hex(decoded.encode())
+        return len(ids), sha256_hex(" ".join(map(str, ids)).encode()), sha256_hex(decoded.encode()), ids if keep_ids else None
 
-    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string, ids: array<int>>")
     def both(texts: pa.Array) -> pa.Array:
         encoder = get()
-        columns = list(zip(*(digests(encoder, content) for content in _strings(texts)), strict=True)) or [[], [], []]
+        columns = list(zip(*(both_ways(encoder, content) for content in _strings(texts)), strict=True)) or [[] for _ in fields]
         arrays = [pa.array(column, kind) for column, (_, kind) in zip(columns, fields, strict=True)]
         return pa.StructArray.from_arrays(arrays, [name for name, _ in fields])
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, repeats, secrets, simhash, toxicity
+from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, ppm, repeats, secrets, simhash, toxicity
 from geopulse.sources.warehouse import source_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -75,10 +75,10 @@ def in_training(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 != 2, F.lit(True))
 
 
-def scored_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` with the struct ``toxicity``, learnt from the labels that are not held out."""
+def scored_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str = "toxicity") -> DataFrame:
+    """``docs`` with the struct ``output`` of score and spans, learnt from the labels that are not held out."""
     labels = source_table(spark, sf_dir, "labels").filter(in_training())
-    return toxicity.with_toxicity(docs, toxicity.train(source_table(spark, sf_dir, "documents"), labels))
+    return toxicity.with_toxicity(docs, toxicity.train(source_table(spark, sf_dir, "documents"), labels), output=output)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,3 +97,10 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document without passages of 100 bytes that occur earlier."""
     return repeats.remove_repeats(source_table(spark, sf_dir, "documents")).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document by a model of four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = ppm.score_texts(source_table(spark, sf_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)

@@ -67,14 +67,17 @@ def trigram_query(pattern: str) -> list[set[str]]:
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...], doc_id: str, text: str) -> DataFrame:
-    """doc_id and the ``kinds`` of rules that its text may match, by intersecting trigram postings."""
+    """doc_id and the ``kinds`` of rules that its text may match, by intersecting trigram postings.
+
+    The queries are broadcast: they have one row per trigram of a rule.
+    """
     queries = [(rule.kind, way, trigram, len(trigrams)) for rule in rules for way, trigrams in enumerate(trigram_query(rule.pattern)) for trigram in sorted(trigrams)]
     needed = sorted({trigram for _, _, trigram, _ in queries})
     wanted = docs.sparkSession.createDataFrame(queries, "kind string, way int, trigram string, needed int")
     lower = docs.select(F.col(doc_id).alias("doc_id"), F.lower(text).alias("lower"))
     held = [F.when(F.contains("lower", F.lit(trigram)), F.lit(trigram)) for trigram in needed]
     postings = lower.select("doc_id", F.explode(F.array_compact(F.array(*held))).alias("trigram"))
-    found = postings.join(wanted, "trigram").groupBy("doc_id", "kind", "way", "needed").agg(F.count_distinct("trigram").alias("held"))
+    found = postings.join(F.broadcast(wanted), "trigram").groupBy("doc_id", "kind", "way", "needed").agg(F.count_distinct("trigram").alias("held"))
     return found.filter("held = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("kinds"))
 
 

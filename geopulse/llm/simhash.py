@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from geopulse.llm.components import connected_components
-from geopulse.llm.text import as_bytes, spaced_words
+from geopulse.llm.text import as_bytes, rows_with_ids, spaced_words
 from geopulse.sources.warehouse import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -221,3 +221,11 @@ def near_duplicates(
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(groups, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_copies(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """Keep the row with the smallest id of each group of near copies, with all its columns."""
+    groups = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
+    return rows_with_ids(docs, groups.filter("doc_id <=> component_id").select("doc_id"), doc_id)

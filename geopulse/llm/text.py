@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -34,3 +35,12 @@ def spaced_words(text: bytes) -> list[bytes]:
 
 def sha256_hex(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
+
+
+def rows_with_ids(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id is in the single column of ``ids``; a missing id counts as one.
+
+    All columns stay. Rows that share an id stay or go together.
+    """
+    wanted = ids.toDF("__wanted")
+    return docs.join(wanted, docs[doc_id].eqNullSafe(wanted["__wanted"]), "left_semi")
