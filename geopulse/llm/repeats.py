@@ -25,17 +25,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.text import as_bytes, sha256_hex
+from geopulse.llm.text import as_bytes, sha256_hex, whole_groups
+from geopulse.sources.warehouse import ensure_checkpoint_dir
 
 STRING_BYTES = 100
 TRIGGER_BYTES = 24
 #: Low bits of a hash that hold its position, so that the first of equal hashes is the smallest.
 PLACE_BITS = 31
 
-PHRASES = "phrase bigint, doc bigint, version bigint, begin int, last int, trigger int, head int"
-_PHRASES = pa.schema(
-    [("phrase", pa.int64()), ("doc", pa.int64()), ("version", pa.int64()), ("begin", pa.int32()), ("last", pa.int32()), ("trigger", pa.int32()), ("head", pa.int32())]
-)
+PHRASES = "head bigint, phrase bigint, doc bigint, version bigint, place bigint"
+_PHRASES = pa.schema([(name, pa.int64()) for name in ("head", "phrase", "doc", "version", "place")])
+PLACES = "head bigint, doc bigint, version bigint, begin int, last int, trigger int"
+_PLACES = pa.schema([("head", pa.int64()), ("doc", pa.int64()), ("version", pa.int64()), ("begin", pa.int32()), ("last", pa.int32()), ("trigger", pa.int32())])
 _RANGES = pa.schema([("doc", pa.int64()), ("version", pa.int64()), ("begin", pa.int32()), ("end", pa.int32())])
 
 
@@ -69,26 +70,63 @@ def parse(text: bytes, length: int = STRING_BYTES) -> tuple[np.ndarray, np.ndarr
     triggers = (sliding_least(placed, length - TRIGGER_BYTES + 1) & low).astype(np.int64)
     begins = np.flatnonzero(np.concatenate([[True], triggers[1:] != triggers[:-1]]))
     lasts = np.append(begins[1:], len(triggers)) - 1
-    return begins, lasts, triggers[begins], (hashes[triggers[begins]] >> np.uint64(33)).astype(np.int64)
+    return begins, lasts, triggers[begins], hashes[triggers[begins]].view(np.int64)
+
+
+def is_first(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Whether a row differs from the one before it in any of the columns."""
+    new = np.ones(len(sorted_columns[0]), bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in sorted_columns])
+    return new
 
 
 def _phrases(length: int):
+    """Phrases of the texts, under the hash at their trigger.
+
+    Of equal phrases in a batch only the first goes there. The others are repeated whatever the rest
+    of the corpus holds: their place is made negative, and they are dealt out by document. So a phrase
+    that most documents share does not pile up in one task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in _PHRASES]
+            parts: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64),) * 5]
             for doc, version, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)), strict=True):
                 begins, lasts, triggers, heads = parse(text, length)
                 digests = [xxhash.xxh64_intdigest(text[a : b + length]) for a, b in zip(begins.tolist(), lasts.tolist(), strict=True)]
-                found = np.array(digests, np.uint64).view(np.int64)
-                parts = (found, np.full(len(found), doc), np.full(len(found), version), begins, lasts, triggers, heads)
-                for column, part in zip(columns, parts, strict=True):
-                    column.append(part)
-            arrays = [pa.array(np.concatenate(column).astype(np.int64), pa.int64()).cast(field.type) for column, field in zip(columns, _PHRASES, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=_PHRASES)
+                places = begins << 32 | (lasts - begins) << 16 | (triggers - lasts)
+                parts.append((heads, np.array(digests, np.uint64).view(np.int64), np.full(len(begins), doc), np.full(len(begins), version), places))
+            heads, phrases, docs, versions, places = (np.concatenate(column) for column in zip(*parts, strict=True))
+            order = np.lexsort((places, versions, docs, phrases))
+            # A row that is there twice is one document, not a repetition.
+            order = order[is_first(phrases[order], docs[order], versions[order], places[order])]
+            again = order[~is_first(phrases[order])]
+            places[again] = ~places[again]
+            heads[again] = versions[again]
+            phrases[again] = 0
+            yield pa.RecordBatch.from_arrays([pa.array(column[order]) for column in (heads, phrases, docs, versions, places)], schema=_PHRASES)
 
     return run
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated phrases (trigger -1), and the first of each phrase that shares its trigger text with others."""
+    for heads, phrases, docs, versions, places in whole_groups(batches):
+        once = is_first(heads, phrases, docs, versions, places)
+        heads, phrases, docs, versions, places = (column[once] for column in (heads, phrases, docs, versions, places))
+        known = places < 0
+        begins = np.where(known, ~places, places)
+        lasts = (begins >> 32) + (begins >> 16 & 0xFFFF)
+        triggers = lasts + (begins & 0xFFFF)
+        new = is_first(heads, phrases) & ~known
+        group = np.cumsum(is_first(heads)) - 1
+        contested = new & (np.bincount(group, new)[group] > 1)
+        triggers[~new] = -1
+        wanted = contested | ~new
+        columns = (heads, docs, versions, begins >> 32, lasts, triggers)
+        yield pa.RecordBatch.from_arrays([pa.array(c[wanted]).cast(f.type) for c, f in zip(columns, _PLACES, strict=True)], schema=_PLACES)
+
+
 def shared_strings(group: list[tuple], length: int) -> Iterator[tuple[int, int, int, int]]:
     """Ranges of strings that an earlier phrase of the group has at the same distance from its trigger.
 
@@ -151,18 +189,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.xxhash64(text).alias("version"),
         F.col(text).cast("binary").alias("text"),
     )
+    ensure_checkpoint_dir(docs.sparkSession)
     phrases = rows.select("doc", "version", "text").mapInArrow(_phrases(length), PHRASES)
-    place = F.struct("doc", "version", "begin", "last", "trigger", "head")
-    dictionary = phrases.groupBy("phrase").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-
-    again = phrases.select("phrase", "doc", "version", "begin", "last").join(dictionary.filter("n > 1").select("phrase", "first"), "phrase")
-    again = again.filter("(doc, version, begin) <> (first.doc, first.version, first.begin)")
-    whole = again.select("doc", "version", "begin", (F.col("last") + length).cast("int").alias("end"))
-
-    firsts = dictionary.select("first.*")
-    contested = firsts.groupBy("head").agg(F.count("*").alias("n")).filter("n > 1").select("head")
-    places = firsts.join(contested, "head").groupBy("doc", "version").agg(F.collect_list(F.struct("head", "begin", "last", "trigger")).alias("places"))
-    cut = rows.join(places, ["doc", "version"]).select("doc", "version", "text", F.explode("places").alias("at"))
+    dealt = phrases.repartition("head").sortWithinPartitions("head", "phrase", "doc", "version", "place")
+    places = dealt.mapInArrow(_places, PLACES).checkpoint()
+    whole = places.filter("trigger < 0").select("doc", "version", "begin", (F.col("last") + length).cast("int").alias("end"))
+    contested = places.filter("trigger >= 0").groupBy("doc", "version").agg(F.collect_list(F.struct("head", "begin", "last", "trigger")).alias("places"))
+    cut = rows.join(contested, ["doc", "version"]).select("doc", "version", "text", F.explode("places").alias("at"))
     piece = F.substring("text", F.col("at.begin") + 1, F.col("at.last") - F.col("at.begin") + length)
     pieces = cut.select("at.head", "doc", "version", "at.begin", "at.trigger", piece.alias("piece")).distinct()
     edges = pieces.repartition("head").sortWithinPartitions("head").mapInArrow(_edges(length), "doc bigint, version bigint, begin int, end int")

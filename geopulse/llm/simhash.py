@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from geopulse.llm.components import connected_components
-from geopulse.llm.text import as_bytes, rows_with_ids, spaced_words
+from geopulse.llm.text import as_bytes, rows_with_ids, spaced_words, whole_groups
 from geopulse.sources.warehouse import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -177,27 +177,9 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError(f"codeword keys find differences of up to {MAX_BITS} bits")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The last key of a batch may go on in the next one, so its rows wait.
-        keys, values = np.empty(0, np.int64), np.empty(0, np.int64)
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def linked() -> pa.RecordBatch:
-            keys, values = (np.concatenate(part) for part in zip(*waiting, strict=True))
+        for keys, values in whole_groups(batches):
             links = links_of_sorted(keys, values, max_bits)
-            return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], schema=_LINKS)
-
-        for batch in batches:
-            keys, values = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
-            if not len(keys):
-                continue
-            first_of_last = int(np.searchsorted(keys, keys[-1]))
-            if first_of_last or (waiting and waiting[-1][0][-1] != keys[0]):
-                waiting.append((keys[:first_of_last], values[:first_of_last]))
-                yield linked()
-                waiting = []
-            waiting.append((keys[first_of_last:], values[first_of_last:]))
-        if waiting:
-            yield linked()
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], schema=_LINKS)
 
     keyed = distinct.select("fingerprint").mapInArrow(_keys_of_batches, "key bigint, fingerprint bigint")
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(verify, "a bigint, b bigint")

@@ -8,7 +8,9 @@ feed and carriage return, which is the white space the operators use.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -37,6 +39,27 @@ def sha256_hex(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Columns of rows that come in the order of the first one, cut so that equal keys stay together."""
+    waiting: list[list[np.ndarray]] = []
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        keys = columns[0]
+        if not len(keys):
+            continue
+        # The last key may go on in the next batch, so its rows wait.
+        last = int(np.searchsorted(keys, keys[-1]))
+        if waiting and (last or waiting[-1][0][-1] != keys[0]):
+            waiting.append([column[:last] for column in columns])
+            yield [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
+            waiting = []
+        elif last:
+            yield [column[:last] for column in columns]
+        waiting.append([column[last:] for column in columns])
+    if waiting:
+        yield [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
+
+
 def rows_with_ids(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is in the single column of ``ids``; a missing id counts as one.
 

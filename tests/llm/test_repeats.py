@@ -54,5 +54,5 @@ def test_missing_and_repeated_ids(spark):
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (4, text + "!"), (2, None)], "doc_id bigint, text string")
     got = sorted(((r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).collect()), key=repr)
     assert [r for r in got if r[0] != 4] == [(2, 0), (None, 200)]
-    assert len(got) == 5
+    assert [n for doc_id, n in got if doc_id == 4] in ([0, 0, 200], [0, 200, 200])
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
