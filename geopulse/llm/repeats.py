@@ -33,6 +33,9 @@ TRIGGER_BYTES = 24
 #: Low bits of a hash that hold its position, so that the first of equal hashes is the smallest.
 PLACE_BITS = 31
 
+#: Stands for a missing id, which comes last.
+NO_ID = 2**63 - 1
+
 PHRASES = "head bigint, phrase bigint, doc bigint, version bigint, place bigint"
 _PHRASES = pa.schema([(name, pa.int64()) for name in ("head", "phrase", "doc", "version", "place")])
 PLACES = "head bigint, doc bigint, version bigint, begin int, last int, trigger int"
@@ -183,9 +186,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     without an id come last; rows that share an id are ordered by a hash of
     their text, and identical rows count as one document.
     """
+    # Both joins below read the same three columns, so that Spark deals out the texts only once.
     rows = docs.select(
-        F.col(doc_id).cast("bigint").alias("doc_id"),
-        F.coalesce(F.col(doc_id).cast("bigint"), F.lit(2**63 - 1)).alias("doc"),
+        F.coalesce(F.col(doc_id).cast("bigint"), F.lit(NO_ID)).alias("doc"),
         F.xxhash64(text).alias("version"),
         F.col(text).cast("binary").alias("text"),
     )
@@ -211,6 +214,6 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         kind = pa.struct([("n_bytes", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
         return pa.array(out, kind)
 
-    done = rows.join(ranges, ["doc", "version"], "left").select("doc_id", remove("text", "ranges").alias("done")).select("doc_id", "done.*")
+    done = rows.join(ranges, ["doc", "version"], "left").select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), remove("text", "ranges").alias("done")).select("doc_id", "done.*")
     n_removed = F.col("n_bytes") - F.octet_length("kept")
     return done.select("doc_id", "n_bytes", n_removed.cast("bigint").alias("n_removed"), "n_spans", "kept", "kept_sha256")
