@@ -82,3 +82,14 @@ def ntz_literal(value: dt.datetime | dt.date) -> Column:
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def ntz_text(moment: Column, separator: str, digits: int) -> Column:
+    """A zone-less timestamp as ISO text with a fixed number of fraction digits (one to six).
+
+    ``date_format`` would take it through the session's time zone, which
+    shifts times that a clock change skips.
+    """
+    text = moment.cast("string")
+    fraction = F.rpad(F.substring(text, 21, digits), digits, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit(separator), F.substring(text, 12, 8), F.lit("."), fraction)

@@ -116,22 +116,6 @@ def daily_partials(silver: DataFrame) -> DataFrame:
     )
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine several partial rows of the same device and day into one."""
-    summed = ("reading_count", "lat_sum", "lat_n", "lat_exact_sum", "lat_exact_n", "lon_sum", "lon_n",
-              "lon_exact_sum", "lon_exact_n", "lag_sum", "lag_n",
-              "on_time_readings", "delayed_readings", "invalid_location_readings")
-    lows = ("min_latitude", "min_longitude", "first_reading_at")
-    highs = ("max_latitude", "max_longitude", "last_reading_at", "max_ingestion_lag_seconds")
-    aggs = {c: F.sum(c) for c in summed} | {c: F.min(c) for c in lows} | {c: F.max(c) for c in highs}
-    merged = partials.groupBy("device_id", "event_date").agg(*[aggs[c].alias(c) for c in PARTIAL_COLUMNS[2:]])
-    return merged.select(
-        *[F.col(c).cast("long").alias(c) if c in summed and not c.endswith("_sum") else F.col(c) for c in PARTIAL_COLUMNS]
-    ).withColumn("lat_exact_sum", F.col("lat_exact_sum").cast(EXACT_COORDINATE)).withColumn(
-        "lon_exact_sum", F.col("lon_exact_sum").cast(EXACT_COORDINATE)
-    )
-
-
 def _mean_6dp(prefix: str) -> Column:
     """Mean coordinate rounded to 6 decimals: exact when every value fitted the decimal sum."""
     exact_ok = F.col(f"{prefix}_exact_n") == F.col(f"{prefix}_n")
@@ -171,12 +155,14 @@ def daily_device_metrics(silver: DataFrame) -> DataFrame:
 def gold_for_dates(silver: DataFrame, dates: DataFrame) -> DataFrame:
     """Gold rows of the event dates listed in ``dates`` (one ``event_date`` column).
 
-    Recomputed from every Silver row of those days. ``dates`` is a handful of
-    days per refresh; the semi join lets Spark prune Silver's date partitions.
+    Recomputed from every Silver row of those days. If ``silver`` has a column
+    ``event_date``, as the stored table has, the join uses it, and Spark can
+    skip the partitions of other days.
     """
+    day = F.col("event_date") if "event_date" in silver.columns else event_date(F.col("event_timestamp"))
     day_rows = silver.join(
         dates.select(F.col("event_date").alias("_day")).distinct(),
-        event_date(F.col("event_timestamp")) == F.col("_day"),
+        day == F.col("_day"),
         "left_semi",
     )
     return daily_device_metrics(day_rows)

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.time import ntz_literal
 
-# A device list small enough to broadcast to every task in a semi join.
-BROADCAST_MAX_DEVICES = 1_000_000
-
 DeviceFilter = Union[None, Sequence[str], DataFrame]
 
 
@@ -45,17 +42,6 @@ class Selection:
 ALL = Selection()
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be at most ``max_rows``.
-
-    Beyond the bound the plain DataFrame is returned and Spark shuffles both
-    sides (adaptive execution may still pick a broadcast from runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def watchlist_devices(watchlist: DataFrame, list_name: str | None = None) -> DataFrame:
     """Distinct ``device_id`` of one saved list (or all lists), compared exactly."""
     rows = watchlist if list_name is None else watchlist.where(F.col("list_name") == F.lit(list_name))
@@ -68,7 +54,6 @@ def filter_devices(df: DataFrame, devices: DeviceFilter, col: str = "device_id")
         return df
     if isinstance(devices, DataFrame):
         ids = devices.select(F.col(col).alias("_sel_device")).distinct()
-        ids = checked_broadcast(ids, BROADCAST_MAX_DEVICES)
         return df.join(ids, df[col] == ids["_sel_device"], "left_semi")
     values = list(dict.fromkeys(devices))
     if not values:

@@ -49,7 +49,7 @@ def refresh_dashboard(silver_rows: DataFrame, gold_rows: DataFrame, selection: S
     """All eleven reports as one DataFrame of JSON rows."""
     out = None
     for i, (name, df) in enumerate(dashboard_reports(silver_rows, gold_rows, selection, as_of).items()):
-        part = as_json_rows(name, df.coalesce(1), i)
+        part = as_json_rows(name, df, i)
         out = part if out is None else out.unionByName(part)
     return out.select("report", "position", "row_number", "row_json")
 

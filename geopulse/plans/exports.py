@@ -13,10 +13,10 @@ EXPLORER_HEADER = ("DEVICE_ID", "EVENT_TIMESTAMP", "LATITUDE", "LONGITUDE", "ING
 SUMMARY_HEADER = ("DEVICE_ID", "READINGS", "AVG_LAG_S", "ON_TIME_PCT", "LAST_SEEN")
 
 
-def _export(spark: SparkSession, df: DataFrame, name: str, ts_format: str, header, warehouse: Warehouse | None) -> DataFrame:
+def _export(spark: SparkSession, df: DataFrame, name: str, separator: str, header, warehouse: Warehouse | None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark, "exports")
     path = wh.path("exports", name)
-    export.export_csv(df, path, ts_format, header)
+    export.export_csv(df, path, separator, header)
     return export.read_csv_text(spark, path)
 
 

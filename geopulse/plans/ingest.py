@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from geopulse.functions.time import epoch_micros, ntz_literal
 from geopulse.operators import cdc, gold
-from geopulse.operators.selection import checked_broadcast
 from geopulse.plans.layers import refresh_all
 from geopulse.sources import bronze as bronze_io
 from geopulse.sources import telemetry
-from geopulse.sources.warehouse import Warehouse, ensure_checkpoint_dir, source_table, spread_small_scan
+from geopulse.sources.warehouse import Warehouse, ensure_checkpoint_dir, source_table
 
 MESSAGES_SOURCE = "iot_messages"
 CHANGES_SOURCE = "cdc_topic"
@@ -38,7 +37,6 @@ ID_BLOCK = "id_block"
 # Ids per replica block: 2**20. Blocks touched by one merge are broadcast
 # to prune the state scan when there are at most this many of them.
 ID_BLOCK_BITS = 20
-MAX_BROADCAST_BLOCKS = 100_000
 
 OPERATIONAL_COLUMNS = ("id", "device_id", "latitude", "longitude", "event_timestamp", "ingested_at")
 
@@ -49,12 +47,12 @@ NEW_SNAPSHOT = dt.datetime(2026, 3, 29)
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The telemetry topic's records, spread over all task slots if the table is small."""
-    return spread_small_scan(source_table(spark, tables_dir, MESSAGES_SOURCE))
+    return source_table(spark, tables_dir, MESSAGES_SOURCE)
 
 
 def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change topic's records, spread over all task slots if the table is small."""
-    return spread_small_scan(source_table(spark, tables_dir, CHANGES_SOURCE))
+    return source_table(spark, tables_dir, CHANGES_SOURCE)
 
 
 def read_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,7 +169,7 @@ def apply_to_replica(wh: Warehouse, records: DataFrame) -> DataFrame:
     """
     changes = cdc.latest_per_id(cdc.decode_changes(records)).withColumn(ID_BLOCK, _id_block(F.col("id")))
     if wh.exists(REPLICA, REPLICA_TABLE):
-        blocks = checked_broadcast(changes.select(ID_BLOCK).distinct(), MAX_BROADCAST_BLOCKS)
+        blocks = changes.select(ID_BLOCK).distinct()
         old = wh.read(REPLICA, REPLICA_TABLE).join(blocks, ID_BLOCK, "left_semi")
         merged = cdc.apply_changes(old, changes).withColumn(ID_BLOCK, _id_block(F.col("id")))
     else:

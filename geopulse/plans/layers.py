@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geopulse.operators import checks, gold, silver
 from geopulse.sources.warehouse import (
@@ -16,15 +17,12 @@ from geopulse.sources.warehouse import (
     Warehouse,
     ensure_checkpoint_dir,
     source_table,
-    spread_small_scan,
 )
 
 BRONZE_SOURCE = "raw_iot_events"
 LOAD_COLUMN = "load_id"
 FULL_LOAD = "full"
 SILVER_PARTITIONS = ("event_date", LOAD_COLUMN)
-GOLD_STATE_TABLE = "gold_daily_device_partials"
-APPLIED_COLUMN = "applied_through"
 REPORT_LAYER = "quality"
 REPORT_TABLE = "data_test_results"
 REJECTS_TABLE = "silver_rejects"
@@ -35,8 +33,8 @@ BACKFILL_END = dt.date(2026, 3, 15)
 
 
 def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Bronze landing table of the change topic, spread over all task slots if it is small."""
-    return spread_small_scan(source_table(spark, tables_dir, BRONZE_SOURCE))
+    """The Bronze landing table of the change topic."""
+    return source_table(spark, tables_dir, BRONZE_SOURCE)
 
 
 def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +50,10 @@ def gold_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- storing the layers ----------------------------------------------------
 
 
+def _dated(silver_rows: DataFrame, load_id: str) -> DataFrame:
+    return silver_rows.withColumn("event_date", gold.event_date(F.col("event_timestamp"))).withColumn(LOAD_COLUMN, F.lit(load_id))
+
+
 def store_silver(wh: Warehouse, silver_rows: DataFrame, load_id: str = FULL_LOAD, replace: bool = True) -> DataFrame:
     """Write Silver rows partitioned by event date and load; return the rows of this load.
 
@@ -61,19 +63,28 @@ def store_silver(wh: Warehouse, silver_rows: DataFrame, load_id: str = FULL_LOAD
     and other loads stay as they are. Writing is a pure map stage: each task
     writes the days its Bronze split holds, with no shuffle of the readings.
     """
-    dated = silver_rows.withColumn("event_date", gold.event_date(F.col("event_timestamp"))).withColumn(
-        LOAD_COLUMN, F.lit(load_id)
-    )
+    dated = _dated(silver_rows, load_id)
     if replace:
         wh.overwrite(dated, SILVER, SILVER_TABLE, partition_by=SILVER_PARTITIONS)
     else:
         wh.overwrite_partitions(dated, SILVER, SILVER_TABLE, SILVER_PARTITIONS)
-    return wh.read(SILVER, SILVER_TABLE).where(F.col(LOAD_COLUMN) == F.lit(load_id))
+    return stored_silver_by_day(wh).where(F.col(LOAD_COLUMN) == F.lit(load_id))
+
+
+def silver_schema(spark: SparkSession) -> StructType:
+    """Schema of the stored Silver table; an empty one has no file to tell it."""
+    nothing = spark.createDataFrame([], "record_content string")
+    return _dated(silver.silver_events(nothing), FULL_LOAD).schema
+
+
+def stored_silver_by_day(wh: Warehouse) -> DataFrame:
+    """The stored Silver table with its partition columns, by which Spark skips other days."""
+    return wh.read(SILVER, SILVER_TABLE, silver_schema(wh.spark))
 
 
 def stored_silver(wh: Warehouse) -> DataFrame:
     """The stored Silver table, in its eleven columns."""
-    return wh.read(SILVER, SILVER_TABLE).select(*silver.SILVER_COLUMNS)
+    return stored_silver_by_day(wh).select(*silver.SILVER_COLUMNS)
 
 
 def _gold_for_write(gold_rows: DataFrame) -> DataFrame:
@@ -90,54 +101,46 @@ def store_gold(wh: Warehouse, gold_rows: DataFrame) -> DataFrame:
     return stored.select(*gold.GOLD_COLUMNS)
 
 
+def gold_schema(spark: SparkSession) -> StructType:
+    return gold.daily_device_metrics(spark.createDataFrame([], silver_schema(spark))).schema
+
+
 def stored_gold(wh: Warehouse) -> DataFrame:
     """The stored Gold table, in its seventeen columns."""
-    return wh.read(GOLD, GOLD_TABLE).select(*gold.GOLD_COLUMNS)
+    return wh.read(GOLD, GOLD_TABLE, gold_schema(wh.spark)).select(*gold.GOLD_COLUMNS)
+
+
+def stored_silver_of(wh: Warehouse, days: DataFrame) -> DataFrame:
+    """Stored Silver from the first to the last of ``days``; Spark skips all partitions outside."""
+    first, last = days.agg(F.min("event_date"), F.max("event_date")).first()
+    return stored_silver_by_day(wh).where(F.col("event_date").between(F.lit(first), F.lit(last)))
 
 
 def refresh_gold_dates(wh: Warehouse, dates: DataFrame) -> None:
     """Recompute the stored Gold days listed in ``dates`` from stored Silver.
 
     Only those day partitions are replaced (dynamic partition overwrite);
-    every other day stays as it is. Rounded values are recomputed from all
-    Silver rows of the day, never merged from rounded parts.
+    every other day stays as it is. Values are recomputed from all Silver
+    rows of a day, whichever job stored them, and never merged from rounded
+    parts. If a listed day has no Silver rows left, Gold is rewritten without it.
     """
-    fresh = gold.gold_for_dates(stored_silver(wh), dates)
-    wh.overwrite_partitions(_gold_for_write(fresh).select(*gold.GOLD_COLUMNS), GOLD, GOLD_TABLE, ("event_date",))
-
+    ensure_checkpoint_dir(wh.spark)
+    days = dates.select("event_date").distinct()
+    fresh = gold.gold_for_dates(stored_silver_of(wh, days), days).select(*gold.GOLD_COLUMNS).checkpoint()
+    emptied = days.join(fresh, "event_date", "left_anti")
+    if not wh.exists(GOLD, GOLD_TABLE) or stored_gold(wh).join(emptied, "event_date", "left_semi").isEmpty():
+        wh.overwrite_partitions(_gold_for_write(fresh), GOLD, GOLD_TABLE, ("event_date",))
+    else:
+        store_gold(wh, stored_gold(wh).join(days, "event_date", "left_anti").unionByName(fresh).checkpoint())
 
-def advance_gold(wh: Warehouse, new_silver: DataFrame, batch: int) -> None:
-    """Fold one micro-batch of Silver rows into Gold through a partial-aggregate state.
 
-    The state keeps, per device and day, unrounded counts, sums and extremes
-    (``gold.daily_partials``). A batch aggregates only its own rows, merges
-    them with the stored state of the days it touches, and rewrites those
-    days of the state and of Gold; rounding happens when Gold is finalized.
-    The work per batch grows with the batch and the touched device-days, not
-    with the readings already stored.
+def advance_gold(wh: Warehouse, new_silver: DataFrame) -> None:
+    """Bring Gold up to date with Silver rows just stored, by recomputing the days they touch.
 
-    Each state day records the last batch merged into it (``applied_through``),
-    so replaying a batch after a failure does not add its rows twice.
+    Replaying a batch, or mixing streams with full refreshes and late merges,
+    gives the same Gold as a rebuild.
     """
-    ensure_checkpoint_dir(wh.spark)
-    fresh = gold.daily_partials(new_silver)
-    days = fresh.select("event_date").distinct()
-    if wh.exists(SILVER, GOLD_STATE_TABLE):
-        old = wh.read(SILVER, GOLD_STATE_TABLE).join(days, "event_date", "left_semi")
-        applied = old.groupBy("event_date").agg(F.max(APPLIED_COLUMN).alias("_applied"))
-        fresh = (
-            fresh.join(applied, "event_date", "left")
-            .where(F.col("_applied").isNull() | (F.col("_applied") < F.lit(batch)))
-            .drop("_applied")
-        )
-        parts = old.select(*gold.PARTIAL_COLUMNS).unionByName(fresh.select(*gold.PARTIAL_COLUMNS))
-    else:
-        parts = fresh
-    # Checkpoint: the state days are rewritten from rows read out of them.
-    merged = gold.merge_partials(parts).withColumn(APPLIED_COLUMN, F.lit(batch).cast("long")).checkpoint()
-    wh.overwrite_partitions(merged.hint("rebalance", "event_date"), SILVER, GOLD_STATE_TABLE, ("event_date",))
-    finalized = gold.finalize_partials(merged).select(*gold.GOLD_COLUMNS)
-    wh.overwrite_partitions(_gold_for_write(finalized), GOLD, GOLD_TABLE, ("event_date",))
+    refresh_gold_dates(wh, new_silver.select(gold.event_date(F.col("event_timestamp")).alias("event_date")))
 
 
 def run_data_tests(wh: Warehouse) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, TimestampNTZType
 
-SPACE_MILLIS = "yyyy-MM-dd HH:mm:ss.SSS"
-T_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+from geopulse.functions.time import ntz_text
+
+#: Between date and time in exported timestamps.
+SPACE_MILLIS = " "
+T_MILLIS = "T"
 
 
 def plain_decimal(c: Column) -> Column:
@@ -44,13 +47,13 @@ def plain_decimal(c: Column) -> Column:
     return F.when(sci, F.concat(sign, trimmed)).otherwise(text)
 
 
-def as_text(df: DataFrame, ts_format: str) -> DataFrame:
-    """Every column as export text: dates ISO, timestamps in ``ts_format``, doubles plain."""
+def as_text(df: DataFrame, separator: str) -> DataFrame:
+    """Every column as export text: dates ISO, timestamps to the millisecond with ``separator`` before the time, doubles plain."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, TimestampNTZType):
-            c = F.date_format(c, ts_format)
+            c = ntz_text(c, separator, 3)
         elif isinstance(f.dataType, DateType):
             c = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(f.dataType, (DoubleType, FloatType)):
@@ -61,10 +64,10 @@ def as_text(df: DataFrame, ts_format: str) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv(df: DataFrame, path: str, ts_format: str = SPACE_MILLIS, header: Sequence[str] | None = None) -> None:
+def export_csv(df: DataFrame, path: str, separator: str = SPACE_MILLIS, header: Sequence[str] | None = None) -> None:
     """Write ``df`` as CSV with a header row; ``header`` renames the columns (default: upper case)."""
     names = list(header) if header is not None else [c.upper() for c in df.columns]
-    text = as_text(df, ts_format).toDF(*names)
+    text = as_text(df, separator).toDF(*names)
     (
         text.write.mode("overwrite")
         .option("header", "true")

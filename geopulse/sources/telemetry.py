@@ -73,8 +73,16 @@ def _timestamp_field(v: Column, name: str, ts_format: str | None = None) -> Colu
 
 
 def _with_parsed(messages: DataFrame, value_col: str) -> DataFrame:
-    text = decoded_text(F.col(value_col))
-    return messages.withColumn(_TEXT, text).withColumn(_VALUE, F.try_parse_json(F.col(_TEXT)))
+    """Add each message's text and value; the value is null unless the text is exactly one JSON value.
+
+    The parser stops after the first value. So the text is parsed as the first of two
+    array elements: the second, a hash of the text, is only found in its place if nothing else follows the first.
+    """
+    messages = messages.withColumn(_TEXT, decoded_text(F.col(value_col)))
+    mark = F.hex(F.xxhash64(_TEXT))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(_TEXT), F.lit(',"'), mark, F.lit('"]')))
+    value = F.when(F.try_variant_get(pair, "$[1]", "string") == mark, F.variant_get(pair, "$[0]", "variant"))
+    return messages.withColumn(_VALUE, value)
 
 
 def reading_fields(v: Column, ts_format: str | None = None) -> list[Column]:

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BRONZE = "raw"
 SILVER = "clean"
@@ -82,9 +83,10 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def read(self, layer: str | None, name: str) -> DataFrame:
-        """Scan a table by layer and name (filters and column pruning reach the scan)."""
-        return self.spark.read.parquet(self.path(layer, name))
+    def read(self, layer: str | None, name: str, schema: StructType | None = None) -> DataFrame:
+        """Scan a table by layer and name; one that may be empty needs its ``schema``."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(layer, name))
 
     def overwrite(self, df: DataFrame, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table with ``df``; returns a fresh scan of what was written."""
@@ -92,14 +94,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
-
-    def append(self, df: DataFrame, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Append ``df``; existing files are never rewritten."""
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        return self.read(layer, name, df.schema)
 
     def overwrite_partitions(self, df: DataFrame, layer: str | None, name: str, partition_by: Sequence[str]) -> None:
         """Replace only the partitions that occur in ``df``; all others stay as they are."""
@@ -124,18 +119,3 @@ def materialize(df: DataFrame, root: str, layer: str | None, name: str, partitio
 def source_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read an input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input splits than task slots across all slots.
-
-    Parquet splits at row groups, so a small table written as one row group is
-    read by one task however many cores there are, and the JSON parse that
-    follows would run single-threaded. Such a scan is round-robin
-    repartitioned first. A large table already has far more splits than
-    slots and is returned unchanged, with no shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

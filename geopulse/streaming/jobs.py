@@ -17,8 +17,10 @@ from geopulse.streaming.sources import table_stream
 BRONZE_TRIGGER = "10 seconds"
 
 
-def _load_id(stream_name: str, batch_id: int) -> str:
-    return f"{stream_name}-{batch_id:012d}"
+def _load_id(stream_name: str, batch: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch's load: the same when it is replayed, another one under a new checkpoint."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_name}-{query}-{batch_id:012d}"
 
 
 def checkpoint_path(wh: Warehouse, stream_name: str) -> str:
@@ -42,7 +44,7 @@ def stream_bronze(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bronze_io.write_load(wh, bronze_io.bronze_rows(batch), _load_id(stream_name, batch_id))
+        bronze_io.write_load(wh, bronze_io.bronze_rows(batch), _load_id(stream_name, batch, batch_id))
 
     writer = records.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
@@ -63,17 +65,16 @@ def stream_silver(
     """Keep Silver (and optionally Gold) current from a stream of Bronze rows.
 
     Each micro-batch writes its Silver rows as one load (replacing only that
-    load's partitions); with ``refresh_gold`` the batch's rows are then folded
-    into Gold through the partial-aggregate state, rewriting only the days
-    the batch touches. After each batch both tables equal a full rebuild
+    load's partitions); with ``refresh_gold`` the days that the batch touches
+    are then recomputed in Gold. After each batch both tables equal a full rebuild
     over the Bronze rows consumed, late readings included.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = silver.silver_events(batch)
-        written = layers.store_silver(wh, rows, _load_id(stream_name, batch_id), replace=False)
+        written = layers.store_silver(wh, rows, _load_id(stream_name, batch, batch_id), replace=False)
         if refresh_gold:
-            layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), batch_id)
+            layers.advance_gold(wh, written)
 
     writer = bronze_rows.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
@@ -113,7 +114,7 @@ def stream_operational(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         landed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        ingest.load_operational(wh, batch, _load_id(stream_name, batch_id), landed_at)
+        ingest.load_operational(wh, batch, _load_id(stream_name, batch, batch_id), landed_at)
 
     writer = messages.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
@@ -168,10 +169,3 @@ def telemetry_to_operational(spark: SparkSession, tables_dir: str, warehouse: Wa
     msgs = table_stream(spark, tables_dir, ingest.MESSAGES_SOURCE)
     _run_to_end(stream_operational(msgs, wh, available_now=True))
     return ingest.read_operational(wh)
-
-
-def late_rows_since(bronze_rows: DataFrame, since_utc: dt.datetime) -> DataFrame:
-    """Bronze rows the broker received at or after ``since_utc`` (an aware or UTC datetime)."""
-    if since_utc.tzinfo is None:
-        since_utc = since_utc.replace(tzinfo=dt.timezone.utc)
-    return bronze_rows.where(F.col("create_time") >= F.timestamp_seconds(F.lit(since_utc.timestamp())))

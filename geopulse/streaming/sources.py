@@ -8,17 +8,18 @@ from geopulse.sources.bronze import kafka_records
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in ``tables_dir`` (``<name>.parquet`` or ``<name>/``).
+    """Stream the Parquet files of one table, ``<name>.parquet`` in ``tables_dir``: a single file or a folder of part files.
 
     The schema is taken from the files once, so the stream never infers it
     again. ``max_files_per_trigger`` bounds each micro-batch.
     """
     base = tables_dir.rstrip("/")
     schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    # As a pattern, the path matches a file as well as a folder; a plain path must be a folder.
+    return reader.parquet(f"{base}/{{{name}.parquet}}")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

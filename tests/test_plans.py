@@ -60,12 +60,3 @@ def test_recommended_settings_keep_launch_values(spark):
         for k, v in old.items():
             if v is not None:
                 spark.conf.set(k, v)
-
-
-def test_small_scans_are_spread_and_large_ones_are_not(spark, scratch_dir):
-    from geopulse.sources.warehouse import spread_small_scan
-
-    small = spark.read.parquet(f"{data_dir('sf0.01')}/raw_iot_events.parquet")
-    assert spread_small_scan(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_small_scan(wide) is wide

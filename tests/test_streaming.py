@@ -99,16 +99,16 @@ def test_telemetry_stream_lands_every_accepted_message(spark, scratch_dir):
                  accepted.select("device_id", "latitude", "longitude", "event_timestamp"))
 
 
-def test_gold_state_replay_adds_nothing(spark, scratch_dir):
+def test_replayed_batches_leave_gold_right(spark, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
     b = spark.read.parquet(os.path.join(data_dir("sf0.01"), "raw_iot_events.parquet"))
     first, second = b.randomSplit([0.5, 0.5], seed=7)
     for i, part in enumerate((first, second)):
         written = layers.store_silver(wh, silver.silver_events(part), f"stream-{i:012d}", replace=False)
-        layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), i)
+        layers.advance_gold(wh, written)
     # The second batch again, as after a failure before its commit.
     written = layers.store_silver(wh, silver.silver_events(second), "stream-000000000001", replace=False)
-    layers.advance_gold(wh, written.select(*silver.SILVER_COLUMNS), 1)
+    layers.advance_gold(wh, written)
     expected = gold.daily_device_metrics(silver.silver_events(b))
     got = layers.stored_gold(wh)
     key = ["device_id", "event_date"]
