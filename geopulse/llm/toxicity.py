@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from typing import NamedTuple
@@ -35,6 +36,8 @@ STEPS = 60
 #: Training texts are cut into sequences of this many words, so that all are walked side by side.
 SEQUENCE_WORDS = 200
 TOXIC_WORD = 0.5
+#: Text whose words are held at once.
+SLICE_BYTES = 4 << 20
 #: Toxic documents that a feature must explain to count as a mark.
 LEAST_DOCS = 3
 
@@ -204,7 +207,18 @@ def toxic_spans(text: bytes, probabilities: np.ndarray) -> list[int]:
     return found
 
 
-def score_batch(texts: list[bytes], field: Field, weight_of) -> tuple[list[float], list[list[int]]]:
+def slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of about SLICE_BYTES, since their words take far more memory than they do."""
+    start, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text)
+        if held > SLICE_BYTES:
+            yield texts[start : i + 1]
+            start, held = i + 1, 0
+    yield texts[start:]
+
+
+def score_batch(texts: list[bytes], field: Field, weight_of: Callable[[bytes], float]) -> tuple[list[float], list[list[int]]]:
     words = [alphanumeric_words(text) for text in texts]
     lengths = np.array([len(found) for found in words], np.int64)
     weights = np.array([weight_of(word) for found in words for word in found], np.float64)
@@ -228,7 +242,12 @@ def toxicity(text: Column, shared: Broadcast) -> Column:
         def weight_of(word: bytes) -> float:
             return float(field.weights[feature_ids(word)].sum()) + field.bias
 
-        scores, spans = score_batch(as_bytes(texts), field, weight_of)
+        scores: list[float] = []
+        spans: list[list[int]] = []
+        for part in slices(as_bytes(texts)):
+            of_part = score_batch(part, field, weight_of)
+            scores += of_part[0]
+            spans += of_part[1]
         return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(spans, pa.list_(pa.int32()))], ["score", "spans"])
 
     return of_texts(text)
