@@ -83,11 +83,6 @@ def _exact(c: Column) -> Column:
 
 def daily_partials(silver: DataFrame) -> DataFrame:
     """Unrounded, mergeable aggregates per device and day: counts, sums, extremes.
-
-    Merging two sets of partials (``merge_partials``) and finalizing gives the
-    same Gold as aggregating all their readings at once. Coordinate sums are
-    kept twice: exactly, as decimals, and as doubles for the rare value
-    beyond the decimal range.
     """
     sev = F.col("data_quality_severity")
     lag = F.col("ingestion_lag_seconds")
