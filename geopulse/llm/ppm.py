@@ -9,13 +9,18 @@ word is left out in turn, which shows how often nodes of the same size meet a
 byte that is new to them. The shorter contexts are learnt from distinct words, since they are
 needed for new ones.
 
-A word's probability depends on the word alone, so the trie is walked once
-per distinct word of the corpus, not once per occurrence. The trie is split by
+The longest context is the kind of text: the short word that a document uses
+most, which mostly tells its language. A word that never occurred in texts of
+that kind is reached by an escape to the trie of all words.
+
+So a word's probability depends on the word and the kind alone. The trie is
+walked once per distinct word of the corpus, not once per occurrence. It is split by
 the first bytes of the words; the documents are joined with the scored words.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, groupby
@@ -34,6 +39,8 @@ from geopulse.sources.warehouse import ensure_checkpoint_dir
 END = b" "
 #: First bytes that say which part of the trie a word is in.
 ROOT_BYTES = 3
+#: The kind of a text is a word of up to so many letters A-Z, padded with spaces.
+KIND_BYTES = 3
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 300_000
 #: The most frequent words are looked up where the documents are read, all others by a join.
@@ -188,28 +195,37 @@ def _record(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-_COUNTS = pa.schema([("word", pa.binary()), ("seen", pa.int64()), ("uses", pa.int64())])
+_COUNTS = pa.schema([("key", pa.binary()), ("seen", pa.int64()), ("uses", pa.int64())])
 _SCORED = pa.schema([("word", pa.binary()), ("seen", pa.int64()), ("uses", pa.int64()), ("score", pa.float64())])
 _TOKENS = pa.schema(
-    [("row", pa.int64()), ("doc_id", pa.int64()), ("word", pa.binary()), ("n", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+    [("row", pa.int64()), ("doc_id", pa.int64()), ("key", pa.binary()), ("n", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 )
 
 
+def kind_of_text(words: Counter[bytes]) -> bytes:
+    """The most used short word (of equals the first in the alphabet); spaces if there is none."""
+    short = [(-n, word) for word, n in words.items() if len(word) <= KIND_BYTES and word.isalpha()]
+    return min(short, default=(0, b""))[1].ljust(KIND_BYTES)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of every word, each with its end, in training texts and in all."""
+    """Uses of every word, each behind the kind of its text, in training texts and in all."""
     seen: Counter[bytes] = Counter()
     uses: Counter[bytes] = Counter()
     for batch in batches:
         for learn, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-            words = [*spaced_words(text), b""]
-            uses.update(words)
-            if learn:
-                seen.update(words)
+            words = Counter(spaced_words(text))
+            words[b""] = 1
+            kind = kind_of_text(words)
+            for word, n in words.items():
+                uses[kind + word] += n
+                if learn:
+                    seen[kind + word] += n
             if len(uses) > HELD_WORDS:
-                yield _record([(word + END, seen[word], n) for word, n in uses.items()], _COUNTS)
+                yield _record([(key + END, seen[key], n) for key, n in uses.items()], _COUNTS)
                 seen.clear()
                 uses.clear()
-    yield _record([(word + END, seen[word], n) for word, n in uses.items()], _COUNTS)
+    yield _record([(key + END, seen[key], n) for key, n in uses.items()], _COUNTS)
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,17 +309,19 @@ def _document_words(shared: Broadcast):
             for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)), strict=True):
                 words = Counter(spaced_words(text))
                 words[b""] = 1
+                kind = kind_of_text(words)
                 n_known, base, score, rest = 0, 0.0, 0.0, []
                 for word, n in words.items():
-                    if word in common:
-                        known, base_of_word, score_of_word = common[word]
+                    key = kind + word
+                    if key in common:
+                        known, base_of_word, score_of_word = common[key]
                         n_known += n * known
                         base += n * base_of_word
                         score += n * score_of_word
                     else:
-                        rest.append((word + END, n))
+                        rest.append((key + END, n))
                 # The sums travel with the first of the other words, or with an end that is not counted.
-                first, *others = rest or [(END, 0)]
+                first, *others = rest or [(kind + END, 0)]
                 out.append((row, doc_id, *first, words.total(), n_known, base, score))
                 out += [(row, doc_id, *other, 0, 0, 0.0, 0.0) for other in others]
             yield _record(out, _TOKENS)
@@ -311,6 +329,24 @@ def _document_words(shared: Broadcast):
     return run
 
 
+def score_in_kind(by_kind: DataFrame) -> Column:
+    """log10 probability of a word in its kind of text, from its uses there (seen) and its score in all texts (of_word).
+
+    Every word seen in a kind gives up the same part of one use to the escape, as large as words used once and twice
+    suggest. The driver holds one row for each kind; there are at most 26 + 26**2 + 26**3 kinds and the empty one.
+    """
+    kind = F.substring("key", 1, KIND_BYTES)
+    seen = F.col("seen")
+    found = by_kind.filter(seen > 0).groupBy(kind).agg(F.sum(seen), F.count("*"), F.count_if(seen == 1), F.count_if(seen == 2)).collect()
+    once, twice = sum(row[3] for row in found), sum(row[4] for row in found)
+    given_up = (once + 0.5) / (once + 2 * twice + 1)
+    sizes = F.from_json(F.lit(json.dumps({bytes(k).decode(): [n, given_up * distinct / n] for k, n, distinct, *_ in found})), "map<string, array<double>>")
+    size = F.try_element_at(sizes, kind.cast("string"))
+    of_word = F.col("of_word")
+    there = F.log10((seen - given_up) / size[0] + size[1] * F.pow(F.lit(10.0), of_word))
+    return F.when(seen > 0, there).when(size.isNotNull(), F.log10(size[1]) + of_word).otherwise(of_word)
+
+
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model of those for which ``learn`` holds.
 
@@ -322,22 +358,24 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    counted = docs.select(F.coalesce(learn, F.lit(False)), F.col(text)).mapInArrow(_word_counts, "word binary, seen bigint, uses bigint")
-    words = counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")).checkpoint()
+    counted = docs.select(F.coalesce(learn, F.lit(False)), F.col(text)).mapInArrow(_word_counts, "key binary, seen bigint, uses bigint")
+    by_kind = counted.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")).checkpoint()
+    word = F.substring("key", KIND_BYTES + 1, 2**31 - 1).alias("word")
+    words = by_kind.groupBy(word).agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")).checkpoint()
     n, v = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
     base = F.log10((F.col("seen") + 0.5) / (n + 0.5 * (v + 1)))
-    scored = score_words(words).select("word", "uses", (F.col("seen") > 0).cast("int").alias("known"), base.alias("base"), F.col("score").alias("of_word"))
-    scored = scored.checkpoint()
+    by_word = score_words(words).select("word", (F.col("seen") > 0).cast("int").alias("known"), base.alias("base"), F.col("score").alias("of_word"))
+    scored = by_kind.select("*", word).join(by_word, "word").select("key", "uses", "known", "base", score_in_kind(by_kind).alias("of_word")).checkpoint()
 
-    short = scored.filter(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("uses"), "word").limit(COMMON_WORDS).drop("uses").collect()
-    shared = spark.sparkContext.broadcast({bytes(word)[:-1]: (known, base_of_word, score) for word, known, base_of_word, score in common})
+    short = scored.filter(F.octet_length("key") <= COMMON_WORD_BYTES)
+    common = short.orderBy(F.desc("uses"), "key").limit(COMMON_WORDS).drop("uses").collect()
+    shared = spark.sparkContext.broadcast({bytes(key)[:-1]: (known, base_of_word, score) for key, known, base_of_word, score in common})
 
     rows = docs.select(F.monotonically_increasing_id(), F.col(doc_id).cast("bigint"), F.col(text))
     tokens = rows.mapInArrow(
-        _document_words(shared), "row bigint, doc_id bigint, word binary, n bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        _document_words(shared), "row bigint, doc_id bigint, key binary, n bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    parts = tokens.join(scored.drop("uses"), "word")
+    parts = tokens.join(scored.drop("uses"), "key")
     sums = parts.groupBy("row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.col("n") * F.col("known")).alias("n_known"),
