@@ -27,6 +27,7 @@ from itertools import accumulate, groupby
 from math import log10
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -42,7 +43,7 @@ ROOT_BYTES = 3
 #: The kind of a text is a word of up to so many letters A-Z, padded with spaces.
 KIND_BYTES = 3
 #: Distinct words that a task counts before it passes them on.
-HELD_WORDS = 300_000
+HELD_WORDS = 600_000
 #: The most frequent words are looked up where the documents are read, all others by a join.
 COMMON_WORDS = 50_000
 COMMON_WORD_BYTES = 40
@@ -202,30 +203,30 @@ _TOKENS = pa.schema(
 )
 
 
-def kind_of_text(words: Counter[bytes]) -> bytes:
+def kind_of_text(words: list[bytes]) -> bytes:
     """The most used short word (of equals the first in the alphabet); spaces if there is none."""
-    short = [(-n, word) for word, n in words.items() if len(word) <= KIND_BYTES and word.isalpha()]
-    return min(short, default=(0, b""))[1].ljust(KIND_BYTES)
+    short = Counter([word for word in words if len(word) <= KIND_BYTES])
+    return min(((-n, word) for word, n in short.items() if word.isalpha()), default=(0, b""))[1].ljust(KIND_BYTES)
+
+
+def _counts(tables: dict[tuple[bytes, bool], Counter[bytes]]) -> Iterator[pa.RecordBatch]:
+    for (kind, learn), counts in tables.items():
+        uses = np.fromiter(counts.values(), np.int64, len(counts))
+        keys = pa.array([kind + word + END for word in counts], pa.binary())
+        yield pa.RecordBatch.from_arrays([keys, pa.array(uses * learn), pa.array(uses)], schema=_COUNTS)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Uses of every word, each behind the kind of its text, in training texts and in all."""
-    seen: Counter[bytes] = Counter()
-    uses: Counter[bytes] = Counter()
+    tables: dict[tuple[bytes, bool], Counter[bytes]] = defaultdict(Counter)
     for batch in batches:
         for learn, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-            words = Counter(spaced_words(text))
-            words[b""] = 1
-            kind = kind_of_text(words)
-            for word, n in words.items():
-                uses[kind + word] += n
-                if learn:
-                    seen[kind + word] += n
-            if len(uses) > HELD_WORDS:
-                yield _record([(key + END, seen[key], n) for key, n in uses.items()], _COUNTS)
-                seen.clear()
-                uses.clear()
-    yield _record([(key + END, seen[key], n) for key, n in uses.items()], _COUNTS)
+            words = [*spaced_words(text), b""]
+            tables[kind_of_text(words), learn].update(words)
+        if sum(map(len, tables.values())) > HELD_WORDS:
+            yield from _counts(tables)
+            tables.clear()
+    yield from _counts(tables)
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,26 +306,40 @@ def _document_words(shared: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            out: list[tuple] = []
-            for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2)), strict=True):
-                words = Counter(spaced_words(text))
-                words[b""] = 1
+            keys: list[bytes] = []
+            uses: list[int] = []
+            firsts, sums = [], []
+            for text in as_bytes(batch.column(2)):
+                words = [*spaced_words(text), b""]
                 kind = kind_of_text(words)
-                n_known, base, score, rest = 0, 0.0, 0.0, []
-                for word, n in words.items():
-                    key = kind + word
-                    if key in common:
-                        known, base_of_word, score_of_word = common[key]
+                table = common.get(kind, {})
+                n_known, base, score = 0, 0.0, 0.0
+                firsts.append(len(keys))
+                for word, n in Counter(words).items():
+                    if word in table:
+                        known, base_of_word, score_of_word = table[word]
                         n_known += n * known
                         base += n * base_of_word
                         score += n * score_of_word
                     else:
-                        rest.append((key + END, n))
+                        keys.append(kind + word + END)
+                        uses.append(n)
                 # The sums travel with the first of the other words, or with an end that is not counted.
-                first, *others = rest or [(kind + END, 0)]
-                out.append((row, doc_id, *first, words.total(), n_known, base, score))
-                out += [(row, doc_id, *other, 0, 0, 0.0, 0.0) for other in others]
-            yield _record(out, _TOKENS)
+                if firsts[-1] == len(keys):
+                    keys.append(kind + END)
+                    uses.append(0)
+                sums.append((len(words), n_known, base, score))
+            if not sums:
+                continue
+            places = np.array(firsts, np.int64)
+            times = np.diff(places, append=len(keys))
+            of_document = pa.array(np.repeat(np.arange(len(places)), times))
+            columns = [batch.column(0).take(of_document), batch.column(1).take(of_document), pa.array(keys, pa.binary()), pa.array(uses, pa.int64())]
+            for values, field in zip(zip(*sums, strict=True), list(_TOKENS)[4:], strict=True):
+                column = np.zeros(len(keys), field.type.to_pandas_dtype())
+                column[places] = values
+                columns.append(pa.array(column))
+            yield pa.RecordBatch.from_arrays(columns, schema=_TOKENS)
 
     return run
 
@@ -369,7 +384,10 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
 
     short = scored.filter(F.octet_length("key") <= COMMON_WORD_BYTES)
     common = short.orderBy(F.desc("uses"), "key").limit(COMMON_WORDS).drop("uses").collect()
-    shared = spark.sparkContext.broadcast({bytes(key)[:-1]: (known, base_of_word, score) for key, known, base_of_word, score in common})
+    tables: dict[bytes, dict[bytes, tuple]] = defaultdict(dict)
+    for key, *values in common:
+        tables[bytes(key[:KIND_BYTES])][bytes(key[KIND_BYTES:-1])] = tuple(values)
+    shared = spark.sparkContext.broadcast(dict(tables))
 
     rows = docs.select(F.monotonically_increasing_id(), F.col(doc_id).cast("bigint"), F.col(text))
     tokens = rows.mapInArrow(

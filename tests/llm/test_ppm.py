@@ -56,3 +56,23 @@ def test_known_words_score_by_their_path():
     scores = dict(zip(words, trie.scores(words, [3, 0, 1]), strict=True))
     assert scores[b"ab "] > scores[b"xy "]
     assert scores[b"ab "] > scores[b"abc "]
+
+
+def test_kind_of_text_is_its_commonest_short_word():
+    assert ppm.kind_of_text(b"die maus und die katze und x1".split()) == b"die"
+    assert ppm.kind_of_text([b"be", b"a", b"longer", b""]) == b"a  "
+    assert ppm.kind_of_text([b"12", "é".encode(), b""]) == b"   "
+
+
+def test_held_out_texts_score_above_word_frequencies(spark):
+    random.seed(8)
+    # Made-up vocabularies of two languages, each with its own article.
+    languages = [("the", [f"house{i}" for i in range(60)]), ("der", [f"haus{i}" for i in range(60)])]
+    texts = []
+    for doc_id in range(200):
+        article, nouns = languages[doc_id % 2]
+        texts.append((doc_id, " ".join(f"{article} {random.choice(nouns)}" for _ in range(30))))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    held_out = ppm.score_texts(docs, F.col("doc_id") % 5 != 1).filter("doc_id % 5 = 1").collect()
+    assert len(held_out) == 40
+    assert all(row.score > row.base_score for row in held_out)
