@@ -37,13 +37,17 @@ def bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return source_table(spark, tables_dir, BRONZE_SOURCE)
 
 
-def silver_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver computed from Bronze in the same plan."""
+def silver_of(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Silver as the warehouse stores it, with its partition columns; without one, computed from Bronze in the same plan."""
+    if warehouse:
+        return stored_silver_by_day(warehouse)
     return silver.silver_events(bronze(spark, tables_dir))
 
 
-def gold_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold computed from Bronze in the same plan."""
+def gold_of(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Gold as the warehouse stores it; without one, computed from Bronze in the same plan."""
+    if warehouse:
+        return stored_gold(warehouse)
     return gold.daily_device_metrics(silver_of(spark, tables_dir))
 
 
