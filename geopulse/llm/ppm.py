@@ -44,7 +44,7 @@ ROOT_BYTES = 3
 KIND_BYTES = 3
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 600_000
-#: The most frequent words are looked up where the documents are read, all others by a join.
+#: At most so many of the most frequent words are looked up where the documents are read, all others by a join.
 COMMON_WORDS = 50_000
 COMMON_WORD_BYTES = 40
 
@@ -300,6 +300,17 @@ def _root_scores(trie: WordTrie, roots: list[tuple[bytes, int]]) -> dict[bytes,
     return scores
 
 
+def lowest_common_band(sizes: dict[int, int], most: int = COMMON_WORDS) -> int:
+    """The band of uses from which on there are at most ``most`` words, given the number of words in each band."""
+    lowest, words = max(sizes, default=0) + 1, 0
+    for band in sorted(sizes, reverse=True):
+        words += sizes[band]
+        if words > most:
+            break
+        lowest = band
+    return lowest
+
+
 def _document_words(shared: Broadcast):
     """Sums over the common words of each document, and its other words one by one."""
 
@@ -383,7 +394,10 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     scored = by_kind.select("*", word).join(by_word, "word").select("key", "uses", "known", "base", score_in_kind(by_kind).alias("of_word")).checkpoint()
 
     short = scored.filter(F.octet_length("key") <= COMMON_WORD_BYTES)
-    common = short.orderBy(F.desc("uses"), "key").limit(COMMON_WORDS).drop("uses").collect()
+    # A sorted limit would send so many words of every partition to the driver.
+    band = F.floor(F.log2("uses") * 16)
+    lowest = lowest_common_band(dict(map(tuple, short.groupBy(band).agg(F.count("*")).collect())))
+    common = short.filter(band >= lowest).drop("uses").collect()
     tables: dict[bytes, dict[bytes, tuple]] = defaultdict(dict)
     for key, *values in common:
         tables[bytes(key[:KIND_BYTES])][bytes(key[KIND_BYTES:-1])] = tuple(values)

@@ -76,3 +76,10 @@ def test_held_out_texts_score_above_word_frequencies(spark):
     held_out = ppm.score_texts(docs, F.col("doc_id") % 5 != 1).filter("doc_id % 5 = 1").collect()
     assert len(held_out) == 40
     assert all(row.score > row.base_score for row in held_out)
+
+
+def test_common_words_fit_their_limit():
+    assert ppm.lowest_common_band({0: 50, 16: 7, 40: 3}, most=10) == 16
+    assert ppm.lowest_common_band({0: 50, 16: 7, 40: 3}, most=60) == 0
+    assert ppm.lowest_common_band({5: 11}, most=10) == 6
+    assert ppm.lowest_common_band({}) == 1
