@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.time import epoch_micros, ntz_literal
@@ -28,14 +28,14 @@ ROWS_SOURCE = "iot_event_rows"
 
 OPERATIONAL = "operational"
 OPERATIONAL_TABLE = "iot_events"
+ID_RANGES_TABLE = "iot_events_id_ranges"
 QUARANTINE = "quarantine"
 MESSAGE_REJECTS_TABLE = "iot_messages_rejects"
 REPLICA = "replica"
 REPLICA_TABLE = "iot_events"
 CHANGE_FOLDER = "topics"
 ID_BLOCK = "id_block"
-# Ids per replica block: 2**20. Blocks touched by one merge are broadcast
-# to prune the state scan when there are at most this many of them.
+# Ids per replica block: 2**20. A merge reads and rewrites only the blocks it touches.
 ID_BLOCK_BITS = 20
 
 OPERATIONAL_COLUMNS = ("id", "device_id", "latitude", "longitude", "event_timestamp", "ingested_at")
@@ -46,12 +46,12 @@ NEW_SNAPSHOT = dt.datetime(2026, 3, 29)
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The telemetry topic's records, spread over all task slots if the table is small."""
+    """The telemetry topic's records."""
     return source_table(spark, tables_dir, MESSAGES_SOURCE)
 
 
 def change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change topic's records, spread over all task slots if the table is small."""
+    """The change topic's records."""
     return source_table(spark, tables_dir, CHANGES_SOURCE)
 
 
@@ -68,10 +68,41 @@ def telemetry_rejects(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     return spark.read.parquet(path)
 
 
-def operational_rows(accepted: DataFrame, landed_at: dt.datetime) -> DataFrame:
+def next_operational_id(wh: Warehouse) -> int:
+    """First id that no load of the operational table has reserved or used."""
+    if wh.exists(OPERATIONAL, ID_RANGES_TABLE):
+        last = wh.read(OPERATIONAL, ID_RANGES_TABLE).agg(F.max("last_id"))
+    elif wh.exists(OPERATIONAL, OPERATIONAL_TABLE):
+        last = read_operational(wh).agg(F.max("id"))
+    else:
+        return 0
+    (last_id,) = last.first()
+    return 0 if last_id is None else last_id + 1
+
+
+def reserve_ids(wh: Warehouse, msgs: DataFrame, load_id: str) -> DataFrame:
+    """For each topic partition of a load, the number that turns its offsets into row ids.
+
+    The ids follow those of all earlier loads. They are stored before any row
+    is written, so a retry of the load gives every message the same id again.
+    Loads of one table must reserve their ids one after another.
+    """
+    name = f"{ID_RANGES_TABLE}/load_id={load_id}"
+    if not wh.exists(OPERATIONAL, name):
+        offsets = msgs.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"))
+        # One row for each topic partition, so a single task can number them.
+        earlier = Window.orderBy("kafka_partition").rowsBetween(Window.unboundedPreceding, -1)
+        used = F.coalesce(F.sum(F.col("high") - F.col("low") + 1).over(earlier), F.lit(0))
+        shift = F.lit(next_operational_id(wh)) + used - F.col("low")
+        ranges = offsets.select("kafka_partition", shift.cast("bigint").alias("shift"), (shift + F.col("high")).cast("bigint").alias("last_id"))
+        ranges.write.mode("overwrite").parquet(wh.path(OPERATIONAL, name))
+    return msgs.sparkSession.read.parquet(wh.path(OPERATIONAL, name)).select("kafka_partition", "shift")
+
+
+def operational_rows(accepted: DataFrame, ids: DataFrame, landed_at: dt.datetime) -> DataFrame:
     """Accepted readings as operational-table rows with a row id and landing time."""
-    return accepted.select(
-        telemetry.message_row_id(F.col("kafka_partition"), F.col("kafka_offset")).alias("id"),
+    return accepted.join(ids, "kafka_partition", "left").select(
+        (F.col("kafka_offset") + F.col("shift")).alias("id"),
         *telemetry.READING_COLUMNS,
         ntz_literal(landed_at).alias("ingested_at"),
     )
@@ -86,7 +117,7 @@ def load_operational(wh: Warehouse, msgs: DataFrame, load_id: str, landed_at: dt
     accepted, rejected = telemetry.split_messages(msgs)
     rows_path = f"{wh.path(OPERATIONAL, OPERATIONAL_TABLE)}/load_id={load_id}"
     rej_path = f"{wh.path(QUARANTINE, MESSAGE_REJECTS_TABLE)}/load_id={load_id}"
-    operational_rows(accepted, landed_at).write.mode("overwrite").parquet(rows_path)
+    operational_rows(accepted, reserve_ids(wh, msgs, load_id), landed_at).write.mode("overwrite").parquet(rows_path)
     rejected.write.mode("overwrite").parquet(rej_path)
     return rows_path, rej_path
 

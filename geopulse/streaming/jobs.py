@@ -108,8 +108,8 @@ def stream_operational(
     """Land telemetry messages in the operational table; quarantine non-objects.
 
     ``ingested_at`` is the driver's UTC clock when the micro-batch is written,
-    so it is never before the job started; ids derive from partition and
-    offset, so a replayed batch reproduces the same rows in its own folder.
+    so it is never before the job started. Row ids are reserved for a batch
+    before it is written, so a replayed batch gives its messages the same ids.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
