@@ -1,303 +1,130 @@
 """Language-model scores by prediction by partial matching.
 
-The model predicts a text byte by byte. The context of a byte is all that its
-word holds so far: a node of the byte trie of all training words. A byte that
-never followed there is reached by an escape to shorter contexts (the last two
-bytes, the last one, none), in which the bytes already ruled out no longer
-count. How likely an escape is follows from the trie itself: each use of a
-word is left out in turn, which shows how often nodes of the same size meet a
-byte that is new to them. The shorter contexts are learnt from distinct words, since they are
-needed for new ones.
-
-The longest context is the kind of text: the short word that a document uses
-most, which mostly tells its language. A word that never occurred in texts of
-that kind is reached by an escape to the trie of all words.
-
-So a word's probability depends on the word and the kind alone. The trie is
-walked once per distinct word of the corpus, not once per occurrence. It is split by
-the first bytes of the words; the documents are joined with the scored words.
+The model predicts a text byte by byte, from up to ORDER bytes before it; these
+contexts run across words. A byte that is rare or new after the longest context
+gets most of its probability from the next shorter one, down to none at all.
+How much a context gives up to the shorter one follows from its number of
+different followers. A shorter context counts in how many longer ones a byte
+followed, not how often, since it is only needed where these fall short.
+
+A context with its next byte is a number. Spark counts these numbers and joins
+every context with the next shorter one, which meets at most 256 longer ones,
+so no group grows with the corpus. To score the texts, they are dealt into
+slices of bounded size. Each slice asks once for every number that it holds.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, groupby
-from math import log10
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm.text import as_bytes, spaced_words
 from geopulse.sources.warehouse import ensure_checkpoint_dir
 
-#: Ends every word; no word contains it. The end of a text is an empty word.
-END = b" "
-#: First bytes that say which part of the trie a word is in.
-ROOT_BYTES = 3
-#: The kind of a text is a word of up to so many letters A-Z, padded with spaces.
-KIND_BYTES = 3
+#: Bytes in the longest context.
+ORDER = 5
+#: Precedes every text; a number is read from eight bytes, of which the last ORDER + 1 count.
+START = b" " * 7
+#: Bytes of text whose contexts are counted or looked up together.
+SLICE_BYTES = 8_000_000
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 600_000
 #: At most so many of the most frequent words are looked up where the documents are read, all others by a join.
 COMMON_WORDS = 50_000
 COMMON_WORD_BYTES = 40
 
-Counts = dict[int, int]
-
-
-class ShortContexts(NamedTuple):
-    """What follows two bytes, one byte and nothing, in distinct training words."""
-
-    two: dict[bytes, Counts]
-    one: dict[bytes, Counts]
-    none: dict[bytes, Counts]
-
-    @classmethod
-    def of(cls, rows: Iterator[tuple[bytes, int]]) -> ShortContexts:
-        tables: tuple[dict, ...] = (defaultdict(Counter), defaultdict(Counter), defaultdict(Counter))
-        for three, n in rows:
-            for dropped, table in enumerate(tables):
-                table[three[dropped:2]][three[2]] += n
-        return cls(*(dict(table) for table in tables))
-
-    def log_probability(self, before: bytes, byte: int, ruled_out: frozenset[int]) -> float:
-        """log10 of the probability of ``byte`` after two bytes, given that it is none of ``ruled_out``."""
-        total, excluded = 0.0, set(ruled_out)
-        for table, context in zip(self, (before, before[1:], b""), strict=True):
-            counts = {b: n for b, n in table.get(context, {}).items() if b not in excluded}
-            if not counts:
-                continue
-            whole = sum(counts.values()) + len(counts)
-            if byte in counts:
-                return total + log10(counts[byte] / whole)
-            total += log10(len(counts) / whole)
-            excluded |= counts.keys()
-        return total - log10(256 - len(excluded))
-
-
-def size_class(n: int) -> int:
-    """Small numbers themselves, larger ones by powers of two."""
-    return n if n < 4 else 2 + n.bit_length()
-
-
-class Escapes:
-    """How often nodes meet a new byte, by their uses and their number of followers."""
-
-    def __init__(self, rows: Iterator[tuple[int, int, int, int]] = ()):
-        self.new: Counter[tuple[int, int]] = Counter()
-        self.known: Counter[tuple[int, int]] = Counter()
-        for uses, followers, new, known in rows:
-            self.new[uses, followers] += new
-            self.known[uses, followers] += known
-
-    def leave_out(self, followers: list[int], times: int = 1) -> None:
-        """Leave out each use of a node once, given how often each of its followers was used."""
-        uses, single = sum(followers), followers.count(1)
-        if uses > 1:
-            left = size_class(uses - 1)
-            self.new[left, size_class(len(followers) - 1)] += single * times
-            self.known[left, size_class(len(followers))] += (uses - single) * times
-
-    def rows(self) -> list[tuple[int, int, int, int]]:
-        return [(*key, self.new[key], self.known[key]) for key in self.new.keys() | self.known.keys()]
-
-    def probability(self, uses: int, followers: int) -> float:
-        """Between 0 and 1, both excluded; classes never met lean on the number of followers."""
-        key = size_class(uses), size_class(followers)
-        new, known = self.new[key], self.known[key]
-        return (new + followers / (uses + followers)) / (new + known + 1)
-
-
-def children(words: list[bytes], sums: list[int], low: int, high: int, depth: int) -> list[tuple[int, int, int, int]]:
-    """Followers of the trie node that holds words ``low`` to ``high``: byte, range of words and training uses."""
-    found = []
-    while low < high:
-        byte, start = words[low][depth], low
-        while low < high and words[low][depth] == byte:
-            low += 1
-        found.append((byte, start, low, sums[low] - sums[start]))
-    return found
-
-
-class WordTrie:
-    """Scores sorted words whose trie nodes are ranges of the sorted list."""
-
-    def __init__(self, short: ShortContexts, escapes: Escapes):
-        self.short = short
-        self.escapes = escapes
-        self.known: dict[bytes, float] = {}
-
-    def unseen(self, word: bytes, at: int) -> float:
-        """log10 probability of the bytes from ``at`` on, all from short contexts."""
-        total, padded = 0.0, END * 2 + word
-        for i in range(at, len(word)):
-            three = padded[i : i + 3]
-            if three not in self.known:
-                self.known[three] = self.short.log_probability(three[:2], three[2], frozenset())
-            total += self.known[three]
-        return total
-
-    def step(self, prefix: bytes, byte: int, n: int, followers: dict[int, int]) -> float:
-        """log10 probability of ``byte``, used ``n`` times, at a node with these followers."""
-        uses = sum(followers.values())
-        escape = self.escapes.probability(uses, len(followers))
-        if n:
-            return log10((1 - escape) * n / uses)
-        return log10(escape) + self.short.log_probability((END * 2 + prefix)[-2:], byte, frozenset(followers))
-
-    def scores(self, words: list[bytes], counts: list[int], depth: int = 0, before: float = 0.0) -> list[float]:
-        """log10 probability of each word (with its end), given that of the first ``depth`` bytes they share."""
-        found = [0.0] * len(words)
-        sums = [0, *accumulate(counts)]
-        nodes = [(0, len(words), depth, before)] if words else []
-        while nodes:
-            low, high, depth, score = nodes.pop()
-            seen = sums[high] - sums[low]
-            if not seen:
-                for i in range(low, high):
-                    found[i] = score + self.unseen(words[i], depth)
-                continue
-            if high - low == 1:
-                found[low] = score + (len(words[low]) - depth) * log10(1 - self.escapes.probability(seen, 1))
-                continue
-            below = children(words, sums, low, high, depth)
-            followers = {byte: n for byte, _, _, n in below if n}
-            for byte, start, stop, n in below:
-                after = score + self.step(words[start][:depth], byte, n, followers)
-                if depth + 1 == len(words[start]):
-                    found[start] = after
-                else:
-                    nodes.append((start, stop, depth + 1, after))
-        return found
-
+_COUNTS = pa.schema([("word", pa.binary()), ("seen", pa.int64()), ("uses", pa.int64())])
+_STRINGS = pa.schema([("string", pa.int64()), ("seen", pa.int64())])
+_WANTED = pa.schema([("slice", pa.int64()), ("string", pa.int64())])
+_TOKENS = pa.schema(
+    [("row", pa.int64()), ("doc_id", pa.int64()), ("word", pa.binary()), ("n", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
+)
 
-def leave_out_words(escapes: Escapes, words: list[bytes], counts: list[int], depth: int = 0) -> None:
-    """Leave out each use of each node of the trie below ``depth``."""
-    sums = [0, *accumulate(counts)]
-    nodes = [(0, len(words), depth)] if words else []
-    while nodes:
-        low, high, depth = nodes.pop()
-        if high - low == 1:
-            escapes.leave_out([counts[low]], len(words[low]) - depth)
-            continue
-        below = children(words, sums, low, high, depth)
-        escapes.leave_out([n for _, _, _, n in below])
-        nodes += [(start, stop, depth + 1) for _, start, stop, _ in below if depth + 1 < len(words[start])]
 
+def last_bytes(order: int) -> int:
+    """Keeps the last byte of a number and the ``order`` bytes before it."""
+    return (1 << 8 * (order + 1)) - 1
 
-def _record(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[] for _ in schema]
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
+def predicted_bytes(words: list[bytes]) -> bytes:
+    """The words with a space behind each, and one more for the end of the text."""
+    return b" ".join([*words, b"", b""])
 
-_COUNTS = pa.schema([("key", pa.binary()), ("seen", pa.int64()), ("uses", pa.int64())])
-_SCORED = pa.schema([("word", pa.binary()), ("seen", pa.int64()), ("uses", pa.int64()), ("score", pa.float64())])
-_TOKENS = pa.schema(
-    [("row", pa.int64()), ("doc_id", pa.int64()), ("key", pa.binary()), ("n", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
-)
 
+def strings_of(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts behind the ORDER bytes before it, as one number."""
+    if not texts:
+        return np.empty(0, np.int64)
+    data = b"".join(START + text for text in texts)
+    strings = np.ndarray((len(data) - len(START),), ">i8", data, 0, (1,)).astype(np.int64)
+    strings &= last_bytes(ORDER)
+    lengths = np.array([(len(text), len(START)) for text in texts]).ravel()
+    return strings[np.repeat(np.tile([True, False], len(texts)), lengths)[: len(strings)]]
 
-def kind_of_text(words: list[bytes]) -> bytes:
-    """The most used short word (of equals the first in the alphabet); spaces if there is none."""
-    short = Counter([word for word in words if len(word) <= KIND_BYTES])
-    return min(((-n, word) for word, n in short.items() if word.isalpha()), default=(0, b""))[1].ljust(KIND_BYTES)
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses of every word in training texts and in all."""
+    tables: dict[bool, Counter[bytes]] = {True: Counter(), False: Counter()}
 
-def _counts(tables: dict[tuple[bytes, bool], Counter[bytes]]) -> Iterator[pa.RecordBatch]:
-    for (kind, learn), counts in tables.items():
-        uses = np.fromiter(counts.values(), np.int64, len(counts))
-        keys = pa.array([kind + word + END for word in counts], pa.binary())
-        yield pa.RecordBatch.from_arrays([keys, pa.array(uses * learn), pa.array(uses)], schema=_COUNTS)
-
+    def counted() -> Iterator[pa.RecordBatch]:
+        for learn, counts in tables.items():
+            uses = np.fromiter(counts.values(), np.int64, len(counts))
+            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(uses * learn), pa.array(uses)], schema=_COUNTS)
+            counts.clear()
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Uses of every word, each behind the kind of its text, in training texts and in all."""
-    tables: dict[tuple[bytes, bool], Counter[bytes]] = defaultdict(Counter)
     for batch in batches:
         for learn, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
-            words = [*spaced_words(text), b""]
-            tables[kind_of_text(words), learn].update(words)
+            tables[learn].update([*spaced_words(text), b""])
         if sum(map(len, tables.values())) > HELD_WORDS:
-            yield from _counts(tables)
-            tables.clear()
-    yield from _counts(tables)
+            yield from counted()
+    yield from counted()
+
 
+def _string_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Uses in training texts of every string of any text."""
+    held: dict[bool, list[bytes]] = {True: [], False: []}
+    size = 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for learn, texts in held.items():
+            strings, uses = np.unique(strings_of(texts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(strings), pa.array(uses * learn)], schema=_STRINGS)
+            texts.clear()
 
-def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
     for batch in batches:
-        for word in batch.column(0).to_pylist():
-            padded = END * 2 + word
-            counts.update(padded[i : i + 3] for i in range(len(word)))
-    yield _record(list(counts.items()), pa.schema([("three", pa.binary()), ("n", pa.int64())]))
+        for learn, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
+            held[learn].append(predicted_bytes(spaced_words(text)))
+            size += len(text)
+            if size > SLICE_BYTES:
+                yield from counted()
+                size = 0
+    yield from counted()
 
 
-def score_words(words: DataFrame) -> DataFrame:
-    """Add the model's log10 probability to each distinct word.
+def score_strings(strings: DataFrame) -> DataFrame:
+    """log10 probability of the last byte of each string after the bytes before it.
 
-    ``words`` has the columns word (binary, with its end), seen (uses in
-    training texts) and uses. The driver holds two tables whose keys are
-    three bytes long, so their size has a bound that no corpus exceeds.
+    ``strings`` has the columns string (distinct) and seen (uses in training texts).
     """
-    learnt = words.filter("seen > 0").select("word", "seen")
-    trigrams = learnt.select("word").mapInArrow(_trigrams, "three binary, n bigint").groupBy("three").agg(F.sum("n"))
-    short = ShortContexts.of((bytes(three), n) for three, n in trigrams.collect())
-    root = F.substring("word", 1, ROOT_BYTES)
-    roots = sorted((bytes(key), n) for key, n in words.groupBy(root).agg(F.sum("seen")).collect())
-
-    def leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        escapes = Escapes()
-        for group in _roots(batches):
-            if not group[0][0][:ROOT_BYTES].endswith(END):
-                leave_out_words(escapes, *map(list, zip(*group, strict=True)), ROOT_BYTES)
-        yield _record(escapes.rows(), pa.schema([(name, pa.int64()) for name in ("uses", "followers", "fresh", "known")]))
-
-    events = learnt.repartition(root).sortWithinPartitions("word").mapInArrow(leave_out, "uses bigint, followers bigint, fresh bigint, known bigint")
-    escapes = Escapes(map(tuple, events.groupBy("uses", "followers").agg(F.sum("fresh"), F.sum("known")).collect()))
-    ahead = _root_scores(WordTrie(short, escapes), roots)
-    shared = words.sparkSession.sparkContext.broadcast((short, escapes, ahead))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short, escapes, ahead = shared.value
-        trie = WordTrie(short, escapes)
-        for group in _roots(batches):
-            names, seen, _ = map(list, zip(*group, strict=True))
-            key = names[0][:ROOT_BYTES]
-            scores = [ahead[key]] if key.endswith(END) else trie.scores(names, seen, ROOT_BYTES, ahead[key])
-            yield _record([(*word, score) for word, score in zip(group, scores, strict=True)], _SCORED)
-
-    dealt = words.select("word", "seen", "uses").repartition(root).sortWithinPartitions("word")
-    return dealt.mapInArrow(run, "word binary, seen bigint, uses bigint, score double")
-
-
-def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows with equal first bytes of their word, from rows in the order of their words."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
-    return (list(group) for _, group in groupby(rows, key=lambda row: row[0][:ROOT_BYTES]))
-
-
-def _root_scores(trie: WordTrie, roots: list[tuple[bytes, int]]) -> dict[bytes, float]:
-    """log10 probability that a word begins with each root."""
-    followers: dict[bytes, Counts] = defaultdict(Counter)
-    for key, n in roots:
-        for i in range(len(key) if n else 0):
-            followers[key[:i]][key[i]] += n
-    scores = {}
-    for key, _ in roots:
-        score = 0.0
-        for i in range(len(key)):
-            if key[:i] not in followers:
-                score += trie.unseen(key, i)
-                break
-            score += trie.step(key[:i], key[i], followers[key[:i]].get(key[i], 0), followers[key[:i]])
-        scores[key] = score
-    return scores
+    levels = [strings]
+    for order in reversed(range(ORDER)):
+        shorter = F.col("string").bitwiseAND(F.lit(last_bytes(order))).alias("string")
+        levels.append(levels[-1].groupBy(shorter).agg(F.count_if(F.col("seen") > 0).alias("seen")).checkpoint())
+    context = Window.partitionBy(F.shiftright("string", 8))
+    uses, followers = F.sum("seen").over(context), F.count_if(F.col("seen") > 0).over(context)
+    found = strings.sparkSession.createDataFrame([(0, 1 / 256)], "shorter bigint, before double")
+    for order, level in enumerate(reversed(levels)):
+        shorter = F.col("string").bitwiseAND(F.lit(last_bytes(order - 1))).alias("shorter")
+        steps = level.select("string", "seen", uses.alias("uses"), followers.alias("followers"), shorter).join(found, "shorter")
+        there = (F.col("seen") + F.col("followers") * F.col("before")) / (F.col("uses") + F.col("followers"))
+        found = steps.select(F.col("string").alias("shorter"), F.when(F.col("uses") > 0, there).otherwise(F.col("before")).alias("before"))
+    return found.select(F.col("shorter").alias("string"), F.log10("before").alias("score"))
 
 
 def lowest_common_band(sizes: dict[int, int], most: int = COMMON_WORDS) -> int:
@@ -311,68 +138,53 @@ def lowest_common_band(sizes: dict[int, int], most: int = COMMON_WORDS) -> int:
     return lowest
 
 
+def _wanted(texts: pa.Table) -> pa.Table:
+    """The distinct strings of a slice of texts."""
+    strings = np.unique(strings_of([predicted_bytes(spaced_words(text)) for text in as_bytes(texts["text"])]))
+    return pa.table([np.full(len(strings), texts["slice"][0].as_py()), strings], schema=_WANTED)
+
+
 def _document_words(shared: Broadcast):
-    """Sums over the common words of each document, and its other words one by one."""
+    """Scores and sums over the common words of each document of a slice, and its other words one by one."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(texts: pa.Table, scored: pa.Table) -> pa.Table:
         common = shared.value
-        for batch in batches:
-            keys: list[bytes] = []
-            uses: list[int] = []
-            firsts, sums = [], []
-            for text in as_bytes(batch.column(2)):
-                words = [*spaced_words(text), b""]
-                kind = kind_of_text(words)
-                table = common.get(kind, {})
-                n_known, base, score = 0, 0.0, 0.0
-                firsts.append(len(keys))
-                for word, n in Counter(words).items():
-                    if word in table:
-                        known, base_of_word, score_of_word = table[word]
-                        n_known += n * known
-                        base += n * base_of_word
-                        score += n * score_of_word
-                    else:
-                        keys.append(kind + word + END)
-                        uses.append(n)
-                # The sums travel with the first of the other words, or with an end that is not counted.
-                if firsts[-1] == len(keys):
-                    keys.append(kind + END)
-                    uses.append(0)
-                sums.append((len(words), n_known, base, score))
-            if not sums:
-                continue
-            places = np.array(firsts, np.int64)
-            times = np.diff(places, append=len(keys))
-            of_document = pa.array(np.repeat(np.arange(len(places)), times))
-            columns = [batch.column(0).take(of_document), batch.column(1).take(of_document), pa.array(keys, pa.binary()), pa.array(uses, pa.int64())]
-            for values, field in zip(zip(*sums, strict=True), list(_TOKENS)[4:], strict=True):
-                column = np.zeros(len(keys), field.type.to_pandas_dtype())
-                column[places] = values
-                columns.append(pa.array(column))
-            yield pa.RecordBatch.from_arrays(columns, schema=_TOKENS)
+        order = np.argsort(scored["string"].to_numpy())
+        strings, scores = scored["string"].to_numpy()[order], scored["score"].to_numpy()[order]
+        keys: list[bytes] = []
+        uses: list[int] = []
+        firsts, sums = [], []
+        for text in as_bytes(texts["text"]):
+            words = [*spaced_words(text), b""]
+            n_known, base = 0, 0.0
+            firsts.append(len(keys))
+            for word, n in Counter(words).items():
+                if word in common:
+                    known, base_of_word = common[word]
+                    n_known += n * known
+                    base += n * base_of_word
+                else:
+                    keys.append(word)
+                    uses.append(n)
+            # The sums travel with the first of the other words, or with an end that is not counted.
+            if firsts[-1] == len(keys):
+                keys.append(b"")
+                uses.append(0)
+            score = scores[np.searchsorted(strings, strings_of([predicted_bytes(words[:-1])]))].sum()
+            sums.append((len(words), n_known, base, score))
+        places = np.array(firsts, np.int64)
+        of_document = np.repeat(np.arange(len(places)), np.diff(places, append=len(keys)))
+        rows = (texts["slice"][0].as_py() << 32) + of_document if sums else of_document
+        columns = [pa.array(rows), texts["doc_id"].take(pa.array(of_document)), pa.array(keys, pa.binary()), pa.array(uses, pa.int64())]
+        for values, field in zip(zip(*sums, strict=True) if sums else [[]] * 4, list(_TOKENS)[4:], strict=True):
+            column = np.zeros(len(keys), field.type.to_pandas_dtype())
+            column[places] = values
+            columns.append(pa.array(column))
+        return pa.table(columns, schema=_TOKENS)
 
     return run
 
 
-def score_in_kind(by_kind: DataFrame) -> Column:
-    """log10 probability of a word in its kind of text, from its uses there (seen) and its score in all texts (of_word).
-
-    Every word seen in a kind gives up the same part of one use to the escape, as large as words used once and twice
-    suggest. The driver holds one row for each kind; there are at most 26 + 26**2 + 26**3 kinds and the empty one.
-    """
-    kind = F.substring("key", 1, KIND_BYTES)
-    seen = F.col("seen")
-    found = by_kind.filter(seen > 0).groupBy(kind).agg(F.sum(seen), F.count("*"), F.count_if(seen == 1), F.count_if(seen == 2)).collect()
-    once, twice = sum(row[3] for row in found), sum(row[4] for row in found)
-    given_up = (once + 0.5) / (once + 2 * twice + 1)
-    sizes = F.from_json(F.lit(json.dumps({bytes(k).decode(): [n, given_up * distinct / n] for k, n, distinct, *_ in found})), "map<string, array<double>>")
-    size = F.try_element_at(sizes, kind.cast("string"))
-    of_word = F.col("of_word")
-    there = F.log10((seen - given_up) / size[0] + size[1] * F.pow(F.lit(10.0), of_word))
-    return F.when(seen > 0, there).when(size.isNotNull(), F.log10(size[1]) + of_word).otherwise(of_word)
-
-
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model of those for which ``learn`` holds.
 
@@ -384,35 +196,36 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    counted = docs.select(F.coalesce(learn, F.lit(False)), F.col(text)).mapInArrow(_word_counts, "key binary, seen bigint, uses bigint")
-    by_kind = counted.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")).checkpoint()
-    word = F.substring("key", KIND_BYTES + 1, 2**31 - 1).alias("word")
-    words = by_kind.groupBy(word).agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")).checkpoint()
-    n, v = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
+    learnt = docs.select(F.coalesce(learn, F.lit(False)), F.col(text))
+    counted = learnt.mapInArrow(_word_counts, "word binary, seen bigint, uses bigint")
+    words = counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")).checkpoint()
+    size = F.sum(F.col("uses") * (F.octet_length("word") + 1))
+    n, v, n_bytes = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0), F.coalesce(size, F.lit(0))).first()
     base = F.log10((F.col("seen") + 0.5) / (n + 0.5 * (v + 1)))
-    by_word = score_words(words).select("word", (F.col("seen") > 0).cast("int").alias("known"), base.alias("base"), F.col("score").alias("of_word"))
-    scored = by_kind.select("*", word).join(by_word, "word").select("key", "uses", "known", "base", score_in_kind(by_kind).alias("of_word")).checkpoint()
+    scored = words.select("word", "uses", (F.col("seen") > 0).cast("int").alias("known"), base.alias("base"))
 
-    short = scored.filter(F.octet_length("key") <= COMMON_WORD_BYTES)
+    short = scored.filter(F.octet_length("word") <= COMMON_WORD_BYTES)
     # A sorted limit would send so many words of every partition to the driver.
     band = F.floor(F.log2("uses") * 16)
     lowest = lowest_common_band(dict(map(tuple, short.groupBy(band).agg(F.count("*")).collect())))
     common = short.filter(band >= lowest).drop("uses").collect()
-    tables: dict[bytes, dict[bytes, tuple]] = defaultdict(dict)
-    for key, *values in common:
-        tables[bytes(key[:KIND_BYTES])][bytes(key[KIND_BYTES:-1])] = tuple(values)
-    shared = spark.sparkContext.broadcast(dict(tables))
-
-    rows = docs.select(F.monotonically_increasing_id(), F.col(doc_id).cast("bigint"), F.col(text))
-    tokens = rows.mapInArrow(
-        _document_words(shared), "row bigint, doc_id bigint, key binary, n bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+    shared = spark.sparkContext.broadcast({bytes(word): tuple(values) for word, *values in common})
+
+    strings = learnt.mapInArrow(_string_counts, "string bigint, seen bigint").groupBy("string").agg(F.sum("seen").alias("seen")).checkpoint()
+    # Asking and scoring read the same columns, so that Spark deals out the texts only once.
+    number = F.pmod(F.xxhash64(doc_id, text), F.lit(n_bytes // SLICE_BYTES + 1))
+    slices = docs.select(number.alias("slice"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+    wanted = slices.groupBy("slice").applyInArrow(_wanted, "slice bigint, string bigint")
+    answers = wanted.join(score_strings(strings), "string").select("slice", "string", "score")
+    tokens = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        _document_words(shared), "row bigint, doc_id bigint, word binary, n bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     )
-    parts = tokens.join(scored.drop("uses"), "key")
+    parts = tokens.join(scored.drop("uses"), "word")
     sums = parts.groupBy("row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         F.sum(F.col("n_known") + F.col("n") * F.col("known")).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"),
         F.sum(F.col("base_score") + F.col("n") * F.col("base")).alias("base_score"),
-        F.sum(F.col("score") + F.col("n") * F.col("of_word")).alias("score"),
+        F.sum("score").alias("score"),
     )
     return sums.drop("row")

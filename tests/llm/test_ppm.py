@@ -36,32 +36,48 @@ def test_base_scores_match_a_direct_count(spark):
     assert ppm.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_followers_of_a_node_share_one_probability():
-    words = {b"the ": 5, b"then ": 2, b"tea ": 1, b"a ": 3, b" ": 4}
-    padded = [b"  " + word for word in words]
-    short = ppm.ShortContexts.of(Counter(word[i : i + 3] for word in padded for i in range(len(word) - 2)).items())
-    escapes = ppm.Escapes()
-    ppm.leave_out_words(escapes, sorted(words), [words[word] for word in sorted(words)])
-    trie = ppm.WordTrie(short, escapes)
-    followers = {ord("e"): 1, ord("h"): 7}
-    total = sum(10 ** trie.step(b"t", byte, followers.get(byte, 0), followers) for byte in range(256))
-    assert total == pytest.approx(1)
-    assert sum(10 ** trie.unseen(bytes([byte]), 0) for byte in range(256)) == pytest.approx(1)
-
-
-def test_known_words_score_by_their_path():
-    words = sorted([b"ab ", b"abc ", b"xy "])
-    escapes = ppm.Escapes()
-    trie = ppm.WordTrie(ppm.ShortContexts.of([(b"  a", 2), (b" ab", 2), (b"ab ", 1), (b"abc", 1)]), escapes)
-    scores = dict(zip(words, trie.scores(words, [3, 0, 1]), strict=True))
-    assert scores[b"ab "] > scores[b"xy "]
-    assert scores[b"ab "] > scores[b"abc "]
-
-
-def test_kind_of_text_is_its_commonest_short_word():
-    assert ppm.kind_of_text(b"die maus und die katze und x1".split()) == b"die"
-    assert ppm.kind_of_text([b"be", b"a", b"longer", b""]) == b"a  "
-    assert ppm.kind_of_text([b"12", "é".encode(), b""]) == b"   "
+def direct_scores(learnt: list[str], texts: list[str]) -> list[float]:
+    """log10 probabilities from dictionaries of all contexts."""
+
+    def steps(text: str) -> list[tuple[bytes, int]]:
+        data = b" " * ppm.ORDER + b"".join(word + b" " for word in [*text.encode().lower().split(), b""])
+        return [(data[i - ppm.ORDER : i], data[i]) for i in range(ppm.ORDER, len(data))]
+
+    levels = [Counter(step for text in learnt for step in steps(text))]
+    for _ in range(ppm.ORDER):
+        levels.append(Counter((context[1:], byte) for context, byte in levels[-1]))
+    followers: dict[tuple[int, bytes], list[int]] = {}
+    for level in levels:
+        for (context, _), n in level.items():
+            followers.setdefault((len(context), context), []).append(n)
+
+    def probability(context: bytes, byte: int) -> float:
+        before = probability(context[1:], byte) if context else 1 / 256
+        there = followers.get((len(context), context), [])
+        return (levels[ppm.ORDER - len(context)][context, byte] + len(there) * before) / (sum(there) + len(there)) if there else before
+
+    assert sum(probability(b"n the"[-ppm.ORDER :], byte) for byte in range(256)) == pytest.approx(1)
+    return [sum(math.log10(probability(*step)) for step in steps(text)) for text in texts]
+
+
+def test_scores_match_a_direct_count_of_contexts(spark, monkeypatch):
+    random.seed(5)
+    texts = [" ".join(random.choices(["the", "then", "Éa", "in", "thorn", "a", "x1", "漢字"], k=random.randrange(0, 30))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    expected = direct_scores([text for i, text in enumerate(texts) if i % 5 != 1], texts)
+    monkeypatch.setattr(ppm, "SLICE_BYTES", 700)
+    got = {row.doc_id: row.score for row in ppm.score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(expected)
+
+
+def test_the_order_of_words_counts(spark):
+    random.seed(6)
+    words = ["".join(random.choices("abcdefgh", k=4)) for _ in range(60)]
+    passage = " ".join(words)
+    shuffled = " ".join(random.sample(words, len(words)))
+    docs = spark.createDataFrame([(0, passage), (1, passage), (2, shuffled)], "doc_id bigint, text string")
+    copied, other = (row.score for row in ppm.score_texts(docs, F.col("doc_id") == 0).filter("doc_id > 0").orderBy("doc_id").collect())
+    assert copied > other + 10
 
 
 def test_held_out_texts_score_above_word_frequencies(spark):
