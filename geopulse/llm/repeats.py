@@ -33,6 +33,9 @@ TRIGGER_BYTES = 24
 #: Low bits of a hash that hold its position, so that the first of equal hashes is the smallest.
 PLACE_BITS = 31
 
+#: An odd number that spreads ids over all bits.
+DOC_FACTOR = 0x1E3779B97F4A7C15
+
 #: Stands for a missing id, which comes last.
 NO_ID = 2**63 - 1
 
@@ -88,7 +91,7 @@ def _phrases(length: int):
 
     Of equal phrases in a batch only the first goes there. The others are repeated whatever the rest
     of the corpus holds: their place is made negative, and they are dealt out by document. So a phrase
-    that most documents share does not pile up in one task.
+    that most documents share does not pile up in one task, nor do the phrases of a text with many copies.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +108,7 @@ def _phrases(length: int):
             order = order[is_first(phrases[order], docs[order], versions[order], places[order])]
             again = order[~is_first(phrases[order])]
             places[again] = ~places[again]
-            heads[again] = versions[again]
+            heads[again] = versions[again] ^ docs[again] * DOC_FACTOR
             phrases[again] = 0
             yield pa.RecordBatch.from_arrays([pa.array(column[order]) for column in (heads, phrases, docs, versions, places)], schema=_PHRASES)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from geopulse.llm import repeats
@@ -56,3 +57,11 @@ def test_missing_and_repeated_ids(spark):
     assert [r for r in got if r[0] != 4] == [(2, 0), (None, 200)]
     assert [n for doc_id, n in got if doc_id == 4] in ([0, 0, 200], [0, 200, 200])
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_phrases_of_copies_are_dealt_out_by_document():
+    text = "".join(random.Random(7).choices("abcdefgh", k=2000))
+    batch = pa.record_batch([pa.array(range(50)), pa.array([5] * 50), pa.array([text] * 50)], ["doc", "version", "text"])
+    rows = next(repeats._phrases(100)(iter([batch]))).to_pylist()
+    keys = {row["doc"]: row["head"] for row in rows if row["place"] < 0}
+    assert len(set(keys.values())) == len(keys) == 49
