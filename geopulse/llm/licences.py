@@ -9,6 +9,8 @@ steps are DataFrame operations.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,9 +65,19 @@ NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License", "BSD-2-Clause"],
     "BSD-3-Clause": ["the BSD 3-Clause License", "BSD-3-Clause"],
     **{
-        f"{short}-{version}.0": [f"the GNU {long} License, version {version}", f"the GNU {long} License v{version}.0", f"{short}-{version}.0"]
-        for short, long, versions in (("GPL", "General Public", (2, 3)), ("AGPL", "Affero General Public", (3,)), ("LGPL", "Lesser General Public", (3,)))
+        f"{short}-{version}{suffix}": [
+            f"the GNU {long} License, version {version.removesuffix('.0')}{words}",
+            f"GNU {long} License v{version}{words}",
+            f"the GNU {long} License v{version}{words}",
+            f"{short}-{version}{suffix}",
+        ]
+        for short, long, versions in (
+            ("GPL", "General Public", ("2.0", "3.0")),
+            ("AGPL", "Affero General Public", ("3.0",)),
+            ("LGPL", "Lesser General Public", ("2.1", "3.0")),
+        )
         for version in versions
+        for suffix, words in (("", ""), ("-only", " only"), ("-or-later", " or later"))
     },
     **{
         f"CC-{terms}-{version}": [f"CC {terms} {version}", f"CC-{terms}-{version}"]
@@ -80,9 +92,25 @@ PHRASES = [
 ] + ["SPDX-License-Identifier: "]
 
 
+def stored_texts() -> list[tuple[str, str]]:
+    """Licence ids with the texts of the package's folder, each also without what follows its terms."""
+    found = []
+    for file in files("geopulse.llm").joinpath("licence_texts").iterdir():
+        text, end = file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms = text.partition(end)[0]
+        licence = file.name.removesuffix(".txt").partition("_")[0]
+        found += [(licence, variant) for variant in {text, terms, terms + end}] if end in text else [(licence, text)]
+        if licence.startswith("BSD"):
+            # The line may follow the copyright line or be missing, and a title may come first.
+            grant = text[text.index("Redistribution and use") :]
+            title = f"BSD {licence[4]}-Clause License\n"
+            found += [(licence, first + rights + grant) for first in ("", title) for rights in ("", "All rights reserved.\n")]
+    return found
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """Licence ids with the texts and notices that stand for them."""
-    rows = [(name, text) for name, texts in TEXTS.items() for text in texts]
+    rows = [(name, text) for name, texts in TEXTS.items() for text in texts] + stored_texts()
     rows += [(licence, phrase + name) for licence, names in NAMES.items() for name in names for phrase in PHRASES]
     return spark.createDataFrame(rows, "licence string, text string")
 
