@@ -80,7 +80,7 @@ def flat_fields(envelope: Column, root: str = DEFAULT_ROOT) -> list[Column]:
     ]
 
 
-def _rows_where(df: DataFrame, keep: Column, row: Column) -> DataFrame:
+def rows_where(df: DataFrame, keep: Column, row: Column) -> DataFrame:
     """Zero or one output rows per input row: ``row`` (a struct) where ``keep`` holds.
 
     The flag and the row are computed side by side in one projection, where
@@ -117,7 +117,7 @@ def drop_deletes(bronze: DataFrame, root: str = DEFAULT_ROOT, content_col: str =
     """
     keep = has_after_image(_parsed(F.col(content_col)), root)
     row = F.struct(*[F.col(c) for c in bronze.columns])
-    return _rows_where(bronze, keep, row)
+    return rows_where(bronze, keep, row)
 
 
 def require_fields(df: DataFrame, cols: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
@@ -165,7 +165,7 @@ def _classified(bronze: DataFrame, root: str, content_col: str, threshold: int,
     lag = lag_seconds(by_name["event_timestamp"], by_name["ingested_at"])
     sev = severity(lag, by_name["latitude"], by_name["longitude"], threshold)
     row = F.struct(*fields, lag.alias("ingestion_lag_seconds"), sev.alias("data_quality_severity"))
-    return _rows_where(bronze, keep, row)
+    return rows_where(bronze, keep, row)
 
 
 def severity_classes(
@@ -215,4 +215,4 @@ def silver_rejects(bronze: DataFrame, root: str = DEFAULT_ROOT, content_col: str
         F.variant_get(env, f"{root}.op", "string").alias("cdc_operation"),
         reason.alias("reason"),
     )
-    return _rows_where(bronze, reason.isNotNull(), row)
+    return rows_where(bronze, reason.isNotNull(), row)

@@ -85,6 +85,12 @@ def _with_parsed(messages: DataFrame, value_col: str) -> DataFrame:
     return messages.withColumn(_VALUE, value)
 
 
+def accepted_values(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
+    """Accepted messages with all their columns, and each one's JSON object as the VARIANT ``value``."""
+    parsed = _with_parsed(messages, value_col).where(is_json_object(F.col(_TEXT), F.col(_VALUE)))
+    return parsed.withColumn("value", F.col(_VALUE)).drop(_TEXT, _VALUE)
+
+
 def reading_fields(v: Column, ts_format: str | None = None) -> list[Column]:
     """Typed reading columns of a parsed message, under the table's names.
 
