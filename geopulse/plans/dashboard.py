@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from geopulse.operators import reports, silver
 from geopulse.operators.selection import Selection
 from geopulse.plans import fleet, layers
-from geopulse.sources.warehouse import GOLD, GOLD_TABLE, SILVER, SILVER_TABLE, Warehouse
+from geopulse.sources.warehouse import GOLD, GOLD_TABLE, Warehouse
 
 
 def dashboard_reports(silver_rows: DataFrame, gold_rows: DataFrame, selection: Selection, as_of: dt.datetime) -> dict[str, DataFrame]:
@@ -67,5 +67,5 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     selection = Selection(fleet.watchlist(spark, tables_dir, fleet.FIELD_TEAM), *fleet.REVIEW_WEEK)
     # Stored Silver keeps its event_date partition column, so the latest
     # readings are found in the newest day partitions only.
-    silver_rows = wh.read(SILVER, SILVER_TABLE).select(*silver.SILVER_COLUMNS, "event_date")
+    silver_rows = layers.stored_silver_by_day(wh).select(*silver.SILVER_COLUMNS, "event_date")
     return refresh_dashboard(silver_rows, layers.stored_gold(wh), selection, fleet.LIVE_AS_OF)

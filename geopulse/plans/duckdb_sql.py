@@ -38,6 +38,8 @@ _PARSED = """SELECT kafka_partition, kafka_offset,
         CASE WHEN json_valid(record_content) THEN CAST(record_content AS JSON) END AS j
     FROM raw_iot_events"""
 
+PARSED_RECORDS = _PARSED.replace("SELECT", "SELECT record_key,", 1)
+
 _LAG = f"({_floor_seconds('ing_us')} - {_floor_seconds('evt_us')})"
 
 _TYPED = f"""event_id, device_id, latitude, longitude,

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopulse.functions.time import epoch_micros, ntz_literal
-from geopulse.operators import cdc, gold
-from geopulse.plans.layers import refresh_all
+from geopulse.operators import cdc, gold, silver
+from geopulse.plans.layers import store_gold, store_silver, stored_silver
 from geopulse.sources import bronze as bronze_io
 from geopulse.sources import telemetry
 from geopulse.sources.warehouse import Warehouse, ensure_checkpoint_dir, source_table
@@ -198,16 +198,16 @@ def apply_to_replica(wh: Warehouse, records: DataFrame) -> DataFrame:
     table alone. The merged blocks are checkpointed before they replace the
     stored ones, so the write never reads the folder it overwrites.
     """
-    changes = cdc.latest_per_id(cdc.decode_changes(records)).withColumn(ID_BLOCK, _id_block(F.col("id")))
+    changes = cdc.latest_per_id(cdc.decode_changes(records)).withColumn(ID_BLOCK, _id_block(F.col("id"))).checkpoint()
     if wh.exists(REPLICA, REPLICA_TABLE):
         blocks = changes.select(ID_BLOCK).distinct()
         old = wh.read(REPLICA, REPLICA_TABLE).join(blocks, ID_BLOCK, "left_semi")
         merged = cdc.apply_changes(old, changes).withColumn(ID_BLOCK, _id_block(F.col("id")))
+        merged = merged.checkpoint()
     else:
         merged = changes
-    merged = merged.checkpoint()
     wh.overwrite_partitions(merged.hint("rebalance", ID_BLOCK), REPLICA, REPLICA_TABLE, (ID_BLOCK,))
-    return cdc.visible_replica(wh.read(REPLICA, REPLICA_TABLE))
+    return cdc.visible_replica(wh.read(REPLICA, REPLICA_TABLE, merged.schema))
 
 
 def replica_apply_changes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -269,7 +269,8 @@ def messages_to_gold(spark: SparkSession, tables_dir: str, warehouse: Warehouse
         "kafka_ts",
     )
     landed = bronze_io.ingest_bronze(wh, insert_records(rows))
-    return refresh_all(wh, landed)
+    store_silver(wh, silver.silver_events(landed))
+    return store_gold(wh, gold.daily_device_metrics(stored_silver(wh)))
 
 
 def replica_gold(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

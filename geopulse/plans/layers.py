@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ BRONZE_SOURCE = "raw_iot_events"
 LOAD_COLUMN = "load_id"
 FULL_LOAD = "full"
 SILVER_PARTITIONS = ("event_date", LOAD_COLUMN)
+# Loads whose rows of a day now lie in that day's merged files.
+MERGED_TABLE = "silver_merged_loads"
+MERGED_SCHEMA = "event_date date, load_id string"
+# Merged rows that wait to replace the files of their days, and which days these are.
+STAGED_TABLE = "silver_compaction_rows"
+PENDING_TABLE = "silver_compaction_days"
+PUBLISHED_AT_ONCE = 8
 REPORT_LAYER = "quality"
 REPORT_TABLE = "data_test_results"
 REJECTS_TABLE = "silver_rejects"
@@ -64,17 +72,51 @@ def store_silver(wh: Warehouse, silver_rows: DataFrame, load_id: str = FULL_LOAD
     ``replace=True`` replaces the whole table (a full rebuild). Otherwise only
     the ``(event_date, load_id)`` partitions of this load are replaced, so
     writing the same load again (a replayed micro-batch) changes nothing
-    and other loads stay as they are. Writing is a pure map stage: each task
-    writes the days its Bronze split holds, with no shuffle of the readings.
+    and other loads stay as they are. Days of the load that have been merged
+    into larger files since it was first written are stored already and left out.
+    Writing is a pure map stage: each task writes the days its Bronze split
+    holds, with no shuffle of the readings.
     """
+    publish_merged_days(wh)
     dated = _dated(silver_rows, load_id)
     if replace:
         wh.overwrite(dated, SILVER, SILVER_TABLE, partition_by=SILVER_PARTITIONS)
+        if wh.exists(SILVER, MERGED_TABLE):
+            wh.overwrite(wh.spark.createDataFrame([], MERGED_SCHEMA), SILVER, MERGED_TABLE)
     else:
+        merged = [day for (day,) in merged_days(wh, load_id).collect()]
+        if merged:
+            dated = dated.where(~F.col("event_date").isin(merged))
         wh.overwrite_partitions(dated, SILVER, SILVER_TABLE, SILVER_PARTITIONS)
     return stored_silver_by_day(wh).where(F.col(LOAD_COLUMN) == F.lit(load_id))
 
 
+def publish_merged_days(wh: Warehouse) -> None:
+    """Replace the files of each day that a compaction has merged by its merged rows.
+
+    Writers of Silver do this first, in case a compaction was cut short here.
+    """
+    if not wh.exists(SILVER, PENDING_TABLE):
+        return
+    staged = wh.read(SILVER, STAGED_TABLE, silver_schema(wh.spark))
+
+    def publish(day: dt.date) -> None:
+        rows = staged.where(F.col("event_date") == F.lit(day)).drop("event_date")
+        wh.overwrite(rows, SILVER, f"{SILVER_TABLE}/event_date={day}", partition_by=(LOAD_COLUMN,))
+
+    # A day is one write of few tasks, so several are written side by side.
+    with ThreadPoolExecutor(PUBLISHED_AT_ONCE) as pool:
+        list(pool.map(publish, [day for (day,) in wh.read(SILVER, PENDING_TABLE).collect()]))
+    wh.overwrite(wh.spark.createDataFrame([], "event_date date"), SILVER, PENDING_TABLE)
+
+
+def merged_days(wh: Warehouse, load_id: str) -> DataFrame:
+    """Days of a load that lie in merged files, as ``event_date``."""
+    if not wh.exists(SILVER, MERGED_TABLE):
+        return wh.spark.createDataFrame([], "event_date date")
+    return wh.read(SILVER, MERGED_TABLE).where(F.col(LOAD_COLUMN) == F.lit(load_id)).select("event_date").distinct()
+
+
 def silver_schema(spark: SparkSession) -> StructType:
     """Schema of the stored Silver table; an empty one has no file to tell it."""
     nothing = spark.createDataFrame([], "record_content string")
@@ -115,9 +157,9 @@ def stored_gold(wh: Warehouse) -> DataFrame:
 
 
 def stored_silver_of(wh: Warehouse, days: DataFrame) -> DataFrame:
-    """Stored Silver from the first to the last of ``days``; Spark skips all partitions outside."""
-    first, last = days.agg(F.min("event_date"), F.max("event_date")).first()
-    return stored_silver_by_day(wh).where(F.col("event_date").between(F.lit(first), F.lit(last)))
+    """Stored Silver of the calendar days listed in ``days``; Spark skips the partitions of all others."""
+    listed = [day for (day,) in days.select("event_date").distinct().collect()]
+    return stored_silver_by_day(wh).where(F.col("event_date").isin(listed))
 
 
 def refresh_gold_dates(wh: Warehouse, dates: DataFrame) -> None:
@@ -147,6 +189,12 @@ def advance_gold(wh: Warehouse, new_silver: DataFrame) -> None:
     refresh_gold_dates(wh, new_silver.select(gold.event_date(F.col("event_timestamp")).alias("event_date")))
 
 
+def advance_gold_of_load(wh: Warehouse, load_id: str) -> None:
+    """Recompute in Gold every day that a stored load has readings of, merged days included."""
+    own = stored_silver_by_day(wh).where(F.col(LOAD_COLUMN) == F.lit(load_id)).select("event_date")
+    refresh_gold_dates(wh, own.union(merged_days(wh, load_id)))
+
+
 def run_data_tests(wh: Warehouse) -> DataFrame:
     """Run the eight data tests on the stored layers and write the report."""
     report = checks.data_tests(stored_silver(wh), stored_gold(wh))

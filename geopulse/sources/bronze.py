@@ -19,6 +19,7 @@ from geopulse.sources.warehouse import BRONZE, BRONZE_TABLE, Warehouse
 
 CHANGE_TOPIC = "cdc.public.iot_events"
 BRONZE_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "create_time", "record_key", "record_content")
+BRONZE_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, create_time timestamp, record_key string, record_content string"
 LOAD_COLUMN = "load_id"
 
 # Bronze table per topic, as the sink maps them.
@@ -61,12 +62,24 @@ def write_load(wh: Warehouse, rows: DataFrame, load_id: str, topic: str = CHANGE
     return path
 
 
+def write_loads_by_day(wh: Warehouse, rows: DataFrame, topic: str = CHANGE_TOPIC) -> None:
+    """Land a Bronze extract as one load for each day (UTC) on which the broker received records; replaces these loads."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("create_time") / 86400).cast("int"))
+    by_day = rows.select(*BRONZE_COLUMNS, F.concat(F.lit("day-"), day.cast("string")).alias(LOAD_COLUMN))
+    wh.overwrite_partitions(by_day, BRONZE, TOPIC_TABLES.get(topic, topic.replace(".", "_")), (LOAD_COLUMN,))
+
+
 def ingest_bronze(wh: Warehouse, records: DataFrame, topic: str = CHANGE_TOPIC) -> DataFrame:
     """Append every record to the topic's Bronze table; return the rows this load appended."""
     path = write_load(wh, bronze_rows(records), f"batch-{uuid.uuid4().hex}", topic)
     return wh.spark.read.parquet(path).select(*BRONZE_COLUMNS)
 
 
+def bronze_by_load(wh: Warehouse, topic: str = CHANGE_TOPIC) -> DataFrame:
+    """All Bronze rows of a topic with the load that brought them, by which Spark skips other loads."""
+    return wh.spark.read.schema(f"{BRONZE_SCHEMA}, {LOAD_COLUMN} string").parquet(bronze_path(wh, topic))
+
+
 def read_bronze(wh: Warehouse, topic: str = CHANGE_TOPIC) -> DataFrame:
     """All Bronze rows of a topic, over every load."""
-    return wh.spark.read.parquet(bronze_path(wh, topic)).select(*BRONZE_COLUMNS)
+    return bronze_by_load(wh, topic).select(*BRONZE_COLUMNS)

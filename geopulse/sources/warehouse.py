@@ -18,7 +18,8 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BRONZE = "raw"
@@ -83,7 +84,7 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def read(self, layer: str | None, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, layer: str | None, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan a table by layer and name; one that may be empty needs its ``schema``."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(layer, name))
@@ -105,10 +106,35 @@ class Warehouse:
             .parquet(self.path(layer, name))
         )
 
-
-def read_layer(spark: SparkSession, root: str, layer: str | None, name: str) -> DataFrame:
-    """Scan a Bronze, Silver or Gold table of the warehouse at ``root`` by layer and name."""
-    return Warehouse(spark, root).read(layer, name)
+    def delete_rows(self, stored: DataFrame, key: Column, unwanted: DataFrame, layer: str | None, name: str, partition_by: Sequence[str]) -> None:
+        """Remove the rows of a table whose ``key`` is in the single column of ``unwanted``.
+
+        ``stored`` is a scan of the table. Only partitions with such rows are
+        written again, straight from the scan: their new files replace them
+        when all are complete, and no copy of the rows is left elsewhere.
+        """
+        unwanted = unwanted.toDF("_key").distinct()
+        keyed = stored.withColumn("_key", key)
+        marked = keyed.select(*partition_by, "_key").join(unwanted.withColumn("_found", F.lit(True)), "_key", "left")
+        counts = marked.groupBy(*partition_by).agg(F.count("_found").alias("removed"), F.count("*").alias("rows"))
+        touched = counts.where("removed > 0").checkpoint()
+        partly = touched.where("removed < rows").select(*partition_by)
+        if not partly.isEmpty():
+            remaining = keyed.join(partly, [*partition_by], "left_semi").join(unwanted, "_key", "left_anti")
+            self.overwrite_partitions(remaining.select(*stored.columns), layer, name, partition_by)
+        # A write by partition leaves those alone that have no rows any more.
+        nothing = stored.limit(0).drop(*partition_by)
+        for values in touched.where("removed = rows").select(*partition_by).collect():
+            folder = "/".join(f"{column}={value}" for column, value in zip(partition_by, values, strict=True))
+            nothing.write.mode("overwrite").parquet(f"{self.path(layer, name)}/{folder}")
+
+
+def read_layer(spark: SparkSession, root: str, layer: str | None, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Scan a Bronze, Silver or Gold table of the warehouse at ``root`` by layer and name.
+
+    An empty partitioned table has no file that tells its columns; it can be read with its ``schema``.
+    """
+    return Warehouse(spark, root).read(layer, name, schema)
 
 
 def materialize(df: DataFrame, root: str, layer: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geopulse.operators import silver
-from geopulse.plans import ingest, layers
+from geopulse.operators import positions, silver
+from geopulse.plans import compaction, duckdb_sql, ingest, layers
 from geopulse.sources import bronze as bronze_io
+from geopulse.sources import telemetry
+from geopulse.sources.swapped import SwappedTable
 from geopulse.sources.warehouse import Warehouse
-from geopulse.streaming.sources import table_stream
+from geopulse.streaming.sources import folder_stream, table_stream
 
 BRONZE_TRIGGER = "10 seconds"
+FLEET = "fleet"
+POSITIONS_TABLE = "last_known_positions"
 
 
 def _load_id(stream_name: str, batch: DataFrame, batch_id: int) -> str:
@@ -61,20 +65,24 @@ def stream_silver(
     available_now: bool = False,
     refresh_gold: bool = False,
     stream_name: str = "silver",
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep Silver (and optionally Gold) current from a stream of Bronze rows.
 
     Each micro-batch writes its Silver rows as one load (replacing only that
     load's partitions); with ``refresh_gold`` the days that the batch touches
     are then recomputed in Gold. After each batch both tables equal a full rebuild
-    over the Bronze rows consumed, late readings included.
+    over the Bronze rows consumed, late readings included. Every
+    ``compact_every`` micro-batches, Silver's small files are merged.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = silver.silver_events(batch)
-        written = layers.store_silver(wh, rows, _load_id(stream_name, batch, batch_id), replace=False)
+        load_id = _load_id(stream_name, batch, batch_id)
+        layers.store_silver(wh, silver.silver_events(batch), load_id, replace=False)
         if refresh_gold:
-            layers.advance_gold(wh, written)
+            layers.advance_gold_of_load(wh, load_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            compaction.compact_silver(wh)
 
     writer = bronze_rows.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
@@ -92,9 +100,47 @@ def refresh_layers(
     checkpoint: str | None = None,
     trigger: str | None = None,
     available_now: bool = False,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep Silver and Gold equal to a full rebuild over the Bronze rows a stream has consumed."""
-    return stream_silver(bronze_rows, wh, checkpoint, trigger, available_now, refresh_gold=True, stream_name="layers")
+    return stream_silver(bronze_rows, wh, checkpoint, trigger, available_now, True, "layers", compact_every)
+
+
+def stream_positions(
+    messages: DataFrame,
+    wh: Warehouse,
+    checkpoint: str | None = None,
+    trigger: str | None = None,
+    available_now: bool = False,
+    stream_name: str = "positions",
+) -> StreamingQuery:
+    """Keep the latest known position of every device from a stream of telemetry messages.
+
+    Each micro-batch is reduced to one reading per device and merged into the
+    table by device. A repeated, late or replayed message never replaces a newer
+    reading. The table holds a row per device and is written whole, so choose a
+    trigger that fits the size of the fleet.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        accepted, _ = telemetry.split_messages(batch)
+        table = positions_table(Warehouse(batch.sparkSession, wh.root))
+        arrived = positions.latest_readings(accepted)
+        table.replace(positions.latest_readings(table.read().unionByName(arrived)))
+
+    writer = messages.writeStream.foreachBatch(write_batch).option(
+        "checkpointLocation", checkpoint or checkpoint_path(wh, stream_name)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def positions_table(wh: Warehouse) -> SwappedTable:
+    """The stored latest reading of each device."""
+    return SwappedTable(wh, FLEET, POSITIONS_TABLE, positions.STATE_SCHEMA)
 
 
 def stream_operational(
@@ -169,3 +215,35 @@ def telemetry_to_operational(spark: SparkSession, tables_dir: str, warehouse: Wa
     msgs = table_stream(spark, tables_dir, ingest.MESSAGES_SOURCE)
     _run_to_end(stream_operational(msgs, wh, available_now=True))
     return ingest.read_operational(wh)
+
+
+def last_known_positions(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream the telemetry topic into the position table; return it once the topic is consumed."""
+    wh = warehouse or Warehouse.fresh(spark, "positions")
+    _run_to_end(stream_positions(table_stream(spark, tables_dir, ingest.MESSAGES_SOURCE), wh, available_now=True))
+    return positions.positions(positions_table(wh).read())
+
+
+LAST_KNOWN_POSITIONS_SQL = f"""
+WITH readings AS (
+  SELECT * FROM ({duckdb_sql.READINGS}) r
+  WHERE device_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT device_id, latitude, longitude, event_timestamp AS last_reading_at FROM readings
+QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY event_timestamp DESC, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+
+#: Micro-batches in which the compaction job streams its Bronze input.
+COMPACTED_BATCHES = 4
+
+
+def silver_compaction(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stream Bronze into Silver in a few micro-batches, then merge the small files they leave; return Silver."""
+    wh = warehouse or Warehouse.fresh(spark, "compaction")
+    bronze_io.write_loads_by_day(wh, layers.bronze(spark, tables_dir))
+    landed = bronze_io.bronze_by_load(wh)
+    files_per_batch = -(-len(landed.inputFiles()) // COMPACTED_BATCHES) or 1
+    rows = folder_stream(spark, bronze_io.bronze_path(wh), landed.schema, files_per_batch)
+    _run_to_end(stream_silver(rows, wh, available_now=True, stream_name="compaction"))
+    compaction.compact_silver(wh)
+    return layers.stored_silver(wh)

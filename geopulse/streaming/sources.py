@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from geopulse.sources.bronze import kafka_records
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+#: Files in one micro-batch of a table or folder, unless a job asks for another number.
+FILES_PER_TRIGGER = 200
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the Parquet files of one table, ``<name>.parquet`` in ``tables_dir``: a single file or a folder of part files.
 
     The schema is taken from the files once, so the stream never infers it
@@ -15,18 +19,14 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     """
     base = tables_dir.rstrip("/")
     schema = spark.read.parquet(f"{base}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     # As a pattern, the path matches a file as well as a folder; a plain path must be a folder.
     return reader.parquet(f"{base}/{{{name}.parquet}}")
 
 
-def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream every Parquet file that appears in ``folder``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
