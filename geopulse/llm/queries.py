@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, ppm, repeats, secrets, simhash, toxicity
+from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, ppm, repeats, secrets, simhash, spelling, toxicity
 from geopulse.sources.warehouse import source_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -104,3 +104,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     scores = ppm.score_texts(source_table(spark, sf_dir, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of all documents with the more frequent words that they are variants of."""
+    return spelling.spelling_variants(source_table(spark, sf_dir, "documents"))
