@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, exact_dedup, html_text, licences, pieces, ppm, repeats, secrets, simhash, spelling, toxicity
+from geopulse.llm import decontamination, exact_dedup, html_text, licences, minhash, pieces, ppm, repeats, secrets, simhash, spelling, toxicity
 from geopulse.sources.warehouse import source_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -109,3 +109,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words of all documents with the more frequent words that they are variants of."""
     return spelling.spelling_variants(source_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document among those that share most of their five-word shingles."""
+    found = minhash.near_duplicates(source_table(spark, sf_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
