@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geopulse.llm import decontamination, exact_dedup, html_text, licences, minhash, pieces, ppm, repeats, secrets, simhash, spelling, toxicity
+from geopulse.llm import alignment, decontamination, exact_dedup, html_text, licences, minhash, pieces, ppm, repeats, secrets, simhash, spelling, toxicity
 from geopulse.sources.warehouse import source_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def piece_model(folder: str | None = None) -> str:
@@ -115,3 +116,9 @@ def near_duplicate_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of every document among those that share most of their five-word shingles."""
     found = minhash.near_duplicates(source_table(spark, sf_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    docs = source_table(spark, sf_dir, "documents")
+    return alignment.aligned_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER), piece_model())
