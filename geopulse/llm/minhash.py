@@ -9,11 +9,11 @@ element takes two slots in one step. Once all slots are taken in a step, no late
 one can change them, so most texts need only one or two steps. The orders are affine
 maps modulo the prime number of slots, which no task has to store.
 
-Documents that agree in a whole band of slots may be similar. In each band the
-first document is compared with the others, on the full sets. Most documents are
-then grouped. Pairs that share a band but are still in different groups are
-compared as well, unless their signatures already tell them apart. Groups are
-joined from the confirmed links.
+Documents that agree in a whole band of slots share a bucket, and may be similar.
+In each bucket the first document is compared with the others, on the full sets.
+Most documents are then grouped. Where a bucket still holds several groups, their
+documents are compared in blocks, and each block returns only the links that join
+its groups. So a bucket of many variants never turns into a table of its pairs.
 
 The signatures find a pair at the limit of similarity with a probability of about
 one less 4 in ten million; nothing else is left to chance.
@@ -21,10 +21,7 @@ one less 4 in ten million; nothing else is left to chance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
 from hashlib import md5
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +41,12 @@ SLOTS = 83
 BANDS, BAND_SLOTS = 20, 4
 #: Shingles whose slots are filled together.
 HELD_SHINGLES = 1_000_000
-#: Documents of one band that are compared with as many others in one go.
-BLOCK_ROWS = 2048
+#: Documents of a bucket that are compared with as many others in one go.
+BLOCK_ROWS = 1024
 
 _STEP_BITS = np.uint64(57)
 _UNUSED = np.uint64(2**64 - 1)
-_SIGNED = "struct<n: bigint, digest: binary, slots: binary, bands: array<bigint>>"
+_SIGNED = "struct<n: bigint, digest: binary, bands: array<bigint>>"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -102,17 +99,15 @@ def band_keys(ranks: np.ndarray) -> np.ndarray:
 
 
 def signed_sets(docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
-    """doc_id and, of every text, the set's size, digest, shortened signature and band keys."""
+    """doc_id and, of every text, the set's size, digest and band keys."""
 
     @F.arrow_udf(_SIGNED)
     def sign(texts: pa.Array) -> pa.Array:
-        sizes, digests, slots, bands = [], [], [], []
+        sizes, digests, bands = [], [], []
         held: list[np.ndarray] = []
 
         def flush() -> None:
-            ranks = signatures(held)
-            slots.extend(row.tobytes() for row in (ranks & np.uint64(255)).astype(np.uint8))
-            bands.extend(band_keys(ranks).tolist())
+            bands.extend(band_keys(signatures(held)).tolist())
             held.clear()
 
         for content in as_bytes(texts):
@@ -123,36 +118,21 @@ def signed_sets(docs: DataFrame, doc_id: str, text: str, shingle_words: int) ->
             if sum(sizes[-len(held) :]) > HELD_SHINGLES:
                 flush()
         flush()
-        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(slots, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["n", "digest", "slots", "bands"])
+        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["n", "digest", "bands"])
 
     return docs.select(F.col(doc_id).alias("doc_id"), sign(F.col(text)).alias("set")).select("doc_id", "set.*")
 
 
-@cache
-def least_agreement(percent: int, slots: int = SLOTS, missed: float = 1e-8) -> int:
-    """Slots in which sets of that similarity agree, but for a chance of ``missed``."""
-    p, total = percent / 100, 0.0
-    for agree in range(slots + 1):
-        total += comb(slots, agree) * p**agree * (1 - p) ** (slots - agree)
-        if total > missed:
-            return agree
-    return slots
-
-
-def _signatures_agree(percent: int):
-    """Whether two shortened signatures leave it possible that their sets are similar."""
-    least = least_agreement(percent)
-
-    @F.arrow_udf("boolean")
-    def agree(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, SLOTS) for side in (a, b))
-        return pa.array((left == right).sum(axis=1) >= least)
+def first_pairs(buckets: DataFrame) -> DataFrame:
+    """The first node of each bucket with each of the others, as distinct (a, b)."""
+    firsts = buckets.groupBy("key").agg(F.min("node").alias("a"))
+    return buckets.join(firsts, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
 
-    return agree
 
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs of nodes whose shingle sets are similar."""
 
-def _sets_are_similar(percent: int):
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
@@ -162,68 +142,86 @@ def _sets_are_similar(percent: int):
             out.append(100 * shared >= percent * (len(left) + len(right) - shared))
         return pa.array(out, pa.bool_())
 
-    return similar
+    return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
-def first_pairs(buckets: DataFrame) -> DataFrame:
-    """The first node of each bucket with each of the others, as distinct (a, b)."""
-    firsts = buckets.groupBy("key").agg(F.min("node").alias("a"))
-    return buckets.join(firsts, "key").where("a < node").select("a", F.col("node").alias("b")).distinct()
-
-
-def other_pairs(buckets: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's nodes in different groups, if size and signature leave it possible that they are similar.
+def shared_sizes(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets have in common."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # An element that only one set has is in no intersection.
+    common = uses[element] > 1
+    number = (np.cumsum(uses > 1) - 1)[element[common]]
+    owners = owners[common]
+    sizes = np.zeros((len(sets), len(sets)), np.float32)
+    for begin in range(0, number.max(initial=-1) + 1, BLOCK_ROWS):
+        held = np.zeros((len(sets), BLOCK_ROWS), np.float32)
+        here = (number >= begin) & (number < begin + BLOCK_ROWS)
+        held[owners[here], number[here] - begin] = 1
+        sizes += held @ held.T
+    return sizes.astype(np.int64)
+
+
+def spanning_links(linked: np.ndarray, root: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all groups which any of ``linked`` (a square of booleans) connect."""
+    links = []
+    rest = np.ones(len(root), bool)
+    for start in range(len(root)):
+        reached = [start] if rest[start] else []
+        rest[start] = False
+        while reached:
+            at = reached.pop()
+            same = np.flatnonzero(rest & (root == root[at]))
+            found = np.flatnonzero(rest & linked[at] & (root != root[at]))
+            links += [(at, other) for other in found.tolist()]
+            rest[same] = rest[found] = False
+            reached += [*same.tolist(), *found.tolist()]
+    return links
+
+
+def other_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within buckets between nodes of different groups, as many as it takes to connect these groups.
 
     ``groups`` maps nodes to the root of their group; others are their own. A bucket's
     nodes are put in order of their groups and cut into blocks, and two blocks
-    meet unless both lie in the same group. So memory is bounded, and the bulk of a
-    large group meets only the few nodes outside it.
+    meet unless both lie in the same group. So a task holds two blocks at most, and the bulk of a
+    large group meets only the blocks with nodes outside it.
     """
     rooted = buckets.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    # In a bucket of two, the first has met the other.
+    spread = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("rows"))
     place = F.row_number().over(Window.partitionBy("key").orderBy("root", "node"))
-    dealt = rooted.join(mixed_keys, "key").withColumn("block", F.floor((place - 1) / BLOCK_ROWS)).checkpoint()
-    blocks = dealt.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    second = blocks.select("key", F.col("block").alias("block_2"), F.col("low").alias("low_2"), F.col("high").alias("high_2"))
-    meeting = blocks.join(second, "key").where("block <= block_2 AND NOT (low = high AND low_2 = high_2 AND low = low_2)")
-    meeting = meeting.select("key", "block", "block_2", F.explode(F.array_distinct(F.array("block", "block_2"))).alias("part"))
-    known = dealt.withColumnRenamed("block", "part").join(nodes.select("node", "n", "slots"), "node")
-    least = least_agreement(percent)
+    open_buckets = rooted.join(spread.where("low < high AND rows > 2").select("key"), "key")
+    dealt = open_buckets.withColumn("part", F.floor((place - 1) / BLOCK_ROWS)).checkpoint()
+    blocks = dealt.groupBy("key", F.col("part").alias("first")).agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    others = blocks.toDF("key", "second", "low_2", "high_2")
+    meeting = blocks.join(others, "key").where("first <= second AND NOT (low = high AND low_2 = high_2 AND low = low_2)")
+    parts = meeting.select("key", "first", "second", F.explode(F.array_distinct(F.array("first", "second"))).alias("part"))
 
     def compare(met: pa.Table) -> pa.Table:
-        node, root, n, part = (met[name].to_numpy() for name in ("node", "root", "n", "part"))
-        slots = np.frombuffer(b"".join(met["slots"].to_pylist()), np.uint8).reshape(-1, SLOTS)
-        left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
-        pairs = []
-        for i in left.tolist():
-            others = right[(root[right] != root[i]) & (100 * np.minimum(n[right], n[i]) >= percent * np.maximum(n[right], n[i]))]
-            others = others[(slots[others] == slots[i]).sum(axis=1) >= least]
-            pairs.append(np.stack([np.minimum(node[others], node[i]), np.maximum(node[others], node[i])]))
-        a, b = np.concatenate(pairs, axis=1)
-        return pa.table({"a": a, "b": b})
-
-    rows = known.join(meeting, ["key", "part"])
-    return rows.groupBy("key", "block", "block_2").applyInArrow(compare, "a bigint, b bigint").distinct()
-
-
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle_words: int, percent: int) -> DataFrame:
-    """Those of the pairs whose full shingle sets are similar."""
-    left, right = (nodes.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("slots").alias(f"slots_{end}")) for end in "ab")
-    sized = pairs.join(left, "a").join(right, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    likely = sized.where(_signatures_agree(percent)("slots_a", "slots_b")).select("a", "b").checkpoint()
-
-    @F.arrow_udf("struct<digest: binary, shingles: binary>")
-    def shingles(texts: pa.Array) -> pa.Array:
+        node, root = met["node"].to_numpy(), met["root"].to_numpy()
+        held = [np.frombuffer(s, np.uint64) for s in met["shingles"].to_pylist()]
+        n, shared = np.array([len(s) for s in held]), shared_sizes(held)
+        links = spanning_links(100 * shared >= percent * (n[:, None] + n - shared), root)
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": node[a], "b": node[b]})
+
+    rows = dealt.join(parts, ["key", "part"]).join(sets, "node")
+    return rows.groupBy("key", "first", "second").applyInArrow(compare, "a bigint, b bigint")
+
+
+def shingle_sets(nodes: DataFrame, docs: DataFrame, doc_id: str, text: str, shingle_words: int) -> DataFrame:
+    """The full shingle set of each node (node, digest, first), made again from the text of its first document."""
+
+    @F.arrow_udf("binary")
+    def shingles(texts: pa.Array, digests: pa.Array) -> pa.Array:
+        # An id that is there twice may stand for another text as well.
         sets = [shingle_set(content, shingle_words).tobytes() for content in as_bytes(texts)]
-        return pa.StructArray.from_arrays([pa.array([md5(s).digest() for s in sets], pa.binary()), pa.array(sets, pa.binary())], ["digest", "shingles"])
+        return pa.array([s if md5(s).digest() == d else None for s, d in zip(sets, digests.to_pylist(), strict=True)], pa.binary())
 
-    asked = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "digest", "first")
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = texts.join(asked, F.col("doc_id").eqNullSafe(F.col("first"))).select("node", F.col("digest").alias("wanted"), shingles("text").alias("set"))
-    # An id that is there twice may stand for another text as well.
-    sets = found.where("set.digest = wanted").select("node", "set.shingles").checkpoint()
-    both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    return both.where(_sets_are_similar(percent)("set_a", "set_b")).select("a", "b").distinct()
+    found = texts.join(nodes, F.col("doc_id").eqNullSafe(F.col("first"))).select("node", shingles("text", "digest").alias("shingles"))
+    return found.where("shingles IS NOT NULL").dropDuplicates(["node"])
 
 
 def near_duplicates(
@@ -238,16 +236,17 @@ def near_duplicates(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = signed_sets(docs, doc_id, text, shingle_words).checkpoint()
-    distinct = marked.where("n > 0").groupBy("digest").agg(*[F.first(c).alias(c) for c in ("n", "slots", "bands")], F.min("doc_id").alias("first"))
+    distinct = marked.where("n > 0").groupBy("digest").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("first"))
     nodes = distinct.withColumn("node", F.monotonically_increasing_id()).checkpoint()
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
     buckets = keyed.join(shared, "key").checkpoint()
+    asked = nodes.join(buckets.select("node").distinct(), "node").select("node", "digest", "first")
+    sets = shingle_sets(asked, docs, doc_id, text, shingle_words).checkpoint()
 
-    confirm = (nodes, docs, doc_id, text, shingle_words, min_percent)
-    links = confirmed(first_pairs(buckets), *confirm).checkpoint()
-    rest = other_pairs(buckets, connected_components(links), nodes, min_percent).join(first_pairs(buckets), ["a", "b"], "left_anti")
-    roots = connected_components(links.union(confirmed(rest, *confirm)))
+    links = confirmed(first_pairs(buckets), sets, min_percent).checkpoint()
+    more = other_links(buckets, connected_components(links), sets, min_percent)
+    roots = connected_components(links.union(more))
 
     rooted = nodes.select("digest", "node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
