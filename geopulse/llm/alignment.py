@@ -14,8 +14,8 @@ distinct pairs of token ids once, and gets their counts in the whole corpus back
 from __future__ import annotations
 
 import json
-import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,7 +35,7 @@ from geopulse.sources.warehouse import ensure_checkpoint_dir
 BATCH_CHARS = 500_000
 SLICE_BYTES = 6_000_000
 #: Distinct chunks of text that a process keeps encoded; a full table is emptied, which changes no result.
-HELD_CHUNKS = 400_000
+HELD_CHUNKS = 700_000
 #: Links of one batch that are listed one by one; beyond, equal ones within a group are counted first.
 HELD_LINKS = 10_000_000
 #: Bits of a token id in a pair.
@@ -78,7 +78,6 @@ class PairEncoder:
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
         vocabulary = byte_vocabulary(byte_tokenizer)
-        self.bytes_a = {number: token for token, number in vocabulary.items()}
         self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=vocabulary, special_tokens={})
         self.b = ChunkEncoder(piece_model)
         model = self.b.model
@@ -86,27 +85,53 @@ class PairEncoder:
         for piece in map(model.id_to_piece, range(model.vocab_size())):
             single = _BYTE_PIECE.fullmatch(piece)
             self.bytes_b.append(bytes([int(single[1], 16)]) if single else piece.replace(MARKER, " ").encode())
-        self.table: dict[str, tuple[list[int], list[int], list[int], list[int], bool]] = {}
-
-    def encode_chunk(self, chunk: str) -> tuple[list[int], list[int], list[int], list[int], bool]:
-        """Ids and byte lengths of both sides, and whether both give the chunk's own bytes."""
-        ids_a = self.a.encode_ordinary(chunk)
-        ids_b = self.b.model.encode(chunk[1:]) if len(chunk) > 1 else [self.b.model.piece_to_id(MARKER)]
-        tokens_a, tokens_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        exact = b"".join(tokens_a) == b"".join(tokens_b) == chunk.encode()
-        if len(self.table) >= HELD_CHUNKS:
-            self.table.clear()
-        found = self.table[chunk] = (ids_a, [len(t) for t in tokens_a], ids_b, [len(t) for t in tokens_b], exact)
-        return found
-
-    def encode(self, text: str | None) -> list[tuple[list[int], list[int], list[int], list[int], bool]]:
-        """The encoded chunks of a text behind a space; none if it is empty or cannot be restored from its tokens."""
-        if not text:
-            return []
-        spaced = " " + text
-        known, encode = self.table.get, self.encode_chunk
-        chunks = [known(c) or encode(c) for c in (_CHUNK.findall(spaced) if self.b.by_chunk else [spaced])]
-        return chunks if all([c[4] for c in chunks]) else []
+        self.lengths_a = {number: len(token) for token, number in vocabulary.items()}
+        self.forget()
+
+    def forget(self) -> None:
+        """Empty the table of chunks."""
+        self.places: dict[str, int] = {}
+        #: Token ids and byte lengths of all chunks, one after the other, and their number in each chunk.
+        self.tokens = [(array("i"), array("i"), array("i")) for _ in "ab"]
+        self.exact = array("b")
+
+    def learn(self, chunks: list[str]) -> None:
+        """Encode new chunks, and note whether both sides give back their bytes (byte-level BPE always does)."""
+        of_a = [self.a.encode_ordinary(chunk) for chunk in chunks]
+        # The model itself puts the first marker before a text.
+        of_b = [ids or [self.b.model.piece_to_id(MARKER)] for ids in self.b.model.encode([chunk[1:] for chunk in chunks], num_threads=1)]
+        for (ids, lengths, sizes), encoded in zip(self.tokens, (of_a, of_b), strict=True):
+            ids.extend(chain.from_iterable(encoded))
+            sizes.extend(map(len, encoded))
+        self.tokens[0][1].extend(map(self.lengths_a.__getitem__, chain.from_iterable(of_a)))
+        for chunk, encoded in zip(chunks, of_b, strict=True):
+            pieces = [self.bytes_b[number] for number in encoded]
+            self.tokens[1][1].extend(map(len, pieces))
+            self.exact.append(b"".join(pieces) == chunk.encode())
+            self.places[chunk] = len(self.places)
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each side, ids, byte lengths and text numbers of the tokens of all texts, each behind a space.
+
+        A text that is empty or cannot be restored from its tokens has none.
+        """
+        cut = _CHUNK.findall if self.b.by_chunk else lambda text: [text]
+        chunks = [cut(" " + text) if text else [] for text in texts]
+        if len(self.places) > HELD_CHUNKS:
+            self.forget()
+        self.learn(list({chunk for of_text in chunks for chunk in of_text if chunk not in self.places}))
+        place = np.fromiter(map(self.places.__getitem__, chain.from_iterable(chunks)), np.int64)
+        of_text = np.repeat(np.arange(len(texts)), [len(of_text) for of_text in chunks])
+        restored = np.ones(len(texts), bool)
+        restored[of_text[~np.array(self.exact, bool)[place]]] = False
+        place, of_text = place[restored[of_text]], of_text[restored[of_text]]
+        sides = []
+        for columns in self.tokens:
+            ids, lengths, sizes = (np.array(column, np.int64) for column in columns)
+            n = sizes[place]
+            at = np.repeat((sizes.cumsum() - sizes)[place] - (n.cumsum() - n), n) + np.arange(n.sum())
+            sides.append((ids[at], lengths[at], np.repeat(of_text, n)))
+        return sides
 
 
 @lru_cache(1)
@@ -114,22 +139,26 @@ def _pair_encoder(byte_tokenizer: str, piece_model: bytes) -> PairEncoder:
     return PairEncoder(byte_tokenizer, piece_model)
 
 
+@lru_cache(2)
+def _marked_numbers(bits: int) -> list[str]:
+    """Every number of up to so many bits with each of the marks that may follow it."""
+    return [f"{number}{mark}" for number in range(1 << bits) for mark in ",|;"]
+
+
 class Aligned:
     """The aligned tokens of a batch of texts."""
 
     def __init__(self, encoder: PairEncoder, texts: list[str | None]):
-        chunks = [encoder.encode(text) for text in texts]
-        columns = [np.fromiter(chain.from_iterable(c[side] for text in chunks for c in text), np.int64) for side in range(4)]
-        self.ids_a, lengths_a, self.ids_b, lengths_b = columns
-        sizes = [np.array([sum(len(c[side]) for c in text) for text in chunks], np.int64) for side in (0, 2)]
-        self.n_a, self.n_b = sizes
-        self.doc_a, self.doc_b = (np.repeat(np.arange(len(texts)), size) for size in sizes)
+        (self.ids_a, lengths_a, self.doc_a), (self.ids_b, lengths_b, self.doc_b) = encoder.encode(texts)
+        self.n_a, self.n_b = (np.bincount(doc, minlength=len(texts)) for doc in (self.doc_a, self.doc_b))
         ends_a, ends_b = lengths_a.cumsum(), lengths_b.cumsum()
         a = pd.DataFrame({"start": ends_a - lengths_a, "doc": self.doc_a, "a": np.arange(len(ends_a))})
         b = pd.DataFrame({"start": ends_b - lengths_b, "doc": self.doc_b, "b": np.arange(len(ends_b))})
         overlaps = pd.concat([pd.merge_asof(a, b, on="start", by="doc"), pd.merge_asof(b, a, on="start", by="doc")])
         last_a, last_b = overlaps["a"].to_numpy(), overlaps["b"].to_numpy()
-        self.group_ends = np.unique(ends_a[last_a][ends_a[last_a] == ends_b[last_b]])
+        ends_group = np.zeros(len(ends_a), bool)
+        ends_group[last_a[ends_a[last_a] == ends_b[last_b]]] = True
+        self.group_ends = ends_a[ends_group]
         self.group_a, self.group_b = (np.searchsorted(self.group_ends, ends) for ends in (ends_a, ends_b))
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -157,7 +186,7 @@ class Aligned:
         numbers[at_a], numbers[at_b] = self.ids_a, self.ids_b
         ends = (per_a + per_b).cumsum() - 1
         marks[ends - per_b], marks[ends] = 1, 2
-        words = [f"{number}{',|;'[mark]}" for number, mark in zip(numbers.tolist(), marks.tolist(), strict=True)]
+        words = list(map(_marked_numbers(int(numbers.max(initial=0)).bit_length()).__getitem__, (numbers * 3 + marks).tolist()))
         stops = (self.n_a + self.n_b).cumsum().tolist()
         return ["".join(words[begin:end])[:-1] for begin, end in zip([0, *stops], stops)]
 
