@@ -1,10 +1,14 @@
 """Main text of web pages by consensus of the pages of a host.
 
 Pages of one host share a layout. Each page scores its containers by the prose
-they hold directly, and votes for the generalised path (tags and classes,
-without numbers) of the best ones. The votes are counted per host, and every page is then read
+they hold, and votes for the generalised path (tags and classes, without
+numbers) of the best ones. The votes are counted per host, and every page is then read
 again at the path that won. A page that lacks the winning path uses the best
 container of its own.
+
+Menus, forms and notices are set aside by their tags and by words in their
+classes. Such words also name the layout around an article, so they do not count
+on an element that holds an article or the page's title.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template svg iframe".split())
 #: Elements that never hold the main text.
-ASIDE = frozenset("nav footer aside form button select dialog menu head".split()) | RAW
+ASIDE = frozenset("nav footer aside button select dialog menu head".split()) | RAW
 #: Words in class, id or role that mark menus, notices, adverts and comments.
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe"
@@ -35,7 +39,15 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html"
     " li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-CONTAINERS = frozenset("article body div main section td".split())
+CONTAINERS = frozenset("article body div form main section td".split())
+#: Elements that show that the main text is around or inside them.
+LANDMARKS = frozenset(("article", "main", "h1"))
+#: How strongly an element is set aside: not at all, unless it holds a landmark, or always.
+KEPT, DOUBTFUL, DROPPED = range(3)
+#: Share of a container's prose that an inner one must hold to stand for it.
+NEARLY_ALL = 0.9
+#: Keys over which the pages of one host are dealt.
+HOST_PARTS = 32
 #: A start tag of the second kind ends an open element of the first.
 ENDED_BY = {
     "p": BLOCKS - {"body", "html", "td", "th", "tr", "tbody", "thead", "tfoot", "caption", "li", "dd", "dt", "summary", "figcaption"},
@@ -72,13 +84,21 @@ class Page(NamedTuple):
     paths: list[str]
 
 
+class Element(NamedTuple):
+    """An open element with its path and number."""
+
+    tag: str
+    path: str
+    number: int
+
+
 @lru_cache(maxsize=4096)
-def step(tag: str, attributes: str) -> tuple[str, bool]:
-    """Generalised name of an element, and whether it is set aside from the main text."""
+def step(tag: str, attributes: str) -> tuple[str, int]:
+    """Generalised name of an element, and how strongly it is set aside from the main text."""
     named = {k.lower(): a or b or c for k, a, b, c in _NAMED.findall(attributes)} if "=" in attributes else {}
-    aside = tag in ASIDE or any(ASIDE_WORDS.search(value) for value in named.values())
+    doubtful = tag == "form" or any(ASIDE_WORDS.search(value) for value in named.values())
     classes = sorted({re.sub(r"\d+", "", name) for name in named.get("class", "").split()} - {""})
-    return ".".join([tag, *classes]), aside
+    return ".".join([tag, *classes]), DROPPED if tag in ASIDE else DOUBTFUL if doubtful else KEPT
 
 
 def read_page(source: str) -> Page:
@@ -86,22 +106,30 @@ def read_page(source: str) -> Page:
 
     Unclosed elements end where the next block or their parent ends.
     """
-    pieces: list[Piece] = []
-    paths: list[str] = []
-    # Open elements: tag, path, container number or -1, whether set aside.
-    stack: list[tuple[str, str, int, bool]] = [("", "", -1, False)]
+    # Each element by number: its parent's number, path, whether it is a container, and how strongly it is set aside.
+    parents, paths, containers, asides = [-1], [""], [False], [KEPT]
+    found: list[tuple[str, int, int]] = []
+    stack = [Element("", "", 0)]
     block, at = 0, 0
 
     def take(text: str) -> None:
-        if text and not stack[-1][3]:
-            pieces.append(Piece(text, block, tuple(number for _, _, number, _ in stack if number >= 0)))
+        if text:
+            found.append((text, block, stack[-1].number))
 
     def close(tag: str, scopes: frozenset[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i][0] == tag:
+            if stack[i].tag == tag:
                 del stack[i:]
                 return
-            if stack[i][0] in scopes:
+            if stack[i].tag in scopes:
+                return
+
+    def pardon() -> None:
+        """A landmark opens here: what is around it, up to an article or main, is no menu or notice."""
+        for element in reversed(stack):
+            if asides[element.number] == DOUBTFUL:
+                asides[element.number] = KEPT
+            elif element.tag in ("article", "main"):
                 return
 
     position = _MARKUP.search(source)
@@ -121,43 +149,67 @@ def read_page(source: str) -> Page:
             for open_tag in ENDS.get(tag, ()):
                 close(open_tag, SCOPES)
             name, aside = step(tag, position[3])
-            inside = stack[-1][3] or aside
-            if tag == "header" and not any(open_tag in ("article", "main") for open_tag, *_ in stack):
-                inside = True
+            if tag == "header" and not any(element.tag in ("article", "main") for element in stack):
+                aside = DROPPED
             if tag in ("html", "body"):
-                inside = False
+                aside = KEPT
+            if tag in LANDMARKS and aside == KEPT:
+                pardon()
             if tag in RAW:
                 end = re.compile(f"</{tag}\\s*>", re.IGNORECASE).search(source, at)
                 at = end.end() if end else len(source)
             elif not position[3].endswith("/"):
-                path = f"{stack[-1][1]}>{name}"
-                number = -1
-                if tag in CONTAINERS and not inside:
-                    number = len(paths)
-                    paths.append(path)
-                stack.append((tag, path, number, inside))
+                path = f"{stack[-1].path}>{name}"
+                parents.append(stack[-1].number)
+                paths.append(path)
+                containers.append(tag in CONTAINERS)
+                asides.append(aside)
+                stack.append(Element(tag, path, len(paths) - 1))
         position = _MARKUP.search(source, at)
     take(source[at:])
-    return Page(pieces, paths)
+
+    # Containers around each element, or None if it or something around it is set aside.
+    around: list[tuple[int, ...] | None] = [()]
+    for number in range(1, len(paths)):
+        outer = around[parents[number]]
+        around.append(None if outer is None or asides[number] else (*outer, number) if containers[number] else outer)
+    inside = [(text, block, around[number]) for text, block, number in found]
+    kept = [path if containers[number] and around[number] is not None else "" for number, path in enumerate(paths)]
+    return Page([Piece(text, block, numbers) for text, block, numbers in inside if numbers is not None], kept)
+
+
+def _is_article(path: str) -> bool:
+    return path.rpartition(">")[2].partition(".")[0] in ("article", "main")
 
 
 def container_scores(page: Page) -> dict[str, int]:
-    """Characters of prose per container path, counted where no smaller container holds them.
+    """Characters of prose of the container paths that may hold the main text.
 
-    An ``article`` or ``main`` gathers what its inner containers hold.
+    Where a page has an ``article`` or ``main``, the outermost ones count, with all
+    they hold. Otherwise it is the smallest container with nearly all of the
+    page's prose, or a larger one if that has text of its own, such as a title.
     """
+    totals: dict[int, int] = {}
+    own: dict[int, int] = {}
     scores: dict[str, int] = {}
     for piece in page.pieces:
         length = len(piece.text.strip())
         if not length or not piece.around:
             continue
-        chosen = page.paths[piece.around[-1]]
+        article = next((page.paths[number] for number in piece.around if _is_article(page.paths[number])), None)
+        if article:
+            scores[article] = scores.get(article, 0) + length
+        own[piece.around[-1]] = own.get(piece.around[-1], 0) + length
         for number in piece.around:
-            if page.paths[number].rpartition(">")[2].partition(".")[0] in ("article", "main"):
-                chosen = page.paths[number]
-                break
-        scores[chosen] = scores.get(chosen, 0) + length
-    return scores
+            totals[number] = totals.get(number, 0) + length
+    if scores or not totals:
+        return scores
+    best, held = None, sum(own.values())
+    # Containers are numbered from the outside to the inside, so each one is met after those around it.
+    for number in sorted(totals):
+        if totals[number] >= NEARLY_ALL * held and (best is None or not own.get(best) or page.paths[best].endswith(">body")):
+            best, held = number, totals[number]
+    return {page.paths[best]: held} if best is not None else {}
 
 
 def main_text(page: Page, path: str | None) -> str:
@@ -216,6 +268,9 @@ def page_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", sou
         rows = zip(sources.to_pylist(), paths.to_pylist(), strict=True)
         return pa.array([main_text(read_page(content or ""), path) for content, path in rows], pa.string())
 
-    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(source).alias("html"), host_of(url).alias("host"))
-    with_path = rows.join(host_paths(pages, url, source), "host", "left")
+    part = F.pmod(F.xxhash64(page_id, url), F.lit(HOST_PARTS)).alias("part")
+    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(source).alias("html"), host_of(url).alias("host"), part)
+    # Each host's one path is repeated for all parts, so that the pages of a large host go to many tasks.
+    paths = host_paths(pages, url, source).select("host", "path", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(HOST_PARTS - 1).cast("bigint"))).alias("part"))
+    with_path = rows.join(paths, ["host", "part"], "left")
     return with_path.select("page_id", "url", extract("html", "path").alias("text"))

@@ -39,3 +39,30 @@ def test_odd_pages(spark):
     assert got[None] == "x"
     assert texts(spark, [(7, "http://d.example", "<article>" + "<p>word</p>" * 20_000)])[7].count("word") == 20_000
     assert texts(spark, [(8, "http://d.example", "<!-- no --><style>p{}</style>")])[8] == ""
+
+
+LONG = "<p>" + "a long story " * 30 + "</p>"
+
+
+def test_layout_words_around_an_article_do_not_hide_it(spark):
+    side = "<div class=sidebar><p>Side</p></div><div id=comments><article class=comment><p>Nice!</p></article></div>"
+    wrappers = ["<div class='content-sidebar-wrap'>", "<div class='post comments-open'>", "<form action=/x>", "<div class=has-sidebar><section>"]
+    rows = []
+    for i, wrapper in enumerate(wrappers):
+        for j, inner in enumerate((f"<article><h1>T</h1>{LONG}</article>", f"<main><h1>T</h1>{LONG}</main>", f"<div class=entry><h1>T</h1>{LONG}</div>")):
+            rows.append((i * 3 + j, f"http://{i}-{j}.example/", f"<body><nav>Menu</nav>{wrapper}{inner}{side}</body>"))
+    assert texts(spark, rows) == dict.fromkeys(range(12), "T\n\n" + ("a long story " * 30).strip())
+
+
+def test_title_and_siblings_belong_to_a_page_without_an_article(spark):
+    story = ("a long story " * 30).strip()
+    pages = {
+        1: f"<div class=top>Call us</div><div class=post><h1>Title</h1><p>Intro</p><div class=entry>{LONG}{LONG}</div></div>",
+        2: f"<div class=page><div class=part-one>{LONG}</div><div class=part-two>{LONG}</div></div>",
+    }
+    got = texts(spark, [(i, f"http://{i}.example/", f"<html><body>{page}<footer>Us</footer></body></html>") for i, page in pages.items()])
+    assert got == {1: f"Title\n\nIntro\n\n{story}\n\n{story}", 2: f"{story}\n\n{story}"}
+
+
+def test_no_pages(spark):
+    assert html_text.page_texts(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
