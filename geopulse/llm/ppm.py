@@ -1,34 +1,44 @@
 """Language-model scores by prediction by partial matching.
 
 The model predicts a text byte by byte, from up to ORDER bytes before it; these
-contexts run across words. A byte that is rare or new after the longest context
-gets most of its probability from the next shorter one, down to none at all.
-How much a context gives up to the shorter one follows from its number of
-different followers. A shorter context counts in how many longer ones a byte
-followed, not how often, since it is only needed where these fall short.
-
-A context with its next byte is a number. Spark counts these numbers and joins
-every context with the next shorter one, which meets at most 256 longer ones,
-so no group grows with the corpus. To score the texts, they are dealt into
-slices of bounded size. Each slice asks once for every number that it holds.
+contexts run across words. A byte that is new after the longest context is
+predicted by the next shorter one, down to none at all. How likely that is, the
+escape, follows from the context's number of different followers. The shorter
+context leaves out all bytes that the longer one knows, since these have been
+ruled out. This is sharp but easily surprised, so its probability is averaged with that of a
+model which blends all contexts. A shorter context counts in how many longer
+ones a byte followed, not how often, since it is only needed where these fall short.
+
+A context with its next byte is a number. Sorted by their contexts read backwards,
+the numbers are the branches of a context trie. Tasks get whole branches, by the
+last bytes of the context, and work through their levels; the levels above are one small table.
+To score the texts, they are dealt into slices of bounded size. Each slice asks
+once for every number that it holds.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.text import as_bytes, spaced_words
+from geopulse.llm.text import as_bytes, spaced_words, whole_groups
 from geopulse.sources.warehouse import ensure_checkpoint_dir
 
 #: Bytes in the longest context.
 ORDER = 5
+#: Tasks hold the branches behind so many bytes of context; the table of shorter ones has at most 256 ** BRANCH_BYTES rows.
+BRANCH_BYTES = 2
+#: What each known follower of a context gives up: to the escape, and to the blend of shorter contexts.
+ESCAPE, BLEND = 0.5, 0.85
+#: Share of the predictions by exclusion; the blend has the rest.
+EXCLUDING = 0.2
 #: Precedes every text; a number is read from eight bytes, of which the last ORDER + 1 count.
 START = b" " * 7
 #: Bytes of text whose contexts are counted or looked up together.
@@ -41,7 +51,7 @@ COMMON_WORD_BYTES = 40
 
 _COUNTS = pa.schema([("word", pa.binary()), ("seen", pa.int64()), ("uses", pa.int64())])
 _STRINGS = pa.schema([("string", pa.int64()), ("seen", pa.int64())])
-_WANTED = pa.schema([("slice", pa.int64()), ("string", pa.int64())])
+_WANTED = pa.schema([("slice", pa.int32()), ("string", pa.int64())])
 _TOKENS = pa.schema(
     [("row", pa.int64()), ("doc_id", pa.int64()), ("word", pa.binary()), ("n", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())]
 )
@@ -107,24 +117,79 @@ def _string_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from counted()
 
 
+class Level(NamedTuple):
+    """One level of the context trie: its strings in order, and what it knows of each."""
+
+    strings: np.ndarray
+    #: Uses of the string, of its context, and the context's different followers.
+    seen: np.ndarray
+    uses: np.ndarray
+    followers: np.ndarray
+    #: Probability of the last byte if this context's followers are ruled out.
+    escaped: np.ndarray
+    #: Probability of the last byte by exclusion, and by blending.
+    excluding: np.ndarray
+    blended: np.ndarray
+
+
+def next_level(above: Level | None, order: int, strings: np.ndarray, seen: np.ndarray) -> Level:
+    """The level of contexts of ``order`` bytes, from the one with a byte less."""
+    context = np.cumsum(np.diff(strings >> 8, prepend=-1) != 0) - 1
+    uses, followers = np.bincount(context, seen)[context], np.bincount(context, seen > 0)[context]
+    if above is None:
+        escaped = 1 / np.maximum(256 - followers, 1)
+        excluding = blended = np.full(len(strings), 1 / 256)
+    else:
+        at = np.searchsorted(above.strings, strings & last_bytes(order - 1))
+        seen_above = above.seen[at]
+        known = np.bincount(context, np.where(seen > 0, seen_above, 0))[context]
+        rest, others = above.uses[at] - known, above.followers[at] - followers
+        left = np.maximum(rest, 1)
+        further = np.where(rest > 0, ESCAPE * others / left, 1) * above.escaped[at]
+        escaped = np.where(seen_above > 0, (seen_above - ESCAPE) / left, further)
+        excluding, blended = above.excluding[at], above.blended[at]
+    total = np.maximum(uses, 1)
+    here = np.where(seen > 0, (seen - ESCAPE) / total, ESCAPE * followers / total * escaped)
+    blend = (seen - BLEND * (seen > 0) + BLEND * followers * blended) / total
+    return Level(strings, seen, uses, followers, escaped, np.where(uses > 0, here, excluding), np.where(uses > 0, blend, blended))
+
+
+def walk_down(above: Level | None, order: int, strings: np.ndarray, seen: np.ndarray, last: int) -> Level:
+    """The level of ``last`` bytes of context, from the ordered strings there, by all levels from ``order`` on."""
+    levels = [(strings, seen)]
+    for shorter in range(last - 1, order - 1, -1):
+        longer, uses = levels[-1]
+        found, place = np.unique(longer & last_bytes(shorter), return_inverse=True)
+        levels.append((found, np.bincount(place, uses > 0, len(found)).astype(np.int64)))
+    for at, (found, uses) in enumerate(reversed(levels), order):
+        above = next_level(above, at, found, uses)
+    return above
+
+
 def score_strings(strings: DataFrame) -> DataFrame:
     """log10 probability of the last byte of each string after the bytes before it.
 
     ``strings`` has the columns string (distinct) and seen (uses in training texts).
     """
-    levels = [strings]
-    for order in reversed(range(ORDER)):
-        shorter = F.col("string").bitwiseAND(F.lit(last_bytes(order))).alias("string")
-        levels.append(levels[-1].groupBy(shorter).agg(F.count_if(F.col("seen") > 0).alias("seen")).checkpoint())
-    context = Window.partitionBy(F.shiftright("string", 8))
-    uses, followers = F.sum("seen").over(context), F.count_if(F.col("seen") > 0).over(context)
-    found = strings.sparkSession.createDataFrame([(0, 1 / 256)], "shorter bigint, before double")
-    for order, level in enumerate(reversed(levels)):
-        shorter = F.col("string").bitwiseAND(F.lit(last_bytes(order - 1))).alias("shorter")
-        steps = level.select("string", "seen", uses.alias("uses"), followers.alias("followers"), shorter).join(found, "shorter")
-        there = (F.col("seen") + F.col("followers") * F.col("before")) / (F.col("uses") + F.col("followers"))
-        found = steps.select(F.col("string").alias("shorter"), F.when(F.col("uses") > 0, there).otherwise(F.col("before")).alias("before"))
-    return found.select(F.col("shorter").alias("string"), F.log10("before").alias("score"))
+
+    def shorter(order: int) -> Column:
+        return F.col("string").bitwiseAND(F.lit(last_bytes(order))).alias("string")
+
+    branches = strings.groupBy(shorter(BRANCH_BYTES)).agg(F.max("seen").alias("seen"))
+    top = branches.groupBy(shorter(BRANCH_BYTES - 1)).agg(F.count_if(F.col("seen") > 0).alias("seen")).orderBy("string").toArrow()
+    above = walk_down(None, 0, top["string"].to_numpy(), top["seen"].to_numpy(), BRANCH_BYTES - 1) if len(top) else None
+    shared = strings.sparkSession.sparkContext.broadcast(above)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found, seen in whole_groups(batches):
+            order = np.argsort(found)
+            level = walk_down(shared.value, BRANCH_BYTES, found[order], seen[order], ORDER)
+            chance = EXCLUDING * level.excluding + (1 - EXCLUDING) * level.blended
+            yield pa.RecordBatch.from_arrays([pa.array(level.strings), pa.array(np.log10(chance).astype(np.float32))], ["string", "score"])
+
+    branch = F.shiftright("string", 8).bitwiseAND(F.lit(256**BRANCH_BYTES - 1)).alias("branch")
+    dealt = strings.select(branch, "string", "seen").repartition("branch").sortWithinPartitions("branch")
+    return dealt.mapInArrow(score, "string bigint, score float")
 
 
 def lowest_common_band(sizes: dict[int, int], most: int = COMMON_WORDS) -> int:
@@ -170,7 +235,7 @@ def _document_words(shared: Broadcast):
             if firsts[-1] == len(keys):
                 keys.append(b"")
                 uses.append(0)
-            score = scores[np.searchsorted(strings, strings_of([predicted_bytes(words[:-1])]))].sum()
+            score = scores[np.searchsorted(strings, strings_of([predicted_bytes(words[:-1])]))].sum(dtype=np.float64)
             sums.append((len(words), n_known, base, score))
         places = np.array(firsts, np.int64)
         of_document = np.repeat(np.arange(len(places)), np.diff(places, append=len(keys)))
@@ -213,9 +278,9 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
 
     strings = learnt.mapInArrow(_string_counts, "string bigint, seen bigint").groupBy("string").agg(F.sum("seen").alias("seen")).checkpoint()
     # Asking and scoring read the same columns, so that Spark deals out the texts only once.
-    number = F.pmod(F.xxhash64(doc_id, text), F.lit(n_bytes // SLICE_BYTES + 1))
+    number = F.pmod(F.xxhash64(doc_id, text), F.lit(n_bytes // SLICE_BYTES + 1)).cast("int")
     slices = docs.select(number.alias("slice"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    wanted = slices.groupBy("slice").applyInArrow(_wanted, "slice bigint, string bigint")
+    wanted = slices.groupBy("slice").applyInArrow(_wanted, "slice int, string bigint")
     answers = wanted.join(score_strings(strings), "string").select("slice", "string", "score")
     tokens = slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
         _document_words(shared), "row bigint, doc_id bigint, word binary, n bigint, n_tokens bigint, n_known bigint, base_score double, score double"

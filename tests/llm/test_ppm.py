@@ -46,17 +46,33 @@ def direct_scores(learnt: list[str], texts: list[str]) -> list[float]:
     levels = [Counter(step for text in learnt for step in steps(text))]
     for _ in range(ppm.ORDER):
         levels.append(Counter((context[1:], byte) for context, byte in levels[-1]))
-    followers: dict[tuple[int, bytes], list[int]] = {}
+    followers: dict[bytes, dict[int, int]] = {}
     for level in levels:
-        for (context, _), n in level.items():
-            followers.setdefault((len(context), context), []).append(n)
+        for (context, byte), n in level.items():
+            followers.setdefault(context, {})[byte] = n
+
+    def excluding(context: bytes, byte: int, ruled_out: frozenset[int] = frozenset()) -> float:
+        known = followers.get(context, {})
+        there = {other: n for other, n in known.items() if other not in ruled_out}
+        if byte in there:
+            return (there[byte] - ppm.ESCAPE) / sum(there.values())
+        escape = ppm.ESCAPE * len(there) / sum(there.values()) if there else 1
+        ruled_out |= known.keys()
+        return escape * (excluding(context[1:], byte, ruled_out) if context else 1 / (256 - len(ruled_out)))
+
+    def blended(context: bytes, byte: int) -> float:
+        before = blended(context[1:], byte) if context else 1 / 256
+        there = followers.get(context, {})
+        if not there:
+            return before
+        own = there[byte] - ppm.BLEND if byte in there else 0
+        return (own + ppm.BLEND * len(there) * before) / sum(there.values())
 
     def probability(context: bytes, byte: int) -> float:
-        before = probability(context[1:], byte) if context else 1 / 256
-        there = followers.get((len(context), context), [])
-        return (levels[ppm.ORDER - len(context)][context, byte] + len(there) * before) / (sum(there) + len(there)) if there else before
+        return ppm.EXCLUDING * excluding(context, byte) + (1 - ppm.EXCLUDING) * blended(context, byte)
 
-    assert sum(probability(b"n the"[-ppm.ORDER :], byte) for byte in range(256)) == pytest.approx(1)
+    for chance in (excluding, blended):
+        assert sum(chance(b"n the"[-ppm.ORDER :], byte) for byte in range(256)) == pytest.approx(1)
     return [sum(math.log10(probability(*step)) for step in steps(text)) for text in texts]
 
 
