@@ -28,8 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geopulse.llm.text import as_bytes, spaced_words, whole_groups
-from geopulse.sources.warehouse import ensure_checkpoint_dir
+from geopulse.llm.text import as_bytes, spaced_words, stored, whole_groups
 
 #: Bytes in the longest context.
 ORDER = 5
@@ -41,8 +40,9 @@ ESCAPE, BLEND = 0.5, 0.85
 EXCLUDING = 0.2
 #: Precedes every text; a number is read from eight bytes, of which the last ORDER + 1 count.
 START = b" " * 7
-#: Bytes of text whose contexts are counted or looked up together.
-SLICE_BYTES = 8_000_000
+#: Bytes of text whose contexts are listed in one go, and bytes of text that ask for their strings together.
+HELD_BYTES = 8_000_000
+SLICE_BYTES = 24_000_000
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 600_000
 #: At most so many of the most frequent words are looked up where the documents are read, all others by a join.
@@ -111,7 +111,7 @@ def _string_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for learn, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
             held[learn].append(predicted_bytes(spaced_words(text)))
             size += len(text)
-            if size > SLICE_BYTES:
+            if size > HELD_BYTES:
                 yield from counted()
                 size = 0
     yield from counted()
@@ -205,8 +205,15 @@ def lowest_common_band(sizes: dict[int, int], most: int = COMMON_WORDS) -> int:
 
 def _wanted(texts: pa.Table) -> pa.Table:
     """The distinct strings of a slice of texts."""
-    strings = np.unique(strings_of([predicted_bytes(spaced_words(text)) for text in as_bytes(texts["text"])]))
-    return pa.table([np.full(len(strings), texts["slice"][0].as_py()), strings], schema=_WANTED)
+    found, held, size = np.empty(0, np.int64), [], 0
+    for text in [*as_bytes(texts["text"]), None]:
+        if text is None or size > HELD_BYTES:
+            found = np.union1d(found, strings_of(held))
+            held, size = [], 0
+        if text is not None:
+            held.append(predicted_bytes(spaced_words(text)))
+            size += len(text)
+    return pa.table([np.full(len(found), texts["slice"][0].as_py()), found], schema=_WANTED)
 
 
 def _document_words(shared: Broadcast):
@@ -260,10 +267,9 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     by the model). A null text is empty; rows with equal ids are scored one by one.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     learnt = docs.select(F.coalesce(learn, F.lit(False)), F.col(text))
     counted = learnt.mapInArrow(_word_counts, "word binary, seen bigint, uses bigint")
-    words = counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")).checkpoint()
+    words = stored(counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("uses").alias("uses")))
     size = F.sum(F.col("uses") * (F.octet_length("word") + 1))
     n, v, n_bytes = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0), F.coalesce(size, F.lit(0))).first()
     base = F.log10((F.col("seen") + 0.5) / (n + 0.5 * (v + 1)))
@@ -276,7 +282,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     common = short.filter(band >= lowest).drop("uses").collect()
     shared = spark.sparkContext.broadcast({bytes(word): tuple(values) for word, *values in common})
 
-    strings = learnt.mapInArrow(_string_counts, "string bigint, seen bigint").groupBy("string").agg(F.sum("seen").alias("seen")).checkpoint()
+    strings = stored(learnt.mapInArrow(_string_counts, "string bigint, seen bigint").groupBy("string").agg(F.sum("seen").alias("seen")))
     # Asking and scoring read the same columns, so that Spark deals out the texts only once.
     number = F.pmod(F.xxhash64(doc_id, text), F.lit(n_bytes // SLICE_BYTES + 1)).cast("int")
     slices = docs.select(number.alias("slice"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))

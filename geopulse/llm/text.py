@@ -8,12 +8,15 @@ feed and carriage return, which is the white space the operators use.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from geopulse.sources.warehouse import shared_root
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 #: Lower-cases A-Z and turns every ASCII byte that is neither letter nor digit into a space.
@@ -60,6 +63,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]
         yield [np.concatenate(parts) for parts in zip(*waiting, strict=True)]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, written to a new table in the shared folder and read again; takes less space than a checkpoint."""
+    path = f"{shared_root(rows.sparkSession)}/tables/{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def rows_with_ids(docs: DataFrame, ids: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is in the single column of ``ids``; a missing id counts as one.
 
