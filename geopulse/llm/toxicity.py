@@ -202,8 +202,12 @@ def toxic_spans(text: bytes, probabilities: np.ndarray) -> list[int]:
     """Character ranges of the words that are likelier toxic than not, as start, end, start, end, ..."""
     places = [match.span() for match in _WORD.finditer(text)]
     found: list[int] = []
+    characters = counted = 0
     for i in np.flatnonzero(probabilities > TOXIC_WORD):
-        found += [len(text[:at].decode()) for at in places[i]]
+        for at in places[i]:
+            characters += len(text[counted:at].decode())
+            counted = at
+            found.append(characters)
     return found
 
 

@@ -61,3 +61,10 @@ def test_no_labels_give_low_scores(spark):
     field = toxicity.train(docs, spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert toxicity.with_toxicity(docs, field).first().toxicity.score < 0.01
     assert toxicity.with_toxicity(docs.limit(0), field).count() == 0
+
+
+def test_spans_of_a_long_text_count_characters():
+    text = "é bad, 東京 " * 300_000
+    spans = toxicity.toxic_spans(text.encode(), np.tile([0.0, 1.0, 0.0], 300_000))
+    assert len(spans) == 600_000 and spans[:4] == [2, 5, 12, 15]
+    assert text[spans[-2] : spans[-1]] == "bad"
