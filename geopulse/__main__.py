@@ -17,12 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from geopulse.plans import dashboard, erasure, exports, fleet, ingest, layers, tracking
+from geopulse.plans import audits, dashboard, erasure, exports, fleet, ingest, layers, tracking
 from geopulse.session import configured
 from geopulse.sources.warehouse import Warehouse
 from geopulse.streaming import jobs as streams
 
-MODULES = (layers, fleet, ingest, exports, dashboard, tracking, erasure, streams)
+MODULES = (layers, fleet, ingest, exports, dashboard, tracking, audits, erasure, streams)
 
 
 def available_jobs() -> dict:

@@ -1,4 +1,4 @@
-"""Jobs that follow rows and devices over time: row history, trips, activity by map tile, message fields.
+"""Jobs that follow rows and devices over time and place: row history, trips, activity by map tile, site and time, message fields.
 
 Each job has the same result stated in DuckDB SQL beside it, which the tests compare.
 """
@@ -7,12 +7,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geopulse.operators import cdc, history, inventory, tiles, trips
+from geopulse.operators import activity, cdc, history, inventory, tiles, trips
 from geopulse.plans import duckdb_sql, ingest, layers
+from geopulse.sources.swapped import SwappedTable
 from geopulse.sources.warehouse import Warehouse
 
 HISTORY = "history"
 HISTORY_TABLE = "iot_events_versions"
+SERIES = "fleet"
+SERIES_TABLE = "fleet_time_series"
+SERIES_SCHEMA = "slot_start timestamp_ntz, readings bigint, devices bigint, delayed_readings bigint"
 
 
 def reading_history(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -113,3 +117,30 @@ SELECT field, kind, field IN ('deviceId', 'latitude', 'longitude', 'timestamp')
   min(kafka_ts) AS first_seen, max(kafka_ts) AS last_seen
 FROM kinds GROUP BY field, kind
 """
+
+
+def fleet_time_series(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store readings, devices and delayed readings per five minutes of landing time; return the stored series.
+
+    A run replaces the series whole, and the panel reads the old one until the new one is complete.
+    """
+    series = activity.fleet_time_series(layers.silver_of(spark, tables_dir, warehouse))
+    table = SwappedTable(warehouse or Warehouse.fresh(spark, "series"), SERIES, SERIES_TABLE, SERIES_SCHEMA)
+    table.replace(series)
+    return table.read()
+
+
+FLEET_TIME_SERIES_SQL = f"""
+WITH landed AS (SELECT * FROM ({duckdb_sql.SILVER_EVENTS}) WHERE ingested_at IS NOT NULL),
+span AS (SELECT date_trunc('day', min(ingested_at)) AS first_day, date_trunc('day', max(ingested_at)) AS last_day FROM landed),
+slots AS (SELECT unnest(generate_series(first_day, last_day + INTERVAL 1435 MINUTE, INTERVAL 5 MINUTE)) AS slot_start FROM span)
+SELECT slot_start, count(device_id) AS readings, count(DISTINCT device_id) AS devices,
+  count(*) FILTER (WHERE data_quality_severity = 'delayed') AS delayed_readings
+FROM slots LEFT JOIN landed ON time_bucket(INTERVAL 5 MINUTE, ingested_at) = slot_start
+GROUP BY slot_start
+"""
+
+
+def fleet_sites(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Connected areas of activity, over Silver."""
+    return activity.fleet_sites(layers.silver_of(spark, tables_dir, warehouse))
