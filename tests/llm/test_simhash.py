@@ -7,7 +7,8 @@ import random
 import numpy as np
 import xxhash
 
-from geopulse.llm import components, simhash
+from geopulse.llm import simhash
+from geopulse.operators import components
 
 
 def slow_fingerprint(text: str | None) -> int:
