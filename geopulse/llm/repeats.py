@@ -10,14 +10,18 @@ that its content alone decides, so that equal strings are parsed alike:
 2. The dictionary keeps each distinct phrase with its first occurrence. Every
    other occurrence is repeated as a whole.
 3. Distinct phrases around the same trigger text can still share strings, at
-   the edges of repeated passages. Only these are sorted string by string.
-4. Phrases and parse together give the repeated ranges of every document.
+   the edges of repeated passages. A suffix array of these phrases brings equal
+   strings together; as they hold the same trigger, each task can sort the
+   suffixes of its own triggers.
+4. The parse, sorted by phrase and then by place, tells which occurrence comes
+   first. A string never reaches beyond its phrase, so suffixes of the parse
+   need no order beyond their first phrase. Both orders together give the
+   repeated ranges of every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -133,37 +137,52 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[wanted]).cast(f.type) for c, f in zip(columns, _PLACES, strict=True)], schema=_PLACES)
 
 
-def shared_strings(group: list[tuple], length: int) -> Iterator[tuple[int, int, int, int]]:
-    """Ranges of strings that an earlier phrase of the group has at the same distance from its trigger.
+def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
+    """Rank of each suffix of ``text`` (at least ``length`` bytes) among all, by its first ``length`` bytes.
 
-    A phrase is (doc, version, begin, trigger, text); they come in corpus order.
+    The suffix array is built by prefix doubling: suffixes in the order of
+    their first n bytes give the order by 2n bytes. Equal beginnings share a rank.
     """
-    seen: set[tuple[int, bytes]] = set()
-    for doc, version, begin, trigger, text in sorted(group):
-        starts = [i for i in range(len(text) - length + 1) if (trigger - begin - i, text[i : i + length]) in seen]
-        seen.update((trigger - begin - i, text[i : i + length]) for i in range(len(text) - length + 1))
-        cuts = [0, *(k for k, (a, b) in enumerate(pairwise(starts), 1) if b > a + 1), len(starts)]
-        for a, b in pairwise(cuts):
-            if a < b:
-                yield doc, version, begin + starts[a], begin + starts[b - 1] + length
+    ranks, reach = text.astype(np.int64), 1
+    while reach < length:
+        step = min(reach, length - reach)
+        pairs = ranks[:-step] << 32 | ranks[step:]
+        order = np.argsort(pairs)
+        ranks = np.empty(len(pairs), np.int64)
+        ranks[order] = np.cumsum(is_first(pairs[order])) - 1
+        reach += step
+    return ranks
+
+
+def shared_strings(sizes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Strings that also start earlier in a part of the dictionary, as ranges of neighbouring starts.
+
+    ``text`` holds the part's phrases one after the other, in corpus order.
+    Returns the phrase, first start and last start (within the phrase) of each range.
+    """
+    ends = np.cumsum(sizes)
+    phrase = np.repeat(np.arange(len(sizes)), sizes)
+    starts = np.flatnonzero(np.arange(len(text)) + length <= ends[phrase])
+    ranks = suffix_ranks(text, length)[starts]
+    order = np.argsort(ranks, kind="stable")
+    again = np.sort(starts[order[~is_first(ranks[order])]])
+    new = np.ones(len(again), bool)
+    new[1:] = (again[1:] != again[:-1] + 1) | (phrase[again[1:]] != phrase[again[:-1]])
+    firsts, lasts = again[new], again[np.append(new[1:], True)[: len(again)]]
+    owners = phrase[firsts]
+    offsets = ends[owners] - sizes[owners]
+    return owners, firsts - offsets, lasts - offsets
 
 
 def _edges(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def made(rows: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*rows, strict=True)) or [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _RANGES, strict=True)], schema=_RANGES)
-
-        group, current = [], None
-        for batch in batches:
-            out: list[tuple] = []
-            for head, *phrase in zip(*(batch.column(i).to_pylist() for i in range(6)), strict=True):
-                if head != current:
-                    out += shared_strings(group, length)
-                    group, current = [], head
-                group.append(tuple(phrase))
-            yield made(out)
-        yield made(list(shared_strings(group, length)))
+        for _, docs, versions, begins, pieces in whole_groups(batches):
+            order = np.lexsort((begins, versions, docs))
+            docs, versions, begins, pieces = (column[order] for column in (docs, versions, begins, pieces))
+            text = np.frombuffer(b"".join(pieces), np.uint8)
+            owners, firsts, lasts = shared_strings(np.array([len(piece) for piece in pieces]), text, length)
+            columns = (docs[owners], versions[owners], begins[owners] + firsts, begins[owners] + lasts + length)
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, _RANGES, strict=True)], schema=_RANGES)
 
     return run
 
@@ -200,10 +219,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     dealt = phrases.repartition("head").sortWithinPartitions("head", "phrase", "doc", "version", "place")
     places = dealt.mapInArrow(_places, PLACES).checkpoint()
     whole = places.filter("trigger < 0").select("doc", "version", "begin", (F.col("last") + length).cast("int").alias("end"))
-    contested = places.filter("trigger >= 0").groupBy("doc", "version").agg(F.collect_list(F.struct("head", "begin", "last", "trigger")).alias("places"))
+    contested = places.filter("trigger >= 0").groupBy("doc", "version").agg(F.collect_list(F.struct("head", "begin", "last")).alias("places"))
     cut = rows.join(contested, ["doc", "version"]).select("doc", "version", "text", F.explode("places").alias("at"))
     piece = F.substring("text", F.col("at.begin") + 1, F.col("at.last") - F.col("at.begin") + length)
-    pieces = cut.select("at.head", "doc", "version", "at.begin", "at.trigger", piece.alias("piece")).distinct()
+    pieces = cut.select("at.head", "doc", "version", "at.begin", piece.alias("piece")).distinct()
     edges = pieces.repartition("head").sortWithinPartitions("head").mapInArrow(_edges(length), "doc bigint, version bigint, begin int, end int")
 
     ranges = whole.union(edges).groupBy("doc", "version").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
