@@ -137,21 +137,22 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c[wanted]).cast(f.type) for c, f in zip(columns, _PLACES, strict=True)], schema=_PLACES)
 
 
-def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
-    """Rank of each suffix of ``text`` (at least ``length`` bytes) among all, by its first ``length`` bytes.
+def suffix_ranks(text: np.ndarray, length: int) -> tuple[np.ndarray, int]:
+    """Rank of each suffix of ``text`` among all by its first n bytes, and n, which is over half of ``length``.
 
-    The suffix array is built by prefix doubling: suffixes in the order of
-    their first n bytes give the order by 2n bytes. Equal beginnings share a rank.
+    The suffix array is built by prefix doubling: the order by the first n
+    bytes gives the order by 2n bytes. Equal beginnings share a rank.
     """
-    ranks, reach = text.astype(np.int64), 1
-    while reach < length:
-        step = min(reach, length - reach)
-        pairs = ranks[:-step] << 32 | ranks[step:]
-        order = np.argsort(pairs)
-        ranks = np.empty(len(pairs), np.int64)
-        ranks[order] = np.cumsum(is_first(pairs[order])) - 1
-        reach += step
-    return ranks
+    reach = 8
+    keys = np.ndarray((len(text) - reach + 1,), ">u8", text, 0, (1,)).astype(np.uint64)
+    while True:
+        order = np.argsort(keys)
+        ranks = np.empty(len(keys), np.int64)
+        ranks[order] = np.cumsum(is_first(keys[order]))
+        if reach * 2 > length:
+            return ranks, reach
+        keys = ranks[:-reach] << 32 | ranks[reach:]
+        reach *= 2
 
 
 def shared_strings(sizes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,9 +164,12 @@ def shared_strings(sizes: np.ndarray, text: np.ndarray, length: int) -> tuple[np
     ends = np.cumsum(sizes)
     phrase = np.repeat(np.arange(len(sizes)), sizes)
     starts = np.flatnonzero(np.arange(len(text)) + length <= ends[phrase])
-    ranks = suffix_ranks(text, length)[starts]
-    order = np.argsort(ranks, kind="stable")
-    again = np.sort(starts[order[~is_first(ranks[order])]])
+    ranks, reach = suffix_ranks(text, length)
+    strings = ranks[starts] << 32 | ranks[starts + length - reach]
+    order = np.argsort(strings)
+    earlier = np.ones(len(starts), bool)
+    earlier[np.minimum.reduceat(order, np.flatnonzero(is_first(strings[order])))] = False
+    again = starts[earlier]
     new = np.ones(len(again), bool)
     new[1:] = (again[1:] != again[:-1] + 1) | (phrase[again[1:]] != phrase[again[:-1]])
     firsts, lasts = again[new], again[np.append(new[1:], True)[: len(again)]]
