@@ -7,8 +7,8 @@ overlaps. Where two overlapping tokens also end together, a group ends, and the
 tokens of a group translate each other.
 
 Which translation of a token is usual is decided by the number of documents
-that hold it. Documents are dealt into slices of bounded size. Each slice reports its
-distinct pairs of token ids once, and gets their counts in the whole corpus back.
+that hold it. Documents are dealt into slices of bounded size and aligned once. Each slice reports its
+distinct pairs of token ids, and gets their counts in the whole corpus back for the links it has stored.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,8 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geopulse.llm.pieces import MARKER, ChunkEncoder
-from geopulse.llm.text import sha256_hex
-from geopulse.sources.warehouse import ensure_checkpoint_dir
+from geopulse.llm.text import sha256_hex, stored
 
 #: Text whose tokens are aligned in one go, and text of one slice.
 BATCH_CHARS = 500_000
@@ -51,6 +50,12 @@ RESULT = (
     "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 )
 
+#: Documents with their links, as places among the sorted pairs of their slice and numbers of times; and these pairs.
+SLICE_ROWS = (
+    "slice bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
+    "places binary, times binary, pair bigint, documents bigint"
+)
+
 
 def byte_letters() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, others from U+0100 on."""
@@ -220,7 +225,6 @@ def aligned_documents(
     empty digest. Rows with equal ids are aligned one by one.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     with open(byte_tokenizer_file, encoding="utf-8") as tokenizer, open(piece_model_file, "rb") as model:
         shared = spark.sparkContext.broadcast((tokenizer.read(), model.read()))
 
@@ -229,39 +233,51 @@ def aligned_documents(
         for part in text_batches(content):
             yield part, Aligned(_pair_encoder(*shared.value), content[part])
 
-    def pairs_of_slice(texts: pa.Table) -> pa.Table:
-        found = []
-        for _, batch in aligned(texts):
-            documents, pairs, _ = batch.links()
-            order = np.lexsort((documents, pairs))
-            documents, pairs = documents[order], pairs[order]
-            new = np.ones(len(pairs), bool)
-            new[1:] = (pairs[1:] != pairs[:-1]) | (documents[1:] != documents[:-1])
-            found.append(np.unique(pairs[new], return_counts=True))
-        pairs, place = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([n for _, n in found])).astype(np.int64)
-        return pa.table({"slice": np.full(len(pairs), texts["slice"][0].as_py()), "pair": pairs, "documents": counts})
-
-    def results(texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["pair"].to_numpy())
-        pair, documents, best = (known[name].to_numpy()[order] for name in ("pair", "documents", "best"))
-        rows = []
+    def slice_rows(texts: pa.Table) -> pa.Table:
+        """A row per document with its links, and a row per distinct pair of the slice."""
+        rows, used, sizes = [], [], []
         for part, batch in aligned(texts):
             of_document, pairs, times = batch.links()
-            place = np.searchsorted(pair, pairs)
-            sums = [np.bincount(of_document, times * weight, len(batch.n_a)).astype(np.int64) for weight in (1, best[place], documents[place])]
+            order = np.lexsort((pairs, of_document))
+            of_document, pairs, times = of_document[order], pairs[order], times[order]
+            new = np.ones(len(pairs), bool)
+            new[1:] = (pairs[1:] != pairs[:-1]) | (of_document[1:] != of_document[:-1])
+            firsts = np.flatnonzero(new)
+            used.append((pairs[firsts], np.diff(np.append(times.cumsum()[firsts] - times[firsts], times.sum()))))
+            sizes.append(np.bincount(of_document[firsts], minlength=len(batch.n_a)))
+            n_links = np.bincount(of_document, times, len(batch.n_a)).astype(np.int64)
             digests = [sha256_hex(groups.encode()) if groups else "" for groups in batch.groups_text()]
-            rows.append(pa.table([texts["doc_id"][part], batch.n_a, batch.n_b, batch.groups(), *sums, pa.array(digests, pa.string())], names=names))
-        return pa.concat_tables(rows)
-
-    names = [column.split()[0] for column in RESULT.split(", ")]
+            columns = [texts["doc_id"][part], batch.n_a, batch.n_b, batch.groups(), n_links, pa.array(digests, pa.string())]
+            rows.append(pa.table(columns, names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]))
+        pairs, place = np.unique(np.concatenate([p for p, _ in used]), return_inverse=True)
+        stops = [0, *(np.concatenate(sizes).cumsum() * 8).tolist()]
+        documents = pa.concat_tables(rows)
+        for name, values in (("places", place), ("times", np.concatenate([n for _, n in used]))):
+            content = values.astype(np.int64).tobytes()
+            documents = documents.append_column(name, pa.array([content[begin:end] for begin, end in pairwise(stops)], pa.binary()))
+        counted = pa.table({"pair": pairs, "documents": np.bincount(place, minlength=len(pairs))})
+        found = pa.concat_tables([documents, counted], promote_options="default")
+        return found.append_column("slice", pa.array(np.full(len(found), texts["slice"][0].as_py()))).select(slice_names)
+
+    def results(documents: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["pair"].to_numpy())
+        places, times = (np.frombuffer(b"".join(documents[name].to_pylist()), np.int64) for name in ("places", "times"))
+        of_document = np.repeat(np.arange(len(documents)), [len(content) // 8 for content in documents["places"].to_pylist()])
+        for name, column in (("n_best", "best"), ("count_sum", "documents")):
+            weights = times * known[column].to_numpy()[order][places]
+            documents = documents.append_column(name, pa.array(np.bincount(of_document, weights, len(documents)).astype(np.int64)))
+        return documents.select(names)
+
+    names, slice_names = ([column.split()[0] for column in schema.split(", ")] for schema in (RESULT, SLICE_ROWS))
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     number = F.pmod(F.xxhash64(doc_id, text), F.lit(size // SLICE_BYTES + 1))
     slices = docs.select(number.alias("slice"), F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    wanted = slices.groupBy("slice").applyInArrow(pairs_of_slice, "slice bigint, pair bigint, documents bigint").checkpoint()
+    found = stored(slices.groupBy("slice").applyInArrow(slice_rows, SLICE_ROWS))
+    wanted = found.where("pair IS NOT NULL").select("slice", "pair", "documents")
     counts = wanted.groupBy("pair").agg(F.sum("documents").alias("documents"))
     # A token has at most as many partners as the other vocabulary has tokens.
     most = F.max("documents").over(Window.partitionBy(F.shiftright("pair", ID_BITS)))
     ranked = counts.select("pair", "documents", (F.col("documents") == most).alias("best"))
-    answers = wanted.select("slice", "pair").join(ranked, "pair")
-    return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(results, RESULT)
+    answers = wanted.select(F.col("slice").alias("asked_by"), "pair").join(ranked, "pair")
+    documents = found.where("pair IS NULL").drop("pair", "documents")
+    return documents.groupBy("slice").cogroup(answers.groupBy("asked_by")).applyInArrow(results, RESULT)
