@@ -19,7 +19,7 @@ once for every number that it holds.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +40,11 @@ ESCAPE, BLEND = 0.5, 0.85
 EXCLUDING = 0.2
 #: Precedes every text; a number is read from eight bytes, of which the last ORDER + 1 count.
 START = b" " * 7
-#: Bytes of text whose contexts are listed in one go, and bytes of text that ask for their strings together.
+#: Behind a number of ORDER + 1 bytes, so many bits are left for the place of its text.
+PLACE_BITS = 63 - 8 * (ORDER + 1)
+#: Bytes of text whose strings are counted in one go, are sorted in one go to look them up, and are asked for together.
 HELD_BYTES = 8_000_000
+SORTED_BYTES = 2_000_000
 SLICE_BYTES = 24_000_000
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 600_000
@@ -203,16 +206,44 @@ def lowest_common_band(sizes: dict[int, int], most: int = COMMON_WORDS) -> int:
     return lowest
 
 
+def blocks_of(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts as they are predicted, in blocks small enough to sort their strings together."""
+    held: list[bytes] = []
+    size = 0
+    for text in texts:
+        held.append(predicted_bytes(spaced_words(text)))
+        size += len(held[-1])
+        if size > SORTED_BYTES or len(held) == 1 << PLACE_BITS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def distinct(strings: np.ndarray) -> np.ndarray:
+    """The different strings in order; faster on many numbers than the hash table of numpy's unique."""
+    ordered = np.sort(strings)
+    return ordered[np.diff(ordered, prepend=-1) != 0]
+
+
+def text_scores(block: list[bytes], strings: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The summed scores of the strings of each text, given all ``strings`` in order.
+
+    Sorted with the places of their texts, equal strings are looked up once.
+    """
+    uses = strings_of(block)
+    uses <<= PLACE_BITS
+    uses |= np.repeat(np.arange(len(block)), [len(text) for text in block])
+    uses.sort()
+    used = uses >> PLACE_BITS
+    firsts = np.flatnonzero(np.diff(used, prepend=-1))
+    found = scores[np.searchsorted(strings, used[firsts])]
+    return np.bincount(uses & ((1 << PLACE_BITS) - 1), np.repeat(found, np.diff(firsts, append=len(uses))), len(block))
+
+
 def _wanted(texts: pa.Table) -> pa.Table:
     """The distinct strings of a slice of texts."""
-    found, held, size = np.empty(0, np.int64), [], 0
-    for text in [*as_bytes(texts["text"]), None]:
-        if text is None or size > HELD_BYTES:
-            found = np.union1d(found, strings_of(held))
-            held, size = [], 0
-        if text is not None:
-            held.append(predicted_bytes(spaced_words(text)))
-            size += len(text)
+    found = distinct(np.concatenate([np.empty(0, np.int64), *(distinct(strings_of(block)) for block in blocks_of(as_bytes(texts["text"])))]))
     return pa.table([np.full(len(found), texts["slice"][0].as_py()), found], schema=_WANTED)
 
 
@@ -226,7 +257,9 @@ def _document_words(shared: Broadcast):
         keys: list[bytes] = []
         uses: list[int] = []
         firsts, sums = [], []
-        for text in as_bytes(texts["text"]):
+        documents = as_bytes(texts["text"])
+        totals = np.concatenate([np.empty(0), *(text_scores(block, strings, scores) for block in blocks_of(documents))])
+        for text, score in zip(documents, totals, strict=True):
             words = [*spaced_words(text), b""]
             n_known, base = 0, 0.0
             firsts.append(len(keys))
@@ -242,7 +275,6 @@ def _document_words(shared: Broadcast):
             if firsts[-1] == len(keys):
                 keys.append(b"")
                 uses.append(0)
-            score = scores[np.searchsorted(strings, strings_of([predicted_bytes(words[:-1])]))].sum(dtype=np.float64)
             sums.append((len(words), n_known, base, score))
         places = np.array(firsts, np.int64)
         of_document = np.repeat(np.arange(len(places)), np.diff(places, append=len(keys)))

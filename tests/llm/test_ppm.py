@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,29 @@ def test_held_out_texts_score_above_word_frequencies(spark):
     assert all(row.score > row.base_score for row in held_out)
 
 
+def test_equal_strings_of_a_block_are_looked_up_once(monkeypatch):
+    random.seed(9)
+    texts = [b" ".join(random.choices([b"the", b"Then", b"in", b"\xc3\xa9a", b"thorn"], k=random.randrange(0, 300))) for _ in range(50)]
+    strings = np.unique(np.concatenate([ppm.strings_of(block) for block in ppm.blocks_of(texts)]))
+    scores = -np.arange(1.0, len(strings) + 1)
+    looked_up = []
+
+    class Scores:
+        def __getitem__(self, places):
+            looked_up.append(places)
+            return scores[places]
+
+    monkeypatch.setattr(ppm, "SORTED_BYTES", 5_000)
+    blocks = list(ppm.blocks_of(texts))
+    assert len(blocks) > 3
+    got = np.concatenate([ppm.text_scores(block, strings, Scores()) for block in blocks])
+    expected = [scores[np.searchsorted(strings, ppm.strings_of([text]))].sum() for block in blocks for text in block]
+    assert len(expected) == len(texts)
+    assert got == pytest.approx(expected)
+    assert len(looked_up) == len(blocks)
+    assert all(len(np.unique(places)) == len(places) for places in looked_up)
+
+
 def test_common_words_fit_their_limit():
     assert ppm.lowest_common_band({0: 50, 16: 7, 40: 3}, most=10) == 16
     assert ppm.lowest_common_band({0: 50, 16: 7, 40: 3}, most=60) == 0
